@@ -386,15 +386,19 @@ class WaveCover:
         for part in parts[1:]:
             table = table.unionByName(part)
         n = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return table.coalesce(n).persist(StorageLevel.MEMORY_AND_DISK)
+        # Hash-partitioned by candidate, so each round sums ball weights
+        # without a shuffle; filtering in later rounds keeps the layout.
+        return table.repartition(n, "ckey").persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(self, radii: list[float], k: int) -> list[Trial]:
         """Trials for ``radii``; each round is one aggregation over the pair table.
 
         A round yields, per running guess, the weight still uncovered before
         the round (from the self-pairs, since every location pairs with
-        itself) and the heaviest ball. A guess whose uncovered weight is
-        already 0, or that holds k centers, takes no new center.
+        itself) and the heaviest ball. The pair table only ever holds pairs
+        whose point is uncovered: after each round it is filtered by the
+        newest center of each guess and cached again, so later rounds read
+        less and evaluate one distance per row.
         """
         trials = [Trial(radius=r) for r in radii]
         rcs = [cover_radius(r, self.alpha) for r in radii]
@@ -403,10 +407,8 @@ class WaveCover:
         pairs = self.pair_table(radii)
         try:
             while running:
-                unc = self._uncovered_case(trials, rcs, running, "x", "y")
                 balls = (
-                    pairs.where(F.col("g").isin(sorted(running)) & unc)
-                    .groupBy("g", "ckey", "px", "py")
+                    pairs.groupBy("g", "ckey", "px", "py")
                     .agg(
                         F.sum("w").alias("ball"),
                         F.sum(F.when(F.col("key") == F.col("ckey"), F.col("w")).otherwise(0)).alias("own"),
@@ -417,23 +419,38 @@ class WaveCover:
                     F.sum("own").alias("left"),
                 ).collect()
                 seen = set()
+                newest: dict[int, tuple[float, float]] = {}
                 for row in best:
                     g, b = int(row["g"]), row["b"]
+                    if g not in running:
+                        continue
                     seen.add(g)
                     left[g] = int(row["left"])
-                    if len(trials[g].centers) > 0:
+                    if trials[g].centers:
                         trials[g].uncovered_after.append(left[g])
                     if left[g] <= 0 or len(trials[g].centers) >= k:
                         running.discard(g)
                         continue
-                    trials[g].centers.append((-int(b["neg"]), float(b["px"]), float(b["py"])))
+                    center = (-int(b["neg"]), float(b["px"]), float(b["py"]))
+                    trials[g].centers.append(center)
                     trials[g].ball_weights.append(int(b["ball"]))
+                    newest[g] = (center[1], center[2])
                 for g in list(running - seen):
-                    # Nothing uncovered is left for this guess.
+                    # No uncovered pair is left for this guess.
                     left[g] = 0
                     if trials[g].centers:
                         trials[g].uncovered_after.append(0)
                     running.discard(g)
+                if not running:
+                    break
+                keep = None
+                for g in sorted(running):
+                    cx, cy = newest[g]
+                    still = distance(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy)) > F.lit(rcs[g])
+                    keep = F.when(F.col("g") == g, still) if keep is None else keep.when(F.col("g") == g, still)
+                shrunk = pairs.where(keep.otherwise(F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
+                pairs.unpersist()
+                pairs = shrunk
         finally:
             pairs.unpersist()
         for g, t in enumerate(trials):
@@ -448,6 +465,146 @@ class WaveCover:
         return expr.otherwise(F.lit(False))
 
 
+# Most grid cells a round may summarise for the bound computation.
+MAX_SUMMARY_CELLS = 2_000_000
+
+
+class CellBoundCover:
+    """Large-radius guesses, several at once, without materialising pairs.
+
+    Per round, one aggregate gives the uncovered weight of every grid cell
+    (side R/4) for every running guess; that summary is bounded by the grid,
+    not by the points, and is checked against ``MAX_SUMMARY_CELLS``. Bounds
+    on the ball weight of each occupied cell follow from it: cells certainly
+    inside a ball give a lower bound, cells that may meet it an upper bound.
+    Only cells whose upper bound reaches the best lower bound are probed
+    exactly, by a join of their points with the uncovered points of the
+    neighbouring cells and the exact distance test.
+    """
+
+    def __init__(self, cover: DistributedCover):
+        self.cover = cover
+        self.alpha = cover.alpha
+        self.upper, self.inner = _offsets(CELLS_PER_RADIUS)
+
+    def _celled(self, radii: list[float]) -> DataFrame:
+        arr = F.array(*[
+            F.struct(
+                F.lit(i).alias("g"),
+                F.floor(F.col("x") / F.lit(selection_radius(r, self.alpha) / CELLS_PER_RADIUS)).alias("cx"),
+                F.floor(F.col("y") / F.lit(selection_radius(r, self.alpha) / CELLS_PER_RADIUS)).alias("cy"),
+            )
+            for i, r in enumerate(radii)
+        ])
+        return self.cover.points.select("key", "x", "y", "w", F.explode(arr).alias("c")).select(
+            "c.g", "key", "x", "y", "w", "c.cx", "c.cy"
+        )
+
+    def occupied_cells(self, radii: list[float]) -> int:
+        return self._celled(radii).select("g", "cx", "cy").distinct().count()
+
+    def run(self, radii: list[float], k: int) -> list[Trial]:
+        spark = self.cover.points.sparkSession
+        trials = [Trial(radius=r) for r in radii]
+        rss = [selection_radius(r, self.alpha) for r in radii]
+        rcs = [cover_radius(r, self.alpha) for r in radii]
+        left = [self.cover.total] * len(radii)
+        celled = self._celled(radii).persist(StorageLevel.MEMORY_AND_DISK)
+        unc_pts = celled
+        try:
+            occ_rows = celled.select("g", "cx", "cy").distinct().collect()
+            occupied = {g: np.array([(r["cx"], r["cy"]) for r in occ_rows if r["g"] == g], dtype=np.int64) for g in range(len(radii))}
+            running = set(range(len(radii)))
+            rs_col = F.element_at(F.array(*[F.lit(v) for v in rss]), F.col("g") + 1)
+            while running:
+                cw = unc_pts.groupBy("g", "cx", "cy").agg(F.sum("w").alias("cw")).collect()
+                per_g: dict[int, list] = {g: [] for g in running}
+                for r in cw:
+                    per_g[int(r["g"])].append((r["cx"], r["cy"], r["cw"]))
+                kept_rows = []
+                for g in sorted(running):
+                    cells = per_g[g]
+                    left[g] = int(sum(c[2] for c in cells))
+                    if trials[g].centers:
+                        trials[g].uncovered_after.append(left[g])
+                    if left[g] <= 0 or len(trials[g].centers) >= k:
+                        running.discard(g)
+                        continue
+                    for cx, cy in _kept_cells(occupied[g], cells, self.upper, self.inner):
+                        kept_rows.append((g, int(cx), int(cy)))
+                if not running:
+                    break
+                kept = spark.createDataFrame(kept_rows, "g int, cx bigint, cy bigint")
+                cands = celled.join(F.broadcast(kept), ["g", "cx", "cy"], "left_semi")
+                probe = _probe(cands, self.upper)
+                pairs = probe.join(
+                    unc_pts.select("g", "cx", "cy", F.col("x").alias("ux"), F.col("y").alias("uy"), F.col("w").alias("uw")),
+                    ["g", "cx", "cy"],
+                ).where(distance(F.col("px"), F.col("py"), F.col("ux"), F.col("uy")) <= rs_col)
+                best = (
+                    pairs.groupBy("g", "key", "px", "py").agg(F.sum("uw").alias("ball"))
+                    .groupBy("g")
+                    .agg(F.max(F.struct(F.col("ball"), (-F.col("key")).alias("neg"), F.col("px"), F.col("py"))).alias("b"))
+                    .collect()
+                )
+                keep = None
+                for row in best:
+                    g, b = int(row["g"]), row["b"]
+                    trials[g].centers.append((-int(b["neg"]), float(b["px"]), float(b["py"])))
+                    trials[g].ball_weights.append(int(b["ball"]))
+                    still = distance(F.col("x"), F.col("y"), F.lit(float(b["px"])), F.lit(float(b["py"]))) > F.lit(rcs[g])
+                    keep = F.when(F.col("g") == g, still) if keep is None else keep.when(F.col("g") == g, still)
+                shrunk = unc_pts.where(keep.otherwise(F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
+                if unc_pts is not celled:
+                    unc_pts.unpersist()
+                unc_pts = shrunk
+        finally:
+            if unc_pts is not celled:
+                unc_pts.unpersist()
+            celled.unpersist()
+        for g, t in enumerate(trials):
+            t.uncovered_weight = left[g]
+        return trials
+
+
+def _probe(cands: DataFrame, upper) -> DataFrame:
+    arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in upper])
+    return cands.select(
+        "g", "key", F.col("x").alias("px"), F.col("y").alias("py"), "cx", "cy", F.explode(arr).alias("o")
+    ).select(
+        "g", "key", "px", "py", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")
+    )
+
+
+def _kept_cells(occupied: np.ndarray, cells: list, upper, inner) -> np.ndarray:
+    """Occupied cells whose upper bound reaches the best lower bound."""
+    if len(occupied) == 0 or not cells:
+        return occupied[:0]
+    arr = np.array(cells, dtype=np.int64)
+    ox = occupied[:, 0]
+    oy = occupied[:, 1]
+    lo_x = min(ox.min(), arr[:, 0].min()) - 8
+    lo_y = min(oy.min(), arr[:, 1].min()) - 8
+    width = max(oy.max(), arr[:, 1].max()) - lo_y + 17
+    keys = (arr[:, 0] - lo_x) * width + (arr[:, 1] - lo_y)
+    order = np.argsort(keys)
+    keys = keys[order]
+    weights = arr[order, 2]
+    base = (ox - lo_x) * width + (oy - lo_y)
+    ub = np.zeros(len(occupied), dtype=np.int64)
+    lb = np.zeros(len(occupied), dtype=np.int64)
+    for dx, dy in upper:
+        target = base + dx * width + dy
+        pos = np.searchsorted(keys, target)
+        pos_c = np.minimum(pos, len(keys) - 1)
+        hit = keys[pos_c] == target
+        w = np.where(hit, weights[pos_c], 0)
+        ub += w
+        if (dx, dy) in inner:
+            lb += w
+    return occupied[ub >= lb.max()]
+
+
 def _cell(r: float, alpha: float) -> float:
     return selection_radius(r, alpha) * (1 + BOUND_MARGIN)
 
@@ -496,50 +653,66 @@ def solve_distributed(
         dx, dy = first_points(cover.points, "key", m)
         zero_first, r0 = guess_start(fx, fy, dx, dy)
         radii = iter(trials_only) if trials_only is not None else guess_sequence(zero_first, r0)
-        trials: list[Trial] = []
-        done = False
-        while not done:
-            wave: list[float] = []
-            for r in radii:
-                wave.append(r)
-                if r == 0.0 or len(wave) >= WAVE_SIZE:
-                    break
-            if not wave:
-                break
-            results = _run_wave(cover, waves, wave, k)
-            for t in results:
-                t.accepted = t.uncovered_weight <= z
-                trials.append(t)
-                if t.accepted and trials_only is None:
-                    done = True
-                    break
-            if trials_only is not None and len(trials) >= len(trials_only):
-                done = True
+        trials = _search(cover, waves, radii, k, z, stop_on_accept=trials_only is None)
     finally:
         cover.release()
     positive = [t.radius for t in trials if t.radius > 0]
     return Solution(trials[-1].centers, trials, positive[0] if positive else None, trials[-1].radius)
 
 
-def _run_wave(cover: DistributedCover, waves: WaveCover, wave: list[float], k: int) -> list[Trial]:
-    """Trials for one wave of radii, in order; big guesses fall back to the bounded path."""
-    if wave == [0.0]:
-        return [cover.trial(0.0, k)]
-    bounds = waves.pair_bounds(wave)
-    chosen: list[int] = []
-    budget = PAIR_BUDGET
-    for i, b in enumerate(bounds):
-        if b <= budget:
-            chosen.append(i)
-            budget -= b
+# Pairs a wave may hold before it stops taking further guesses.
+WAVE_PAIR_TARGET = 4_000_000
+# Guesses looked ahead (and bounded) at a time; also the cell-path wave size.
+LOOKAHEAD = 12
+CELL_WAVE = 4
+
+
+def _search(cover: DistributedCover, waves: WaveCover, radii, k: int, z: int, stop_on_accept: bool) -> list[Trial]:
+    """Run trials in radius order, in waves sized by their pair cost.
+
+    The pair bounds of the next few guesses decide the wave: guesses join it
+    while the pairs stay under ``WAVE_PAIR_TARGET``; a guess too large for
+    a pair table runs, with the following ones, on the cell-bound path.
+    The search ends at the first accepted guess.
+    """
+    trials: list[Trial] = []
+    buffer: list[float] = []
+    exhausted = False
+    while True:
+        while not exhausted and len(buffer) < LOOKAHEAD:
+            try:
+                buffer.append(next(radii))
+            except StopIteration:
+                exhausted = True
+        if not buffer:
+            return trials
+        if buffer[0] == 0.0:
+            batch = [cover.trial(0.0, k)]
+            buffer.pop(0)
         else:
-            break
-    out: list[Trial] = []
-    if chosen:
-        out.extend(waves.run([wave[i] for i in chosen], k))
-    for i in range(len(chosen), len(wave)):
-        out.append(cover.trial(wave[i], k))
-    return out
+            bounds = waves.pair_bounds(buffer)
+            take, total = 0, 0
+            for b in bounds:
+                if b > PAIR_BUDGET or (take and total + b > WAVE_PAIR_TARGET):
+                    break
+                take += 1
+                total += b
+            if take:
+                batch = waves.run(buffer[:take], k)
+                del buffer[:take]
+            else:
+                group = buffer[:CELL_WAVE]
+                cells = CellBoundCover(cover)
+                if cells.occupied_cells(group) <= MAX_SUMMARY_CELLS:
+                    batch = cells.run(group, k)
+                else:
+                    batch = [cover.trial(r, k) for r in group]
+                del buffer[:len(group)]
+        for t in batch:
+            t.accepted = t.uncovered_weight <= z
+            trials.append(t)
+            if t.accepted and stop_on_accept:
+                return trials
 
 
 # ---------------------------------------------------------------------------

@@ -2,10 +2,12 @@
 
 ``with_position`` numbers rows 1, 2, ... in a total order without funnelling
 the table through one task, which a window with no partition clause would do.
-Rows are range-partitioned on the order key and sorted within each range;
-``monotonically_increasing_id`` then carries the range number in its upper
-bits and the row's place inside the range in its lower 33 bits. A small
-table of per-range counts (one row per range) gives each range its offset.
+A small sample of the order key gives range boundaries; each row's range is
+a pure function of its key (a chain of comparisons against the boundaries),
+rows are numbered inside their range by a window partitioned on the range,
+and a table with one count per range gives each range its offset. Because
+nothing depends on the order rows arrive in, a recomputed task after an
+executor loss produces the same numbers.
 """
 
 from __future__ import annotations
@@ -15,45 +17,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+# Rows sampled per range to place the range boundaries.
+SAMPLE_PER_RANGE = 64
+
+
+def _range_of(key: Column, bounds: list) -> Column:
+    expr = None
+    for i, b in enumerate(bounds):
+        cond = key < b
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return F.lit(0) if expr is None else expr.otherwise(F.lit(len(bounds)))
 
 
 def with_position(
     df: DataFrame,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     name: str = "position",
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based place of each row in ascending ``order``.
 
-    The order key should be unique; rows that tie get distinct but
-    arbitrary positions among themselves.
+    ``order`` names columns whose combined value is unique.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(ranges, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_rowid", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright(F.col("_rowid"), 33))
-        .withColumn("_inner", F.col("_rowid").bitwiseAND(F.lit(_LOW_BITS)))
+    key = F.struct(*[F.col(c) for c in order])
+    total = df.count()
+    bounds: list = []
+    if total > 0 and ranges > 1:
+        fraction = min(1.0, ranges * SAMPLE_PER_RANGE / total)
+        sample = sorted(
+            tuple(r) for r in df.select(*order).sample(False, fraction, seed=17).collect()
+        )
+        step = max(1, len(sample) // ranges)
+        picked = sample[step::step][: ranges - 1]
+        bounds = [F.struct(*[F.lit(v) for v in b]) for b in sorted(set(picked))]
+    ranged = df.withColumn("_range", _range_of(key, bounds))
+    local = ranged.withColumn(
+        "_inner", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )
-    sizes = ranged.groupBy("_range").agg((F.max("_inner") + 1).alias("_size"))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
     ).select("_range", "_offset")
     return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_offset") + F.col("_inner") + 1)
-        .drop("_rowid", "_range", "_inner", "_offset")
+        local.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.col("_inner"))
+        .drop("_range", "_inner", "_offset")
     )
 
 
