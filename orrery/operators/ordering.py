@@ -52,7 +52,11 @@ def with_position(
         )
         step = max(1, len(sample) // ranges)
         picked = sample[step::step][: ranges - 1]
-        bounds = [F.struct(*[F.lit(v) for v in b]) for b in sorted(set(picked))]
+        types = [df.schema[c].dataType for c in order]
+        bounds = [
+            F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(b, types, order)])
+            for b in sorted(set(picked))
+        ]
     ranged = df.withColumn("_range", _range_of(key, bounds))
     local = ranged.withColumn(
         "_inner", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
