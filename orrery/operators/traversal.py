@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,10 +60,21 @@ def _first_point(points: DataFrame, key: str) -> Pick | None:
     return Pick(0, int(row[0][0]), float(row[0][1]), float(row[0][2]), None)
 
 
-def farthest_first(points: DataFrame, count: int, key: str = "point_id") -> list[Pick]:
+# Candidates fetched per pass by the single-set traversal (a bounded top-k).
+CANDIDATE_POOL = 4096
+
+
+def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: int = CANDIDATE_POOL) -> list[Pick]:
     """Distributed farthest-first traversal of one point set (columns ``key``, x, y).
 
-    Each pick costs one scan of ``points``, which the caller should persist.
+    The distance to the nearest pick so far is kept as a cached column. A
+    pass takes the ``pool`` points with the largest distance (ties by key)
+    with a bounded top-k. Every other point is at most the pool's smallest
+    distance tau away from the picks, and distances only shrink as picks are
+    added, so the traversal continues exactly among the pool while its best
+    distance exceeds tau; the pool's first row is always exactly the next
+    pick. The cached column is then updated with the new picks, and the
+    previous cache released.
     """
     if count < 1:
         return []
@@ -70,16 +82,46 @@ def farthest_first(points: DataFrame, count: int, key: str = "point_id") -> list
     if first is None:
         return []
     picks = [first]
-    while len(picks) < count:
-        if len(picks) <= MAX_INLINE_PICKS:
-            dmin = nearest_distance(F.col("x"), F.col("y"), [(p.x, p.y) for p in picks])
-            scored = points.select(key, "x", "y", dmin.alias("_d"))
-        else:
-            scored = _score_against_table(points, key, picks)
-        best = scored.agg(F.max(F.struct(F.col("_d"), (-F.col(key)).alias("_neg"), F.col("x"), F.col("y"))).alias("b")).collect()[0]["b"]
-        if best is None or best["_d"] == 0.0:
-            break
-        picks.append(Pick(len(picks), -int(best["_neg"]), float(best["x"]), float(best["y"]), float(best["_d"])))
+    cur = points.select(
+        key, "x", "y", distance(F.col("x"), F.col("y"), F.lit(first.x), F.lit(first.y)).alias("_d")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        done = False
+        while len(picks) < count and not done:
+            top = cur.orderBy(F.col("_d").desc(), F.col(key).asc()).limit(pool).collect()
+            if not top:
+                break
+            keys = np.array([r[key] for r in top], dtype=np.int64)
+            xs = np.array([r["x"] for r in top], dtype=np.float64)
+            ys = np.array([r["y"] for r in top], dtype=np.float64)
+            ds = np.array([r["_d"] for r in top], dtype=np.float64)
+            tau = ds[-1] if len(top) == pool else -np.inf
+            added: list[Pick] = []
+            while len(picks) < count:
+                best = ds.max()
+                if best == 0.0:
+                    done = True
+                    break
+                if added and best <= tau:
+                    break
+                tied = np.flatnonzero(ds == best)
+                i = int(tied[np.argmin(keys[tied])])
+                pick = Pick(len(picks), int(keys[i]), float(xs[i]), float(ys[i]), float(best))
+                picks.append(pick)
+                added.append(pick)
+                dx = xs - pick.x
+                dy = ys - pick.y
+                ds = np.minimum(ds, np.sqrt(dx * dx + dy * dy))
+            if done or len(picks) >= count or not added:
+                break
+            nearest_new = nearest_distance(F.col("x"), F.col("y"), [(p.x, p.y) for p in added])
+            nxt = cur.select(key, "x", "y", F.least(F.col("_d"), nearest_new).alias("_d")).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+            cur.unpersist()
+            cur = nxt
+    finally:
+        cur.unpersist()
     return picks
 
 

@@ -37,10 +37,11 @@ def _made_up_cloud(seed=3, n=300):
     return pts
 
 
-def test_whole_table_traversal_matches_brute_force(spark):
+@pytest.mark.parametrize("pool", [3, 7, 4096])
+def test_whole_table_traversal_matches_brute_force(spark, pool):
     xy = _made_up_cloud()
     pts = _points(spark, xy)
-    picks = traversal.farthest_first(pts, 12)
+    picks = traversal.farthest_first(pts, 12, pool=pool)
     want, gaps = _brute_traversal(xy, 12)
     assert [p.key for p in picks] == want
     assert [p.gap for p in picks][1:] == pytest.approx(gaps[1:], rel=0, abs=0)
