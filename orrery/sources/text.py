@@ -169,3 +169,47 @@ def point_text_load(text: DataFrame) -> tuple[DataFrame, DataFrame]:
 def point_reject_counts(text: DataFrame) -> DataFrame:
     rejected = parse_point_text(text).where(F.col("reason").isNotNull())
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def read_text_lines(spark, path: str) -> DataFrame:
+    """Raw lines of text files as ``(source, line_no, value)``, line_no from 1.
+
+    Each line belongs to exactly one input split, and the rows of a split are
+    contiguous inside its task, so a line's number is its place inside its
+    split (from ``monotonically_increasing_id``) plus the lines of the earlier
+    splits of the same file. Only the small table of splits (one row each) is
+    aggregated across tasks; no file is ever read by a single task.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    blocks = raw.groupBy("source", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    before = F.coalesce(
+        F.sum("_lines").over(
+            Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    offsets = blocks.select("source", "_block", "_first", before.alias("_before"))
+    return raw.join(F.broadcast(offsets), ["source", "_block"]).select(
+        "source",
+        (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
+        "value",
+    )
+
+
+def read_transactions(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Headerless 8-field export files to typed invoice lines and a quarantine."""
+    return invoice_text_load(read_text_lines(spark, path))
+
+
+def read_points(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Files of ``x,y`` lines to numbered points (file, then line order) and a quarantine."""
+    return point_text_load(read_text_lines(spark, path))

@@ -89,3 +89,33 @@ def test_with_position_matches_sort(spark):
     got = {r["k"]: r["position"] for r in with_position(df, ["k"], ranges=7).collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(got))}
     assert got == expected
+
+
+def test_text_files_keep_exact_line_numbers_across_splits(spark, tmp_path):
+    # Made-up export files, large enough to be cut into many input splits.
+    files = {}
+    for f in range(3):
+        lines = []
+        for i in range(1, 401):
+            if i % 97 == 0:
+                lines.append("")
+            else:
+                lines.append(f"{f}{i:05d},P{i % 13},DESC {i},{(i % 5) - 1},2023-01-01 00:00:00,1.5,{100 + i % 7},Italy")
+        path = tmp_path / f"export-{f}.csv"
+        path.write_text("\n".join(lines) + "\n")
+        files[str(path)] = lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = text.read_text_lines(spark, str(tmp_path)).collect()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["source"].replace("file://", "").replace("file:", ""), {})[r["line_no"]] = r["value"]
+    for path, lines in files.items():
+        assert by_file[path] == {i + 1: v for i, v in enumerate(lines)}
+    valid, quarantine = text.read_transactions(spark, str(tmp_path))
+    assert quarantine.where("reason = 'blank'").count() == 3 * (400 // 97)
+    assert valid.count() + quarantine.count() == 3 * 400
