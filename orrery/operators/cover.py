@@ -503,6 +503,51 @@ class CellBoundCover:
     def occupied_cells(self, radii: list[float]) -> int:
         return self._celled(radii).select("g", "cx", "cy").distinct().count()
 
+    def _candidate_bounds(self, spark, cands: DataFrame, cw_rows, running, rss) -> DataFrame:
+        """Candidates whose own ball-weight upper bound reaches the best lower bound.
+
+        Each neighbouring cell is classified against the candidate's exact
+        position: certainly inside the ball (its farthest corner is within
+        R less a margin), certainly outside (its nearest point is beyond R
+        plus the margin), or on the boundary. Inside cells add their weight
+        to both bounds, boundary cells to the upper bound only. Only the
+        small per-cell summary is joined (broadcast); no point pairs are
+        formed here.
+        """
+        cells = spark.createDataFrame(
+            [(int(r["g"]), int(r["cx"]), int(r["cy"]), int(r["cw"])) for r in cw_rows if int(r["g"]) in running],
+            "g int, cx bigint, cy bigint, cw bigint",
+        )
+        size_col = F.element_at(F.array(*[F.lit(v / CELLS_PER_RADIUS) for v in rss]), F.col("g") + 1)
+        rs_col = F.element_at(F.array(*[F.lit(v) for v in rss]), F.col("g") + 1)
+        margin = rs_col * F.lit(1e-9)
+        probe = _probe(cands, self.upper).join(F.broadcast(cells), ["g", "cx", "cy"])
+        x0 = F.col("cx") * size_col
+        x1 = (F.col("cx") + 1) * size_col
+        y0 = F.col("cy") * size_col
+        y1 = (F.col("cy") + 1) * size_col
+        far_x = F.greatest(F.abs(F.col("px") - x0), F.abs(F.col("px") - x1))
+        far_y = F.greatest(F.abs(F.col("py") - y0), F.abs(F.col("py") - y1))
+        near_x = F.greatest(x0 - F.col("px"), F.col("px") - x1, F.lit(0.0))
+        near_y = F.greatest(y0 - F.col("py"), F.col("py") - y1, F.lit(0.0))
+        inside = F.sqrt(far_x * far_x + far_y * far_y) + margin <= rs_col
+        outside = F.sqrt(near_x * near_x + near_y * near_y) - margin > rs_col
+        bounds = probe.groupBy("g", "key", "px", "py").agg(
+            F.sum(F.when(inside, F.col("cw")).otherwise(0)).alias("lb"),
+            F.sum(F.when(~outside, F.col("cw")).otherwise(0)).alias("ub"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        best_lb = {int(r["g"]): int(r["m"]) for r in bounds.groupBy("g").agg(F.max("lb").alias("m")).collect()}
+        cond = None
+        for g, m in best_lb.items():
+            c = (F.col("g") == g) & (F.col("ub") >= F.lit(m))
+            cond = c if cond is None else cond | c
+        survivors = bounds.where(cond if cond is not None else F.lit(False)).select("g", "key", "px", "py")
+        cells_of = cands.select("g", "key", "cx", "cy")
+        out = survivors.join(cells_of, ["g", "key"]).select(
+            "g", "key", F.col("px").alias("x"), F.col("py").alias("y"), "cx", "cy"
+        )
+        return out
+
     def run(self, radii: list[float], k: int) -> list[Trial]:
         spark = self.cover.points.sparkSession
         trials = [Trial(radius=r) for r in radii]
@@ -536,7 +581,8 @@ class CellBoundCover:
                     break
                 kept = spark.createDataFrame(kept_rows, "g int, cx bigint, cy bigint")
                 cands = celled.join(F.broadcast(kept), ["g", "cx", "cy"], "left_semi")
-                probe = _probe(cands, self.upper)
+                survivors = self._candidate_bounds(spark, cands, cw, running, rss)
+                probe = _probe(survivors, self.upper)
                 pairs = probe.join(
                     unc_pts.select("g", "cx", "cy", F.col("x").alias("ux"), F.col("y").alias("uy"), F.col("w").alias("uw")),
                     ["g", "cx", "cy"],
@@ -660,19 +706,22 @@ def solve_distributed(
     return Solution(trials[-1].centers, trials, positive[0] if positive else None, trials[-1].radius)
 
 
-# Pairs a wave may hold before it stops taking further guesses.
+# Pairs a wave may hold before it stops taking further guesses, and the
+# largest pair table a guess may use on its own.
 WAVE_PAIR_TARGET = 4_000_000
+SINGLE_PAIR_LIMIT = 5_000_000
 # Guesses looked ahead (and bounded) at a time; also the cell-path wave size.
 LOOKAHEAD = 12
-CELL_WAVE = 4
+CELL_WAVE = 6
 
 
 def _search(cover: DistributedCover, waves: WaveCover, radii, k: int, z: int, stop_on_accept: bool) -> list[Trial]:
     """Run trials in radius order, in waves sized by their pair cost.
 
-    The pair bounds of the next few guesses decide the wave: guesses join it
-    while the pairs stay under ``WAVE_PAIR_TARGET``; a guess too large for
-    a pair table runs, with the following ones, on the cell-bound path.
+    The pair bounds of the next few guesses decide the wave: guesses join a
+    pair-table wave while its pairs stay under ``WAVE_PAIR_TARGET``; a guess
+    too large for that runs, with the following ones, on the cell-bound
+    path, whose rounds cost about the same whatever the radius.
     The search ends at the first accepted guess.
     """
     trials: list[Trial] = []
@@ -693,7 +742,8 @@ def _search(cover: DistributedCover, waves: WaveCover, radii, k: int, z: int, st
             bounds = waves.pair_bounds(buffer)
             take, total = 0, 0
             for b in bounds:
-                if b > PAIR_BUDGET or (take and total + b > WAVE_PAIR_TARGET):
+                limit = SINGLE_PAIR_LIMIT if take == 0 else WAVE_PAIR_TARGET
+                if total + b > limit:
                     break
                 take += 1
                 total += b

@@ -122,3 +122,20 @@ def test_coreset_pipeline_on_pickups(spark, sf001):
     assert sol.trials[-1].accepted
     keys = {r["point_id"] for r in cs}
     assert all(c[0] in keys for c in sol.centers)
+
+
+@pytest.mark.parametrize("path", ["cells", "bounded_rounds"])
+def test_every_execution_path_matches_local(spark, monkeypatch, path):
+    monkeypatch.setattr(cover, "WAVE_PAIR_TARGET", 0)
+    monkeypatch.setattr(cover, "SINGLE_PAIR_LIMIT", 0)
+    if path == "bounded_rounds":
+        monkeypatch.setattr(cover, "MAX_SUMMARY_CELLS", 0)
+    xy = _made_up_cloud(seed=7, n=150)
+    weights = [(i * 3) % 4 for i in range(len(xy))]
+    for k, z, alpha in [(3, 2, 0.0), (2, 6, 2.0)]:
+        loc = cover.solve_local(range(len(xy)), xy[:, 0], xy[:, 1], weights, k, z, alpha)
+        dist = cover.solve_distributed(_points(spark, xy, weights), k, z, alpha, weight="weight")
+        assert [t.radius for t in dist.trials] == [t.radius for t in loc.trials]
+        assert [t.centers for t in dist.trials] == [t.centers for t in loc.trials]
+        assert [t.ball_weights for t in dist.trials] == [t.ball_weights for t in loc.trials]
+        assert [t.uncovered_weight for t in dist.trials] == [t.uncovered_weight for t in loc.trials]
