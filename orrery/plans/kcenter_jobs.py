@@ -296,14 +296,20 @@ def _arrays(xs, ys):
     return np.asarray(xs, dtype=float), np.asarray(ys, dtype=float)
 
 
+# Widest prefix read to find the first m distinct locations, in multiples of m.
+PREFIX_LIMIT = 64
+
+
 def first_distinct_locations(points: DataFrame, m: int) -> tuple[list[float], list[float]]:
-    """The first m distinct locations in point_id order, reading only as far as needed.
+    """The first m distinct locations in point_id order.
 
-    Takes the first M points by a bounded top-M, doubling M until m distinct
-    locations appear or the table is exhausted.
+    Reads a bounded prefix first (a top-M by point_id, widened while repeats
+    hide distinct locations, up to ``PREFIX_LIMIT * m`` rows). When even that
+    prefix repeats too much, the distinct locations are found with a
+    partial aggregate over the whole table and the m earliest are taken.
     """
     want = 2 * m
-    while True:
+    while want <= PREFIX_LIMIT * m:
         rows = points.orderBy("point_id").limit(want).collect()
         seen: dict[tuple[float, float], tuple[float, float]] = {}
         for r in rows:
@@ -314,6 +320,8 @@ def first_distinct_locations(points: DataFrame, m: int) -> tuple[list[float], li
             vals = list(seen.values())
             return [v[0] for v in vals], [v[1] for v in vals]
         want *= 4
+    locs = proximity.distinct_locations(points).orderBy("point_id").limit(m).collect()
+    return [r["x"] for r in locs], [r["y"] for r in locs]
 
 
 def daily_kcenter(spark: SparkSession, tables_dir: str, k: int = 5, z: int = 5, shards: int = 4) -> DataFrame:

@@ -139,3 +139,13 @@ def test_every_execution_path_matches_local(spark, monkeypatch, path):
         assert [t.centers for t in dist.trials] == [t.centers for t in loc.trials]
         assert [t.ball_weights for t in dist.trials] == [t.ball_weights for t in loc.trials]
         assert [t.uncovered_weight for t in dist.trials] == [t.uncovered_weight for t in loc.trials]
+
+
+def test_first_distinct_locations_behind_long_repeats(spark):
+    # Made up: 500 fixes at one spot before any other location appears.
+    xy = [(1.0, 1.0)] * 500 + [(2.0, 2.0), (1.0, 1.0), (3.0, 3.0), (4.0, 4.0)]
+    pts = _points(spark, xy)
+    xs, ys = kcenter_jobs.first_distinct_locations(pts, 3)
+    assert list(zip(xs, ys)) == [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)]
+    xs, ys = kcenter_jobs.first_distinct_locations(pts, 10)
+    assert list(zip(xs, ys)) == [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 4.0)]
