@@ -320,7 +320,7 @@ def first_distinct_locations(points: DataFrame, m: int) -> tuple[list[float], li
             vals = list(seen.values())
             return [v[0] for v in vals], [v[1] for v in vals]
         want *= 4
-    locs = proximity.distinct_locations(points).orderBy("point_id").limit(m).collect()
+    locs = cover.collapse_locations(points, "point_id", None).orderBy("key").limit(m).collect()
     return [r["x"] for r in locs], [r["y"] for r in locs]
 
 
