@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orrery.functions.geometry import coordinate, is_finite
 from orrery.operators import proximity
@@ -270,7 +269,3 @@ POINT_SHARDS_SQL = f"""
 SELECT CAST(point_id % 8 AS INTEGER) AS shard, COUNT(*) AS points, MIN(point_id) AS first_point_id
 FROM ({VALID_PICKUPS_SQL}) p GROUP BY 1
 """
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -149,3 +149,18 @@ def test_first_distinct_locations_behind_long_repeats(spark):
     assert list(zip(xs, ys)) == [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)]
     xs, ys = kcenter_jobs.first_distinct_locations(pts, 10)
     assert list(zip(xs, ys)) == [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 4.0)]
+
+
+def test_daily_figures_equal_separate_runs(spark, sf001):
+    daily = {r["day"]: r for r in kcenter_jobs.daily_kcenter(spark, sf001, k=2, z=1, shards=2).collect()}
+    pts = kcenter_jobs.valid_pickups(spark, sf001, ("recorded_at",)).where(F.col("recorded_at").isNotNull())
+    pts = pts.withColumn("day", F.to_date(F.col("recorded_at")))
+    busiest = [r["day"] for r in pts.groupBy("day").count().orderBy(F.col("count").desc(), "day").limit(3).collect()]
+    for day in busiest:
+        one = pts.where(F.col("day") == F.lit(day))
+        sol = kcenter_jobs.coreset_kcenter(one, 2, 1, 2)
+        n, obj = kcenter_jobs.proximity.outlier_objective(kcenter_jobs.assign_to_solution(one, sol), 1)
+        row = daily[day]
+        assert (row["n"], row["guesses"]) == (n, sol.guesses)
+        assert row["initial_guess"] == sol.initial_guess and row["final_guess"] == sol.final_guess
+        assert row["objective"] == obj
