@@ -269,3 +269,48 @@ POINT_SHARDS_SQL = f"""
 SELECT CAST(point_id % 8 AS INTEGER) AS shard, COUNT(*) AS points, MIN(point_id) AS first_point_id
 FROM ({VALID_PICKUPS_SQL}) p GROUP BY 1
 """
+
+
+def depot_load_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per depot: pickups and demand weight nearest to it, and its farthest member of each.
+
+    Two scans (pickups, demand sites), each assigning rows to the inlined
+    depots and aggregating map-side; the two small per-depot tables are then
+    joined onto the full depot list, so depots serving nobody show zeros.
+    """
+    depots = _depots(spark, tables_dir)
+    picks = proximity.assign_nearest(_pickups(spark, tables_dir), depots, DEPOT_ID).groupBy(DEPOT_ID).agg(
+        F.count(F.lit(1)).alias("pickups"), F.max("distance").alias("farthest_pickup")
+    )
+    sites = proximity.assign_nearest(_sites(spark, tables_dir), depots, DEPOT_ID).groupBy(DEPOT_ID).agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.sum("weight").cast("bigint").alias("demand_weight"),
+        F.max("distance").alias("farthest_site"),
+    )
+    ids = proximity.center_table(spark, depots, DEPOT_ID)
+    return (
+        F.broadcast(ids).join(picks, DEPOT_ID, "left").join(sites, DEPOT_ID, "left")
+        .select(
+            DEPOT_ID,
+            F.coalesce(F.col("pickups"), F.lit(0)).cast("bigint").alias("pickups"),
+            F.coalesce(F.col("sites"), F.lit(0)).cast("bigint").alias("sites"),
+            F.coalesce(F.col("demand_weight"), F.lit(0)).cast("bigint").alias("demand_weight"),
+            "farthest_pickup",
+            "farthest_site",
+        )
+    )
+
+
+DEPOT_LOAD_BALANCE_SQL = f"""
+SELECT d.depot_id,
+       COALESCE(p.pickups, 0) AS pickups,
+       COALESCE(s.sites, 0) AS sites,
+       CAST(COALESCE(s.demand_weight, 0) AS BIGINT) AS demand_weight,
+       p.farthest_pickup,
+       s.farthest_site
+FROM depots d
+LEFT JOIN (SELECT depot_id, COUNT(*) AS pickups, MAX(distance) AS farthest_pickup
+           FROM ({NEAREST_DEPOT_SQL}) GROUP BY depot_id) p ON p.depot_id = d.depot_id
+LEFT JOIN (SELECT depot_id, COUNT(*) AS sites, SUM(weight) AS demand_weight, MAX(distance) AS farthest_site
+           FROM ({NEAREST_SITE_DEPOT_SQL}) GROUP BY depot_id) s ON s.depot_id = d.depot_id
+"""
