@@ -372,3 +372,19 @@ def _window_desc(group: str, col: str):
     from pyspark.sql import Window
 
     return Window.partitionBy(group).orderBy(F.col(col).desc())
+
+
+INITIAL_RADIUS_GUESS_SQL = """
+WITH v AS (
+  SELECT point_id, features[1] AS x, features[2] AS y FROM pickups
+  WHERE features IS NOT NULL AND len(features) = 2 AND isfinite(features[1]) AND isfinite(features[2])
+), firsts AS (SELECT * FROM v ORDER BY point_id LIMIT 31),
+locs AS (
+  SELECT MIN(point_id) AS point_id, arg_min(x, point_id) AS x, arg_min(y, point_id) AS y
+  FROM v GROUP BY x + 0.0, y + 0.0 ORDER BY point_id LIMIT 31
+)
+SELECT (SELECT MIN(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
+        FROM firsts a JOIN firsts b ON a.point_id < b.point_id) AS radius,
+       (SELECT MIN(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) / 2
+        FROM locs a JOIN locs b ON a.point_id < b.point_id) AS distinct_radius
+"""

@@ -111,3 +111,98 @@ def kcenter_coreset_report(spark: SparkSession, tables_dir: str, k: int = 10, z:
         [(n, k, z, shards, sol.initial_guess, sol.final_guess, sol.guesses, obj)],
         "n bigint, k int, z int, L int, initial_guess double, final_guess double, guesses int, objective double",
     )
+
+
+# The parsing rules restated in SQL over the raw-line tables.
+INVOICE_PARSED_SQL = r"""
+WITH c AS (
+  SELECT source, line_no, value,
+         regexp_replace(regexp_replace(value, '\r$', ''), ',+$', '') AS line
+  FROM invoice_text
+), f AS (
+  SELECT *, string_split(line, ',') AS fields FROM c
+)
+SELECT source, line_no, value,
+       CASE WHEN regexp_full_match(line, ' *') THEN 'blank'
+            WHEN len(fields) <> 8 THEN 'field_count'
+            WHEN NOT regexp_full_match(fields[4], '[+-]?[0-9]+') OR TRY_CAST(fields[4] AS INTEGER) IS NULL THEN 'quantity'
+            WHEN NOT regexp_full_match(fields[7], '[0-9]*') THEN 'customer'
+       END AS reason,
+       fields[1] AS invoice_id, fields[2] AS product_id, fields[3] AS description,
+       TRY_CAST(fields[4] AS INTEGER) AS quantity,
+       TRY_STRPTIME(fields[5], '%Y-%m-%d %H:%M:%S') AS invoice_ts,
+       CASE WHEN isfinite(TRY_CAST(fields[6] AS DOUBLE)) THEN TRY_CAST(fields[6] AS DOUBLE) END AS unit_price,
+       CASE WHEN fields[7] = '' THEN NULL ELSE TRY_CAST(fields[7] AS BIGINT) END AS customer_id,
+       fields[8] AS country
+FROM f
+"""
+
+INVOICE_TEXT_LOAD_SQL = f"""
+SELECT source, line_no, invoice_id, product_id, description, quantity, invoice_ts, unit_price, customer_id, country
+FROM ({INVOICE_PARSED_SQL}) p WHERE reason IS NULL
+"""
+
+INVOICE_TEXT_REJECT_COUNTS_SQL = f"""
+SELECT reason, COUNT(*) AS lines, arg_min(source, (source, line_no)) AS first_source,
+       arg_min(line_no, (source, line_no)) AS first_line_no
+FROM ({INVOICE_PARSED_SQL}) p WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+_REPORT_PAIRS = f"""
+SELECT DISTINCT product_id, customer_id FROM ({INVOICE_TEXT_LOAD_SQL}) l
+WHERE quantity > 0 AND customer_id IS NOT NULL {{country}}
+"""
+
+RETAIL_REPORT_TOP_SQL = f"""
+WITH pairs AS ({_REPORT_PAIRS.format(country="")}),
+pop AS (SELECT product_id, COUNT(*) AS popularity FROM pairs GROUP BY product_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY popularity DESC, product_id) AS INTEGER) AS rank,
+       product_id, popularity,
+       (SELECT COUNT(*) FROM invoice_text) AS input_lines,
+       (SELECT COUNT(*) FROM pairs) AS pairs
+FROM pop QUALIFY rank <= 5
+"""
+
+RETAIL_REPORT_LISTING_SQL = f"""
+WITH pairs AS ({_REPORT_PAIRS.format(country="AND country = 'Brevania'")}),
+pop AS (SELECT product_id, COUNT(*) AS popularity FROM pairs GROUP BY product_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_id) AS INTEGER) AS position,
+       product_id, popularity,
+       (SELECT COUNT(*) FROM invoice_text) AS input_lines,
+       (SELECT COUNT(*) FROM pairs) AS pairs
+FROM pop
+"""
+
+POINT_PARSED_SQL = r"""
+WITH c AS (
+  SELECT source, line_no, value,
+         regexp_replace(regexp_replace(value, '\r$', ''), ',+$', '') AS line
+  FROM pickup_text
+), f AS (
+  SELECT *, string_split(line, ',') AS fields FROM c
+), t AS (
+  SELECT *, trim(fields[1]) AS a, trim(fields[2]) AS b FROM f
+)
+SELECT source, line_no, value,
+       CASE WHEN regexp_full_match(line, ' *') THEN 'blank'
+            WHEN len(fields) <> 2 THEN 'field_count'
+            WHEN NOT (regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      OR regexp_full_match(lower(a), '[+-]?(nan|inf|infinity)'))
+              OR NOT (regexp_full_match(b, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      OR regexp_full_match(lower(b), '[+-]?(nan|inf|infinity)')) THEN 'not_number'
+            WHEN regexp_full_match(lower(a), '[+-]?(nan|inf|infinity)') OR NOT COALESCE(isfinite(TRY_CAST(a AS DOUBLE)), FALSE)
+              OR regexp_full_match(lower(b), '[+-]?(nan|inf|infinity)') OR NOT COALESCE(isfinite(TRY_CAST(b AS DOUBLE)), FALSE)
+              THEN 'non_finite'
+       END AS reason,
+       TRY_CAST(a AS DOUBLE) AS x, TRY_CAST(b AS DOUBLE) AS y
+FROM t
+"""
+
+POINT_TEXT_LOAD_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY source, line_no) - 1 AS point_id, [x, y] AS features, source, line_no
+FROM ({POINT_PARSED_SQL}) p WHERE reason IS NULL
+"""
+
+POINT_TEXT_REJECT_COUNTS_SQL = f"""
+SELECT reason, COUNT(*) AS lines FROM ({POINT_PARSED_SQL}) p WHERE reason IS NOT NULL GROUP BY reason
+"""

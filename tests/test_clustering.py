@@ -164,3 +164,14 @@ def test_daily_figures_equal_separate_runs(spark, sf001):
         assert (row["n"], row["guesses"]) == (n, sol.guesses)
         assert row["initial_guess"] == sol.initial_guess and row["final_guess"] == sol.final_guess
         assert row["objective"] == obj
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_initial_radius_matches_sql(spark, scale):
+    import os
+
+    from tests.conftest import duck, duck_rows, spark_rows
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = spark_rows(kcenter_jobs.initial_radius_guess(spark, tables))
+    assert got == duck_rows(duck(tables), kcenter_jobs.INITIAL_RADIUS_GUESS_SQL)
