@@ -393,68 +393,62 @@ class WaveCover:
     def run(self, radii: list[float], k: int) -> list[Trial]:
         """Trials for ``radii``; each round is one aggregation over the pair table.
 
-        A round yields, per running guess, the weight still uncovered before
-        the round (from the self-pairs, since every location pairs with
-        itself) and the heaviest ball. The pair table only ever holds pairs
-        whose point is uncovered: after each round it is filtered by the
-        newest center of each guess and cached again, so later rounds read
-        less and evaluate one distance per row.
+        A round yields, per running guess, the weight still uncovered (from
+        the self-pairs, since every location pairs with itself) and the
+        ``TOP_BALLS`` heaviest balls. The heaviest is the next center; more
+        centers follow from the same list while ``speculate`` can prove
+        them (see there). The pair table only ever holds pairs whose point
+        is uncovered: after each round it is filtered by the new centers and
+        cached again. The uncovered weight after every center comes from one
+        pass over the locations at the end.
         """
+        from pyspark.sql import Window
+
         trials = [Trial(radius=r) for r in radii]
+        rss = [selection_radius(r, self.alpha) for r in radii]
         rcs = [cover_radius(r, self.alpha) for r in radii]
         running = set(range(len(radii)))
-        left = [self.cover.total] * len(radii)
         pairs = self.pair_table(radii)
         try:
             while running:
-                balls = (
-                    pairs.groupBy("g", "ckey", "px", "py")
-                    .agg(
-                        F.sum("w").alias("ball"),
-                        F.sum(F.when(F.col("key") == F.col("ckey"), F.col("w")).otherwise(0)).alias("own"),
-                    )
+                balls = pairs.groupBy("g", "ckey", "px", "py").agg(
+                    F.sum("w").alias("ball"),
+                    F.sum(F.when(F.col("key") == F.col("ckey"), F.col("w")).otherwise(0)).alias("own"),
                 )
-                best = balls.groupBy("g").agg(
-                    F.max(F.struct(F.col("ball"), (-F.col("ckey")).alias("neg"), F.col("px"), F.col("py"))).alias("b"),
-                    F.sum("own").alias("left"),
-                ).collect()
-                seen = set()
-                newest: dict[int, tuple[float, float]] = {}
-                for row in best:
-                    g, b = int(row["g"]), row["b"]
-                    if g not in running:
-                        continue
-                    seen.add(g)
-                    left[g] = int(row["left"])
-                    if trials[g].centers:
-                        trials[g].uncovered_after.append(left[g])
-                    if left[g] <= 0 or len(trials[g].centers) >= k:
+                ranked = balls.withColumn(
+                    "_r", F.row_number().over(Window.partitionBy("g").orderBy(F.col("ball").desc(), F.col("ckey").asc()))
+                )
+                left_rows = balls.groupBy("g").agg(F.sum("own").alias("left")).collect()
+                top_rows = ranked.where(F.col("_r") <= TOP_BALLS).select("g", "ball", "ckey", "px", "py").collect()
+                left = {int(r["g"]): int(r["left"]) for r in left_rows}
+                tops: dict[int, list] = {}
+                for r in top_rows:
+                    tops.setdefault(int(r["g"]), []).append((int(r["ball"]), int(r["ckey"]), float(r["px"]), float(r["py"])))
+                newest: dict[int, list[tuple[float, float]]] = {}
+                for g in sorted(running):
+                    if left.get(g, 0) <= 0 or len(trials[g].centers) >= k:
                         running.discard(g)
                         continue
-                    center = (-int(b["neg"]), float(b["px"]), float(b["py"]))
-                    trials[g].centers.append(center)
-                    trials[g].ball_weights.append(int(b["ball"]))
-                    newest[g] = (center[1], center[2])
-                for g in list(running - seen):
-                    # No uncovered pair is left for this guess.
-                    left[g] = 0
-                    if trials[g].centers:
-                        trials[g].uncovered_after.append(0)
-                    running.discard(g)
+                    cands = sorted(tops.get(g, []), key=lambda c: (-c[0], c[1]))
+                    picks = speculate(cands, k - len(trials[g].centers), rss[g] + rcs[g], len(cands) < TOP_BALLS)
+                    for ball, key, x, y in picks:
+                        trials[g].centers.append((key, x, y))
+                        trials[g].ball_weights.append(ball)
+                    newest[g] = [(c[2], c[3]) for c in picks]
+                    if len(trials[g].centers) >= k:
+                        running.discard(g)
                 if not running:
                     break
                 keep = None
                 for g in sorted(running):
-                    cx, cy = newest[g]
-                    still = distance(F.col("x"), F.col("y"), F.lit(cx), F.lit(cy)) > F.lit(rcs[g])
+                    still = nearest_distance(F.col("x"), F.col("y"), newest[g]) > F.lit(rcs[g])
                     keep = F.when(F.col("g") == g, still) if keep is None else keep.when(F.col("g") == g, still)
                 shrunk = pairs.where(keep.otherwise(F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
                 pairs.unpersist()
                 pairs = shrunk
         finally:
             pairs.unpersist()
-        for g, t in enumerate(trials):
-            t.uncovered_weight = left[g]
+        _fill_uncovered(self.cover, trials, rcs)
         return trials
 
     def _uncovered_case(self, trials, rcs, active, xc, yc):
@@ -651,6 +645,80 @@ def _kept_cells(occupied: np.ndarray, cells: list, upper, inner) -> np.ndarray:
     return occupied[ub >= lb.max()]
 
 
+# Heaviest balls fetched per guess and round for speculative picks.
+TOP_BALLS = 256
+
+
+def speculate(cands: list, room: int, reach: float, complete: bool) -> list:
+    """Centers provable from one ranked list of ball weights.
+
+    ``cands`` holds ``(ball, key, x, y)`` sorted by ball descending, key
+    ascending; the first is the exact next center. A later center only
+    changes the balls of candidates within ``reach`` (selection plus cover
+    radius) of it, so a candidate farther than that from every center taken
+    here still has its listed ball. Such an untouched candidate is the next
+    center when its ball is strictly larger than every touched candidate's
+    listed ball (touched balls can only shrink) and, unless the list holds
+    every candidate, than the smallest listed ball (bounding those not
+    listed). Anything less certain stops, and the next round recomputes.
+    """
+    if not cands or room <= 0:
+        return []
+    picks = [cands[0]]
+    limit = reach * (1 + 1e-9)
+    floor = -1 if complete else cands[-1][0]
+    while len(picks) < room:
+        touched_max = -1
+        best = None
+        for c in cands:
+            if any(c[1] == p[1] for p in picks):
+                continue
+            near = any(math.hypot(c[2] - p[2], c[3] - p[3]) <= limit for p in picks)
+            if near:
+                touched_max = max(touched_max, c[0])
+            elif best is None:
+                best = c
+        if best is None or best[0] <= 0 or best[0] <= touched_max or best[0] <= floor:
+            break
+        picks.append(best)
+    return picks
+
+
+def _fill_uncovered(cover: DistributedCover, trials: list[Trial], rcs: list[float]) -> None:
+    """Uncovered weight after each center of each trial, from one pass.
+
+    Every location gets, per trial, the rank of the first of its centers
+    that covers it; summing weights per rank gives what each center removed.
+    """
+    parts = []
+    for g, t in enumerate(trials):
+        if not t.centers:
+            continue
+        first = None
+        for j, c in enumerate(t.centers):
+            hit = distance(F.col("x"), F.col("y"), F.lit(c[1]), F.lit(c[2])) <= F.lit(rcs[g])
+            first = F.when(hit, F.lit(j)) if first is None else first.when(hit, F.lit(j))
+        parts.append(F.struct(F.lit(g).alias("g"), first.alias("j")))
+    if not parts:
+        for t in trials:
+            t.uncovered_weight = cover.total
+        return
+    rows = (
+        cover.points.select("w", F.explode(F.array(*parts)).alias("c"))
+        .where(F.col("c.j").isNotNull())
+        .groupBy("c.g", "c.j").agg(F.sum("w").alias("removed"))
+        .collect()
+    )
+    removed: dict[tuple[int, int], int] = {(int(r["g"]), int(r["j"])): int(r["removed"]) for r in rows}
+    for g, t in enumerate(trials):
+        left = cover.total
+        t.uncovered_after = []
+        for j in range(len(t.centers)):
+            left -= removed.get((g, j), 0)
+            t.uncovered_after.append(left)
+        t.uncovered_weight = left
+
+
 def _cell(r: float, alpha: float) -> float:
     return selection_radius(r, alpha) * (1 + BOUND_MARGIN)
 
