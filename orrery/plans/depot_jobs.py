@@ -77,6 +77,7 @@ GROUP BY d.depot_id
 
 
 def farthest_from_depots(spark: SparkSession, tables_dir: str, count: int = 25) -> DataFrame:
+    """The pickups farthest from their nearest depot, ranked."""
     assigned = proximity.assign_nearest(_pickups(spark, tables_dir), _depots(spark, tables_dir), DEPOT_ID)
     ranked = proximity.farthest_ranked(assigned, count)
     return ranked.select("rank", "point_id", DEPOT_ID, "distance")
@@ -104,12 +105,14 @@ SELECT (SELECT COUNT(*) FROM ({VALID_PICKUPS_SQL})) AS n,
 
 
 def approx_depot_objective(spark: SparkSession, tables_dir: str, z: int = 20) -> DataFrame:
+    """The depot outlier objective from a quantile sketch (bounded rank error)."""
     assigned = proximity.assign_nearest(_pickups(spark, tables_dir), _depots(spark, tables_dir), DEPOT_ID)
     n, est = proximity.approx_outlier_objective(assigned, z)
     return _one_row(spark, "n bigint, estimate double", (n, est))
 
 
 def depot_ball_weights(spark: SparkSession, tables_dir: str, radius: float = 0.01) -> DataFrame:
+    """Demand weight and sites within a radius of every depot."""
     return proximity.ball_weights_around(_sites(spark, tables_dir), _depots(spark, tables_dir), radius, DEPOT_ID)
 
 
@@ -135,6 +138,7 @@ GROUP BY d.depot_id
 
 
 def uncovered_by_depots(spark: SparkSession, tables_dir: str, radius: float = 0.02) -> DataFrame:
+    """Demand sites with no depot within the radius, with weight and nearest distance."""
     assigned = proximity.assign_nearest(_sites(spark, tables_dir), _depots(spark, tables_dir), DEPOT_ID)
     return assigned.where(F.col("distance") > F.lit(radius)).select(
         "site_id", F.col("weight").cast("bigint").alias("weight"), "distance"
@@ -149,6 +153,7 @@ COVERAGE_RADII = (0.005, 0.01, 0.02, 0.05, 0.1)
 
 
 def depot_coverage_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of demand weight within each radius of its nearest depot."""
     return proximity.coverage_curve(_sites(spark, tables_dir), _depots(spark, tables_dir), COVERAGE_RADII)
 
 
@@ -165,6 +170,7 @@ GROUP BY r.radius
 
 
 def weighted_depot_objective(spark: SparkSession, tables_dir: str, z: int = 500) -> DataFrame:
+    """Smallest radius around the depots leaving at most z demand weight uncovered."""
     assigned = proximity.assign_nearest(_sites(spark, tables_dir), _depots(spark, tables_dir), DEPOT_ID)
     total, radius, left = proximity.weighted_outlier_radius(assigned, z)
     return _one_row(spark, "total_weight bigint, radius double, uncovered_weight bigint", (total, radius, left))
@@ -226,6 +232,7 @@ FROM pickups
 
 
 def distinct_point_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One weighted row per distinct pickup location."""
     locs = proximity.distinct_locations(_pickups(spark, tables_dir))
     return locs.select("point_id", "features", "weight")
 
@@ -237,6 +244,7 @@ FROM ({VALID_PICKUPS_SQL}) p GROUP BY x + 0.0, y + 0.0
 
 
 def site_neighbor_pairs(spark: SparkSession, tables_dir: str, radius: float = 0.0003) -> DataFrame:
+    """Pairs of demand sites within a small radius of each other (grid range join)."""
     sites = valid_points(read_demand_sites(spark, tables_dir))
     pairs = proximity.pairs_within(sites, radius, "site_id")
     return pairs.select(F.col("a").alias("site_a"), F.col("b").alias("site_b"), "distance")
@@ -260,6 +268,7 @@ def point_shards_table(points: DataFrame, shards: int) -> DataFrame:
 
 
 def shard_sizes(sharded: DataFrame) -> DataFrame:
+    """Points and first point id per shard."""
     return sharded.groupBy("shard").agg(
         F.count(F.lit(1)).alias("points"), F.min("point_id").alias("first_point_id")
     )

@@ -59,6 +59,7 @@ def score_with_model(points: DataFrame, model: DataFrame) -> DataFrame:
 def pickup_anomaly_detection(
     spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01", k: int = 10, z: int = 20, shards: int = 8
 ) -> DataFrame:
+    """Fit centers and threshold on earlier pickups, store them, and flag later pickups beyond it."""
     out_dir = storage.job_dir(spark, "pickup_anomaly_detection", table_path(tables_dir, "pickups"))
     pts = kcenter_jobs.valid_pickups(spark, tables_dir, ("recorded_at",)).where(F.col("recorded_at").isNotNull())
     boundary = F.to_timestamp(F.lit(f"{cutoff} 00:00:00 UTC"), "yyyy-MM-dd HH:mm:ss z")
@@ -73,6 +74,7 @@ def pickup_anomaly_detection(
 
 
 def day_shard(ts: str = "recorded_at"):
+    """Days from the first day of the data calendar to the UTC date of a timestamp."""
     return (F.unix_date(utc_date(ts)) - F.lit((EPOCH - dt.date(1970, 1, 1)).days)).cast("int")
 
 
@@ -171,6 +173,7 @@ def merge_batch(state_dir: str, batch: DataFrame) -> int:
 
 
 def read_popularity(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The maintained popularity table at its current version."""
     current = _current_version(spark, state_dir)
     if current is None:
         return spark.createDataFrame([], "product_id string, popularity bigint, first_seen timestamp")

@@ -25,6 +25,7 @@ from orrery.sources.tables import read_demand_sites, read_pickups, table_path
 
 
 def valid_pickups(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Pickups with a usable 2-D location, with ``x`` and ``y`` columns."""
     return valid_points(read_pickups(spark, tables_dir).select("point_id", "features", *extra))
 
 
@@ -74,6 +75,7 @@ def kcenter_radius_profile(spark: SparkSession, tables_dir: str, max_k: int = 40
 
 
 def sharded(points: DataFrame, shards: int, key: str = "point_id") -> DataFrame:
+    """Adds ``shard = key mod shards``."""
     return points.withColumn("shard", F.pmod(F.col(key), F.lit(shards)).cast("int"))
 
 
@@ -83,11 +85,13 @@ def coresets(points: DataFrame, k: int, z: int, shards: int, key: str = "point_i
 
 
 def shard_coresets(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """Round 1 of the two-round solver: each shard's weighted farthest-first coreset."""
     cs = coresets(valid_pickups(spark, tables_dir), k, z, shards)
     return cs.select("shard", "pick_rank", "point_id", F.array("x", "y").alias("features"), "weight")
 
 
 def shard_coreset_radius(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """Per shard: points, coreset size and how far a point can be from its nearest pick."""
     cs = coresets(valid_pickups(spark, tables_dir), k, z, shards)
     return cs.groupBy("shard").agg(
         F.first("points").alias("points"),
@@ -120,6 +124,7 @@ def coreset_kcenter(points: DataFrame, k: int, z: int, shards: int, key: str = "
 
 
 def centers_frame(spark: SparkSession, sol: cover.Solution, id_name: str = "point_id") -> DataFrame:
+    """Solved centers as rows (center_rank, id, features)."""
     rows = [(i, c[0], [c[1], c[2]]) for i, c in enumerate(sol.centers)]
     return spark.createDataFrame(rows, f"center_rank int, {id_name} bigint, features array<double>")
 
@@ -133,11 +138,13 @@ def assign_to_solution(points: DataFrame, sol: cover.Solution) -> DataFrame:
 
 
 def kcenter_coreset_centers(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """Centers of the two-round outlier k-center solver on all valid pickups."""
     sol = coreset_kcenter(valid_pickups(spark, tables_dir), k, z, shards)
     return centers_frame(spark, sol)
 
 
 def kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """Sizes, radius-search figures and exact objective of the two-round solution."""
     raw = read_pickups(spark, tables_dir)
     pts = valid_points(raw.select("point_id", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -179,12 +186,14 @@ def _solved_points(spark, tables_dir, k, z, shards):
 
 
 def kcenter_assign_points(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """Every valid pickup's nearest solved center and distance, with the z outliers flagged."""
     pts, sol = _solved_points(spark, tables_dir, k, z, shards)
     assigned = assign_to_solution(pts, sol)
     return flag_outliers(assigned, z).select("point_id", "center_rank", "distance", "is_outlier")
 
 
 def kcenter_outlier_points(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """The z pickups farthest from the solved centers."""
     pts, sol = _solved_points(spark, tables_dir, k, z, shards)
     assigned = assign_to_solution(pts, sol)
     order = [F.col("distance").desc(), F.col("point_id").asc()]
@@ -193,6 +202,7 @@ def kcenter_outlier_points(spark: SparkSession, tables_dir: str, k: int = 10, z:
 
 
 def kcenter_cluster_sizes(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
+    """Members, outliers and radius of each solved cluster."""
     pts, sol = _solved_points(spark, tables_dir, k, z, shards)
     flagged = flag_outliers(assign_to_solution(pts, sol), z)
     sizes = flagged.groupBy("center_rank").agg(
@@ -216,6 +226,7 @@ SWEEP_SETTINGS = ((5, 10), (10, 20), (20, 40), (10, 200))
 
 
 def kcenter_sweep(spark: SparkSession, tables_dir: str, settings=SWEEP_SETTINGS, shards: int = 8) -> DataFrame:
+    """Two-round solutions over several (k, z) settings, for choosing parameters."""
     pts = valid_pickups(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
@@ -241,6 +252,7 @@ def _sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weighted_kcenter_sites(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 500, alpha: float = 0.0) -> DataFrame:
+    """Direct outlier k-center on weighted demand sites (weights sum in balls and stops)."""
     sol = cover.solve_distributed(_sites(spark, tables_dir), k, z, alpha, key="site_id", weight="weight")
     rows = [(i, c[0], [c[1], c[2]], sol.final_guess, sol.guesses) for i, c in enumerate(sol.centers)]
     return spark.createDataFrame(
@@ -249,6 +261,7 @@ def weighted_kcenter_sites(spark: SparkSession, tables_dir: str, k: int = 8, z:
 
 
 def radius_guess_trace(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 500, alpha: float = 0.0) -> DataFrame:
+    """Every radius guess of the weighted direct solver with its outcome."""
     sol = cover.solve_distributed(_sites(spark, tables_dir), k, z, alpha, key="site_id", weight="weight")
     rows = [
         (i + 1, t.radius, len(t.centers), t.uncovered_weight, t.accepted)
@@ -258,6 +271,7 @@ def radius_guess_trace(spark: SparkSession, tables_dir: str, k: int = 8, z: int
 
 
 def greedy_cover_trial(spark: SparkSession, tables_dir: str, k: int = 8, r: float = 0.01, alpha: float = 0.0) -> DataFrame:
+    """One greedy heaviest-ball cover at a fixed radius on weighted demand sites."""
     sol = cover.solve_distributed(
         _sites(spark, tables_dir), k, 0, alpha, key="site_id", weight="weight", trials_only=[r]
     )
@@ -267,6 +281,7 @@ def greedy_cover_trial(spark: SparkSession, tables_dir: str, k: int = 8, r: floa
 
 
 def weighted_coreset_kcenter_sites(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 500, shards: int = 8) -> DataFrame:
+    """Two-round outlier k-center on weighted demand sites."""
     sites = _sites(spark, tables_dir)
     sol = coreset_kcenter(sites, k, z, shards, key="site_id", weight="weight")
     rows = [(i, c[0], [c[1], c[2]], sol.final_guess, sol.guesses) for i, c in enumerate(sol.centers)]

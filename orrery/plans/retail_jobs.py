@@ -39,6 +39,7 @@ COUNTRY_LINES_SQL = "SELECT * FROM invoice_lines WHERE country = 'Corvalia'"
 
 
 def product_customer_pairs(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Distinct (product, customer) pairs among qualifying purchases."""
     return retail.product_customer_pairs(_lines(spark, tables_dir), country)
 
 
@@ -48,6 +49,7 @@ SELECT DISTINCT product_id, customer_id FROM invoice_lines WHERE {QUALIFYING}
 
 
 def product_popularity(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Distinct qualifying buyers per product, overall or in one country."""
     return retail.product_popularity(_lines(spark, tables_dir), country)
 
 
@@ -59,6 +61,7 @@ GROUP BY product_id
 
 
 def top_products(spark: SparkSession, tables_dir: str, h: int = 10, country: str = "all") -> DataFrame:
+    """The h products with most distinct buyers, ties by product code, ranked 1..h."""
     return retail.top_products(_lines(spark, tables_dir), h, country)
 
 
@@ -71,6 +74,7 @@ QUALIFY rank <= 10
 
 
 def popularity_listing(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Every product's distinct-buyer count, numbered in binary product-code order."""
     return retail.popularity_listing(_lines(spark, tables_dir), country)
 
 
@@ -81,6 +85,7 @@ FROM ({PRODUCT_POPULARITY_SQL}) p
 
 
 def retail_run_counts(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """All input rows and the distinct qualifying product-customer pairs, in one row."""
     return retail.run_counts(_lines(spark, tables_dir), country)
 
 
@@ -92,6 +97,7 @@ SELECT (SELECT COUNT(*) FROM invoice_lines) AS input_rows,
 
 
 def popularity_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers per (country as stored, product) over all lines."""
     return retail.popularity_by_country(_lines(spark, tables_dir))
 
 
@@ -103,6 +109,7 @@ GROUP BY country, product_id
 
 
 def top_products_per_country(spark: SparkSession, tables_dir: str, h: int = 3) -> DataFrame:
+    """Each country's h products with most distinct buyers."""
     return retail.top_products_per_country(_lines(spark, tables_dir), h)
 
 
@@ -116,6 +123,7 @@ QUALIFY rank <= 3
 
 
 def monthly_product_popularity(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Distinct buyers per product per UTC calendar month of sale."""
     return retail.monthly_popularity(_lines(spark, tables_dir), country)
 
 
@@ -128,6 +136,7 @@ GROUP BY 1, 2
 
 
 def top_products_by_month(spark: SparkSession, tables_dir: str, h: int = 5, country: str = "all") -> DataFrame:
+    """Each sale month's h products with most distinct buyers."""
     return retail.top_products_by_month(_lines(spark, tables_dir), h, country)
 
 
@@ -141,6 +150,7 @@ QUALIFY rank <= 5
 
 
 def top_products_described(spark: SparkSession, tables_dir: str, h: int = 20, country: str = "all") -> DataFrame:
+    """Top products with their catalogue description and list price."""
     return retail.top_products_described(
         _lines(spark, tables_dir), read_product_catalog(spark, tables_dir), h, country
     )
@@ -156,6 +166,7 @@ LEFT JOIN product_catalog c ON c.product_id = t.product_id
 
 
 def customer_breadth(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Per customer: distinct products bought and qualifying lines."""
     return retail.customer_breadth(_lines(spark, tables_dir), country)
 
 
@@ -167,6 +178,7 @@ GROUP BY customer_id
 
 
 def invoice_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row counting repeats, returns, guest lines, cancellations and late arrivals."""
     return retail.quality_report(_lines(spark, tables_dir))
 
 
@@ -184,14 +196,17 @@ FROM invoice_lines
 
 
 def approx_product_popularity(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Sketched distinct-buyer count per product (HyperLogLog++)."""
     return retail.approx_popularity(_lines(spark, tables_dir), country)
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, h: int = 10, country: str = "all") -> DataFrame:
+    """Top products ranked by their sketched distinct-buyer counts."""
     return retail.approx_top_products(_lines(spark, tables_dir), h, country)
 
 
 def approx_pair_count(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Sketched number of distinct qualifying pairs, with the exact input row count."""
     return retail.approx_pair_count(_lines(spark, tables_dir), country)
 
 

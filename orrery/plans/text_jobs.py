@@ -28,11 +28,13 @@ def load_invoice_text(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def invoice_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed invoice lines from raw export lines (invalid lines go to the quarantine table)."""
     lines, _ = load_invoice_text(spark, tables_dir)
     return lines
 
 
 def invoice_text_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw export lines per first failing check."""
     return text.invoice_reject_counts(read_invoice_text(spark, tables_dir))
 
 
@@ -74,11 +76,13 @@ def load_point_text(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def point_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered 2-D points from raw GPS lines (invalid lines go to the quarantine table)."""
     pts, _ = load_point_text(spark, tables_dir)
     return pts
 
 
 def point_text_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw GPS lines per first failing check."""
     return text.point_reject_counts(read_pickup_text(spark, tables_dir))
 
 
