@@ -451,13 +451,6 @@ class WaveCover:
         _fill_uncovered(self.cover, trials, rcs)
         return trials
 
-    def _uncovered_case(self, trials, rcs, active, xc, yc):
-        expr = None
-        for g in sorted(active):
-            cond = self.cover._uncovered(trials[g].centers, rcs[g])
-            expr = F.when(F.col("g") == g, cond) if expr is None else expr.when(F.col("g") == g, cond)
-        return expr.otherwise(F.lit(False))
-
 
 # Most grid cells a round may summarise for the bound computation.
 MAX_SUMMARY_CELLS = 2_000_000
