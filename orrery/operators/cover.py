@@ -523,6 +523,7 @@ class CellBoundCover:
             F.sum(F.when(inside, F.col("cw")).otherwise(0)).alias("lb"),
             F.sum(F.when(~outside, F.col("cw")).otherwise(0)).alias("ub"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        self._bounds = bounds
         best_lb = {int(r["g"]): int(r["m"]) for r in bounds.groupBy("g").agg(F.max("lb").alias("m")).collect()}
         cond = None
         for g, m in best_lb.items():
@@ -580,6 +581,7 @@ class CellBoundCover:
                     .agg(F.max(F.struct(F.col("ball"), (-F.col("key")).alias("neg"), F.col("px"), F.col("py"))).alias("b"))
                     .collect()
                 )
+                self._bounds.unpersist()
                 keep = None
                 for row in best:
                     g, b = int(row["g"]), row["b"]
