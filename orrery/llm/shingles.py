@@ -23,7 +23,8 @@ SLICE_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_FOLDED_VALUES = _BYTE_VALUES.copy()
+_FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -50,36 +51,47 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in ``data`` and the text it belongs to; texts end at ``bounds``."""
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word in ``data`` and the text it belongs to; texts lie between ``bounds``."""
     inside = ~_IS_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:]
-    first = bounds[:-1][(bounds[:-1] < bounds[1:])]
+    first = bounds[:-1][bounds[:-1] < bounds[1:]]
     starts[first] = inside[first]
     ends[first[1:] - 1] = inside[first[1:] - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return starts, ends, np.searchsorted(bounds, starts, side="right") - 1
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    """A hash of each byte range, with A-Z as a-z if asked."""
+    values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    words = (sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts]
-    text_of = np.searchsorted(bounds, starts, side="right") - 1
-    return mix64(words + (ends - starts).astype(np.uint64)), text_of
+    np.cumsum(values * _powers(_BASE, len(data)), out=sums[1:])
+    ranges = (sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts]
+    return mix64(ranges + (ends - starts).astype(np.uint64))
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` neighbouring words."""
+    last = max(len(words) - size + 1, 0)
+    out = np.zeros(last, dtype=np.uint64)
+    for k in range(size if last else 0):
+        out = mix64(out * np.uint64(_BASE) + words[k : k + last])
+    return out
 
 
 def _slice_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
     n = len(bounds) - 1
     if not len(data):
         return [np.empty(0, np.uint64)] * n
-    words, text_of = _word_hashes(data, bounds)
+    starts, ends, text_of = word_bounds(data, bounds)
+    words = range_hashes(data, starts, ends, fold_case=True)
     per_text = np.bincount(text_of, minlength=n)
     first = np.concatenate([[0], np.cumsum(per_text)])
-    last = len(words) - size + 1
-    shingles = np.zeros(max(last, 0), dtype=np.uint64)
-    for k in range(size):
-        if last > 0:
-            shingles = mix64(shingles * np.uint64(_BASE) + words[k : k + last])
+    shingles = window_hashes(words, size)
     out = []
     for i in range(n):
         a, b = first[i], first[i + 1]
@@ -96,8 +108,8 @@ def _slice_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndar
     return out
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """One sorted array of distinct shingle hashes per text, in order."""
+def utf8_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' bytes in slices of whole texts, and where each text of a slice starts and ends. Nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -106,18 +118,14 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
-        bounds = offsets[at : end + 1] - offsets[at]
-        yield from _slice_sets(data[offsets[at] : offsets[end]], bounds, size)
+        yield data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end
 
 
-def common(a: np.ndarray, b: np.ndarray) -> int:
-    """How many hashes two sorted sets share."""
-    if not len(a) or not len(b):
-        return 0
-    at = np.searchsorted(a, b)
-    at[at == len(a)] = 0
-    return int(np.count_nonzero(a[at] == b))
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """One sorted array of distinct shingle hashes per text, in order."""
+    for data, bounds in utf8_slices(texts):
+        yield from _slice_sets(data, bounds, size)
 
 
 ship_by_value(__name__)
