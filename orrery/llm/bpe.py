@@ -58,6 +58,11 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
 
+    def largest_id(self) -> int:
+        if self.tokenizer is None:
+            self._start()
+        return max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+
     def _fragments(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return word_bounds(data, bounds)
 
