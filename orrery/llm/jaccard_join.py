@@ -42,7 +42,7 @@ FILL = 0.25
 #: From this level on (at least 2**4 texts), shingles are indexed in combinations.
 FREQUENT_LEVEL = 4
 #: Shingles counted by one Python worker before it hands them on.
-COUNT_BATCH = 1 << 21
+COUNT_BATCH = 1 << 20
 #: Up to this many, the candidates' row numbers are sent to all tasks to pick out their sets.
 BROADCAST_ROWS = 1_000_000
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from orrery.functions import ship_by_value
 
 #: Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

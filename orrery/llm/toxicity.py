@@ -1,7 +1,8 @@
 """Toxicity from a weighted lexicon, matched by one Aho-Corasick automaton per worker.
 
-Texts are folded before matching, so that look-alike letters, accents and
-digits in place of letters don't hide a word. Lexicon entries are word stems
+Texts are folded before matching, so that look-alike letters of other scripts
+and digits in place of letters don't hide a word. Accents stay: they tell words
+apart in many languages. Lexicon entries are word stems
 with a weight, learned from labelled documents; words that share a stem but
 stand in clean texts become exceptions. The matched weight, alone and relative
 to the text's length, gives the score.
@@ -48,11 +49,10 @@ _FOLD = str.maketrans(
 
 
 def fold(text: str) -> str:
-    """The text in plain lower-case letters, its words set off by spaces."""
-    text = text.lower()
+    """The text in lower case without disguises, its words set off by spaces."""
     if not text.isascii():
-        text = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
-    return f" {text.translate(_FOLD)} "
+        text = unicodedata.normalize("NFKC", text)
+    return f" {text.lower().translate(_FOLD)} "
 
 
 @dataclass(frozen=True)

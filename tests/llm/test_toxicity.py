@@ -28,7 +28,7 @@ def made_up_documents():
 
 def test_folding_undoes_disguises():
     assert fold("Wоbblehеаd!").split() == ["wobblehead"]
-    assert fold("W0BBLE​HE4D, Grümblesnöut").split() == ["wobblehead", "grumblesnout"]
+    assert fold("W0BBLE​HE4D, ｇｒｕｍｂｌｅsnout, élan").split() == ["wobblehead", "grumblesnout", "élan"]
 
 
 def test_exceptions_cancel_matches_inside_them():
