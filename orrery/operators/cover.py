@@ -327,12 +327,6 @@ def first_points(points: DataFrame, key: str, m: int) -> tuple[list[float], list
     return [float(r["x"]) for r in rows], [float(r["y"]) for r in rows]
 
 
-# Guesses evaluated together; each wave costs at most k sequential rounds.
-WAVE_SIZE = 12
-# Largest number of within-radius pairs materialised for one wave.
-PAIR_BUDGET = 30_000_000
-
-
 class WaveCover:
     """Several radius guesses run side by side over one persisted pair table.
 

@@ -37,8 +37,6 @@ from orrery.functions.geometry import distance, nearest_distance
 
 # Largest group handed to a single task by the grouped NumPy path.
 MAX_GROUP_ROWS = 500_000
-# Largest number of picks inlined as literals for a single-group pass.
-MAX_INLINE_PICKS = 256
 # Largest picks table (groups times picks) shipped to every task; beyond it
 # the table is joined by a shuffle on the group columns instead.
 MAX_BROADCAST_PICKS = 2_000_000
@@ -75,6 +73,9 @@ def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: i
     distance exceeds tau; the pool's first row is always exactly the next
     pick. The cached column is then updated with the new picks, and the
     previous cache released.
+
+    Points that share a location enter once, by their smallest key, so a pool
+    full of copies of one far location can't hide what lies elsewhere.
     """
     if count < 1:
         return []
@@ -82,7 +83,8 @@ def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: i
     if first is None:
         return []
     picks = [first]
-    cur = points.select(
+    places = points.groupBy("x", "y").agg(F.min(key).alias(key))
+    cur = places.select(
         key, "x", "y", distance(F.col("x"), F.col("y"), F.lit(first.x), F.lit(first.y)).alias("_d")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -99,7 +101,7 @@ def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: i
             added: list[Pick] = []
             while len(picks) < count:
                 best = ds.max()
-                if best == 0.0:
+                if best == 0.0 and tau <= 0.0:
                     done = True
                     break
                 if added and best <= tau:
@@ -125,13 +127,6 @@ def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: i
     return picks
 
 
-def _score_against_table(points: DataFrame, key: str, picks: list[Pick]) -> DataFrame:
-    """Nearest-pick distance for long pick lists, from one array literal."""
-    arr = F.array(*[F.struct(F.lit(p.x).alias("px"), F.lit(p.y).alias("py")) for p in picks])
-    d = F.array_min(F.transform(arr, lambda p: distance(F.col("x"), F.col("y"), p["px"], p["py"])))
-    return points.select(key, "x", "y", d.alias("_d"))
-
-
 # ---------------------------------------------------------------------------
 # Grouped traversal (coresets): many groups in one pass per pick, or NumPy.
 

@@ -47,6 +47,17 @@ def test_whole_table_traversal_matches_brute_force(spark, pool):
     assert [p.gap for p in picks][1:] == pytest.approx(gaps[1:], rel=0, abs=0)
 
 
+def test_many_copies_of_the_farthest_location_hide_nothing(spark):
+    # Five copies of the far corner, more than the pool holds.
+    xy = [(0.0, 0.0)] + [(100.0, 100.0)] * 5 + [(1.0, 0.0), (5.0, 2.0), (40.0, 3.0)]
+    pts = _points(spark, xy)
+    want, gaps = _brute_traversal(xy, 6)
+    for pool in (1, 3, 5):
+        picks = traversal.farthest_first(pts, 6, pool=pool)
+        assert [p.key for p in picks] == want
+        assert [p.gap for p in picks][1:] == pytest.approx(gaps[1:], rel=0, abs=0)
+
+
 def test_traversal_stops_when_all_points_coincide(spark):
     pts = _points(spark, [(1.0, 2.0)] * 5)
     assert [p.key for p in traversal.farthest_first(pts, 4)] == [0]
