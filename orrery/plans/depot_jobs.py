@@ -260,20 +260,6 @@ WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 0.0003
 """
 
 
-def point_shards_table(points: DataFrame, shards: int) -> DataFrame:
-    """Valid points with ``shard = point_id mod shards``, clustered by shard."""
-    return points.withColumn("shard", F.pmod(F.col("point_id"), F.lit(shards)).cast("int")).repartition(
-        shards, "shard"
-    )
-
-
-def shard_sizes(sharded: DataFrame) -> DataFrame:
-    """Points and first point id per shard."""
-    return sharded.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("points"), F.min("point_id").alias("first_point_id")
-    )
-
-
 POINT_SHARDS_SQL = f"""
 SELECT CAST(point_id % 8 AS INTEGER) AS shard, COUNT(*) AS points, MIN(point_id) AS first_point_id
 FROM ({VALID_PICKUPS_SQL}) p GROUP BY 1

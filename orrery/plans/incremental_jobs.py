@@ -99,7 +99,7 @@ def append_day_coresets(store_path: str, points: DataFrame, m: int) -> DataFrame
 def coreset_append_merge(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20) -> DataFrame:
     """Build the day store up to the day before the last, append the last day, re-solve."""
     out_dir = storage.job_dir(spark, "coreset_append_merge", table_path(tables_dir, "pickups"))
-    store = f"{out_dir}/coresets-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+    store = f"{out_dir}/coresets"
     pts = kcenter_jobs.valid_pickups(spark, tables_dir, ("recorded_at",)).where(F.col("recorded_at").isNotNull())
     pts = pts.withColumn("shard", day_shard())
     last = pts.agg(F.max("shard")).collect()[0][0]
@@ -118,12 +118,12 @@ def coreset_append_merge(spark: SparkSession, tables_dir: str, k: int = 10, z: i
 
 def _current_version(spark: SparkSession, state_dir: str) -> int | None:
     try:
-        rows = spark.read.parquet(f"{state_dir}/current").collect()
+        newest = spark.read.schema("version int").parquet(f"{state_dir}/versions").agg(F.max("version")).first()[0]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return int(rows[0]["version"]) if rows else None
+    return newest
 
 
 def merge_batch(state_dir: str, batch: DataFrame) -> int:
@@ -133,9 +133,9 @@ def merge_batch(state_dir: str, batch: DataFrame) -> int:
     one folder per merge, and the popularity table (product, popularity,
     first_seen) written whole per merge since it has one row per product.
     Only pairs not already stored count as new buyers; first_seen takes the
-    earliest qualifying sale of the batch. The version pointer is written
-    last, so a failed merge is invisible and its retry overwrites its own
-    folders; replaying a batch finds no new pairs and no earlier sale.
+    earliest qualifying sale of the batch. The version is added to
+    the list of finished ones last and nothing finished is ever replaced, so a
+    failed merge is invisible and its retry overwrites its own folders; replaying a batch finds no new pairs and no earlier sale.
     """
     spark = batch.sparkSession
     current = _current_version(spark, state_dir)
@@ -168,7 +168,7 @@ def merge_batch(state_dir: str, batch: DataFrame) -> int:
             F.least(F.col("first_seen"), F.col("b_first")).alias("first_seen"),
         )
     merged.write.mode("overwrite").parquet(f"{state_dir}/popularity/v={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(f"{state_dir}/current")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{state_dir}/versions")
     return version
 
 
@@ -191,7 +191,7 @@ def popularity_upsert(spark: SparkSession, tables_dir: str, batches_per_merge: i
     again, which must leave the table unchanged.
     """
     out_dir = storage.job_dir(spark, "popularity_upsert", table_path(tables_dir, "invoice_lines"))
-    state = f"{out_dir}/state-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+    state = f"{out_dir}/state"
     lines = read_invoice_lines(spark, tables_dir).withColumn("batch", utc_date("loaded_at"))
     days = [r["batch"] for r in lines.select("batch").distinct().orderBy("batch").collect()]
     for i in range(0, len(days), batches_per_merge):

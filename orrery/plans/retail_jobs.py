@@ -208,12 +208,3 @@ def approx_top_products(spark: SparkSession, tables_dir: str, h: int = 10, count
 def approx_pair_count(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
     """Sketched number of distinct qualifying pairs, with the exact input row count."""
     return retail.approx_pair_count(_lines(spark, tables_dir), country)
-
-
-def popularity_table(lines: DataFrame) -> DataFrame:
-    """Exact popularity with the earliest qualifying sale, the shape kept by upserts."""
-    q = retail.qualifying_lines(lines)
-    pairs = q.groupBy("product_id", "customer_id").agg(F.min("invoice_ts").alias("first_ts"))
-    return pairs.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("popularity"), F.min("first_ts").alias("first_seen")
-    )

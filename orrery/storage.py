@@ -1,14 +1,15 @@
 """Where jobs keep the tables they write and the state they resume from.
 
 Everything goes under the folder the cluster names in ``spark.checkpoint.dir``,
-which must be visible to every executor. Each job writes below its own
-subfolder, keyed by the input folder, so reruns on the same input overwrite
-their own output instead of adding to it.
+which must be visible to every executor. Each run of a job writes to a folder
+of its own below the job's, so a result that was returned earlier stays
+readable whatever runs later.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +26,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, input_key: str) -> str:
-    """Stable folder for one job over one input."""
+    """A new folder for one run of a job over one input."""
     digest = hashlib.sha1(input_key.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/orrery/{job}/{digest}"
+    return f"{shared_root(spark)}/orrery/{job}/{digest}/{uuid.uuid4().hex}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orrery.operators import cover, retail, traversal
-from orrery.plans import incremental_jobs, kcenter_jobs
+from orrery.plans import incremental_jobs, kcenter_jobs, text_jobs
 from orrery.streaming.jobs import INVOICE_SCHEMA
 
 
@@ -36,3 +36,22 @@ def test_upsert_replay_is_a_no_op(spark, tmp_path):
     assert after[0][2] == dt.datetime(2024, 5, 1, 0, 1)
     both = b1.unionByName(b2)
     assert {r["product_id"]: r["popularity"] for r in retail.product_popularity(both).collect()} == {"P1": 4}
+
+
+def test_unfinished_merge_leaves_the_state(spark, tmp_path):
+    state = str(tmp_path / "state")
+    first = spark.createDataFrame(_batch(0, [1, 2, 3]), INVOICE_SCHEMA)
+    second = spark.createDataFrame(_batch(1, [3, 4]), INVOICE_SCHEMA)
+    incremental_jobs.merge_batch(state, first)
+    before = incremental_jobs.read_popularity(spark, state).collect()
+    # What a merge leaves that died before it was listed as finished.
+    second.select("product_id", "customer_id").limit(1).write.parquet(f"{state}/pairs/v=1")
+    assert incremental_jobs.read_popularity(spark, state).collect() == before
+    incremental_jobs.merge_batch(state, second)
+    assert [r["popularity"] for r in incremental_jobs.read_popularity(spark, state).collect()] == [4]
+
+
+def test_earlier_results_stay_readable(spark, sf001):
+    five = text_jobs.retail_report_top(spark, sf001, h=5)
+    ten = text_jobs.retail_report_top(spark, sf001, h=10)
+    assert (len(five.collect()), len(ten.collect())) == (5, 10)
