@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this many centers the literal expression gets too large for codegen;
-# callers switch to a join-based search instead.
+# Above this many centers one expression per center gets too large for
+# generated code; the centers then go into one array that is searched per row.
 MAX_INLINE_CENTERS = 256
 
 
@@ -80,8 +80,14 @@ def nearest_center(
     if not centers:
         return F.lit(None).cast("struct<distance:double,id:bigint>")
     if len(centers) > MAX_INLINE_CENTERS:
-        raise ValueError(
-            f"{len(centers)} centers exceed the inline limit of {MAX_INLINE_CENTERS}"
+        ids, xs, ys = zip(*centers)
+        table = F.arrays_zip(
+            F.lit([int(i) for i in ids]).cast("array<bigint>").alias("id"),
+            F.lit([float(c) for c in xs]).alias("cx"),
+            F.lit([float(c) for c in ys]).alias("cy"),
+        )
+        return F.array_min(
+            F.transform(table, lambda c: F.struct(distance(x, y, c["cx"], c["cy"]).alias("distance"), c["id"].alias("id")))
         )
     candidates = [
         F.struct(distance_to(x, y, cx, cy).alias("distance"), F.lit(int(cid)).cast("bigint").alias("id"))

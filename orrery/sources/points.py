@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.functions.geometry import MAX_INLINE_CENTERS, coordinate, is_valid_point
+from orrery.functions.geometry import coordinate, is_valid_point
+
+# Largest center table that is brought to the Spark driver.
+MAX_CENTERS = 100_000
 
 
 def with_xy(df: DataFrame, features: str = "features") -> DataFrame:
@@ -28,7 +31,7 @@ def valid_sites(df: DataFrame, features: str = "features", weight: str = "weight
 
 
 def collect_centers(
-    centers: DataFrame, id_col: str, features: str = "features", limit: int = MAX_INLINE_CENTERS
+    centers: DataFrame, id_col: str, features: str = "features", limit: int = MAX_CENTERS
 ) -> list[tuple[int, float, float]]:
     """Bring a small center table to the driver as ``(id, x, y)`` tuples, sorted by id.
 

@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from orrery.functions.geometry import nearest_center
 from orrery.plans import depot_jobs
 from tests.conftest import duck, duck_rows, spark_rows
 
@@ -49,3 +51,12 @@ def test_approx_objective_rank_error(spark, sf01):
         i + 1 for i in range(n - 1) if dists[i] >= est >= dists[i + 1]
     ]
     assert any(abs(q - (z + 1)) <= 0.001 * n + 1 for q in ranks)
+
+
+def test_many_centers_are_searched_like_few(spark):
+    centers = [(i, float((i * 37) % 101), float((i * 53) % 97)) for i in range(300)]
+    points = spark.range(200).selectExpr("id", "double(id * 7 % 100) + 0.5 AS x", "double(id * 11 % 90) AS y")
+    got = points.select("x", "y", nearest_center(F.col("x"), F.col("y"), centers).alias("c")).collect()
+    for r in got:
+        want = min((((r["x"] - cx) * (r["x"] - cx) + (r["y"] - cy) * (r["y"] - cy)) ** 0.5, i) for i, cx, cy in centers)
+        assert (r["c"]["distance"], r["c"]["id"]) == want
