@@ -18,12 +18,16 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from orrery.functions import ship_by_value
-from orrery.llm.shingles import utf8_slices, word_bounds
+from orrery.llm.shingles import IS_SPACE, utf8_slices, word_bounds
 
 #: Fragments remembered by one Python worker; the memory starts anew when full.
 REMEMBERED = 400_000
 #: Longer fragments are encoded but not remembered.
 LONG_FRAGMENT = 64
+#: Words joined for one call of the tokenizer.
+WORDS_AT_ONCE = 5000
+#: How tokenizers with word ends commonly part a lower-cased text.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def byte_characters() -> list[str]:
@@ -37,7 +41,11 @@ def byte_characters() -> list[str]:
 
 
 class FragmentEncoder:
-    """Encodes texts by whole words: right for tokenizers that drop white space and never look across it.
+    """Encodes texts by fragments, for tokenizers that drop white space and never look across it.
+
+    Words are such fragments. Where the tokenizer is known to part letters,
+    digits and marks (``WORD_PATTERN``), words are cut there too, so that a word
+    is met again whatever mark follows it.
 
     Made on the Spark driver from a tokenizer's JSON description and broadcast;
     each Python worker builds its tokenizer once and keeps its memory of
@@ -57,6 +65,25 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self._learn_boundaries()
+
+    def _learn_boundaries(self) -> None:
+        parts = json.loads(self.description)
+        self.certain = np.zeros((256, 256), dtype=bool)
+        self.ends_word = None
+        steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if steps[0].get("pattern") != {"Regex": WORD_PATTERN}:
+            return
+        kinds = np.array([0 if b > 127 or IS_SPACE[b] or chr(b) == "'" else 1 + chr(b).isalpha() + 2 * chr(b).isdigit() for b in range(256)])
+        self.certain = (kinds[:, None] != kinds) & (kinds[:, None] > 0) & (kinds > 0)
+        for token in parts["added_tokens"]:
+            own = np.frombuffer(token["content"].encode(), np.uint8)
+            self.certain[own[:-1], own[1:]] = False
+        suffix = parts["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        if suffix and all(c + suffix in vocabulary for c in byte_characters()):
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def largest_id(self) -> int:
         if self.tokenizer is None:
@@ -64,29 +91,94 @@ class FragmentEncoder:
         return max(self.tokenizer.get_vocab(with_added_tokens=True).values())
 
     def _fragments(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return word_bounds(data, bounds)
+        """Start and end of every fragment, and the text it belongs to."""
+        starts, ends, _ = word_bounds(data, bounds)
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[1:-1] = self.certain[data[:-1], data[1:]]
+        cut[bounds] = False
+        cuts = np.flatnonzero(cut)
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+        return starts, ends, np.searchsorted(bounds, starts, side="right") - 1
+
+    def _encode_each(self, fragments: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters alone in one go.
+
+        Each gives one token that ends a word, or more if normalising it makes
+        other characters than letters. If there are more in all, each word is encoded on its own.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        raw, ends = ids.tobytes(), ends.tolist()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _encode_new(self, fragments: list[bytes]) -> dict[bytes, bytes]:
+        texts = [f.decode() for f in fragments]
+        if self.ends_word is None:
+            return dict(zip(fragments, self._encode_each(texts)))
+        words = [t for t in texts if t.isalpha()]
+        others = [t for t in texts if not t.isalpha()]
+        ids = self._encode_each(others)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            ids += self._encode_words(words[at : at + WORDS_AT_ONCE])
+        return {t.encode(): i for t, i in zip(others + words, ids)}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
         if self.tokenizer is None:
             self._start()
         for data, bounds in utf8_slices(texts):
+            if not len(data):
+                yield from [np.empty(0, np.uint32)] * (len(bounds) - 1)
+                continue
             starts, ends, text_of = self._fragments(data, bounds)
-            raw = data.tobytes()
-            fragments = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            distinct, picks = distinct_ranges(data, starts, ends)
             if len(self.known) > REMEMBERED:
                 self.known = {}
-            new = list({f for f in fragments if f not in self.known})
-            found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-            own = {f: np.array(e.ids, np.uint32).tobytes() for f, e in zip(new, found)}
-            self.known |= own
-            first = np.searchsorted(text_of, np.arange(len(bounds))).tolist()
-            ids = list(map(self.known.__getitem__, fragments))
+            new = self._encode_new([f for f in distinct if f not in self.known])
+            self.known |= new
+            ids = list(map(self.known.__getitem__, distinct))
             for f in new:
                 if len(f) > LONG_FRAGMENT:
                     del self.known[f]
-            for a, b in zip(first, first[1:]):
-                yield np.frombuffer(b"".join(ids[a:b]), np.uint32)
+            joined, token_ends = repeated_ranges(ids, picks)
+            first = np.searchsorted(text_of, np.arange(len(bounds)))
+            at = token_ends[first].tolist()
+            for a, b in zip(at, at[1:]):
+                yield joined[a:b]
+
+
+def distinct_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct values of byte ranges that follow each other without overlap, and which of them each range has."""
+    offsets = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    if offsets[-1] < len(data):
+        change = np.zeros(len(data) + 1, dtype=np.int8)
+        change[starts] += 1
+        change[ends] -= 1
+        data = data[np.cumsum(change[:-1], dtype=np.int8).astype(bool)]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    _, offsets, values = coded.dictionary.buffers()
+    at = np.frombuffer(offsets, np.int64)[: len(coded.dictionary) + 1].tolist()
+    raw = values.to_pybytes() if values else b""
+    return [raw[a:b] for a, b in zip(at, at[1:])], coded.indices.to_numpy()
+
+
+def repeated_ranges(ids: list[bytes], picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The picked runs of ids joined, and where each one starts, with the end of the last."""
+    flat = np.frombuffer(b"".join(ids), np.uint32)
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    begins = np.cumsum(sizes) - sizes
+    own = sizes[picks]
+    at = np.zeros(len(picks) + 1, dtype=np.int64)
+    np.cumsum(own, out=at[1:])
+    return flat[np.repeat(begins[picks] - at[:-1], own) + np.arange(at[-1])], at
 
 
 class ByteLevelCodec(FragmentEncoder):
@@ -106,8 +198,8 @@ class ByteLevelCodec(FragmentEncoder):
         if parts["normalizer"] or splitter["type"] != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("a byte-level tokenizer without normaliser or added spaces is needed")
 
-    def _start(self) -> None:
-        super()._start()
+    def _learn_boundaries(self) -> None:
+        self.ends_word = None
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes_of = [b""] * (max(vocabulary.values()) + 1)

@@ -25,8 +25,8 @@ _RNG = np.random.default_rng(20240229)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -53,7 +53,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word in ``data`` and the text it belongs to; texts lie between ``bounds``."""
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
