@@ -21,7 +21,7 @@ from orrery.functions import ship_by_value
 from orrery.llm.shingles import IS_SPACE, utf8_slices, word_bounds
 
 #: Fragments remembered by one Python worker; the memory starts anew when full.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Longer fragments are encoded but not remembered.
 LONG_FRAGMENT = 64
 #: Words joined for one call of the tokenizer.

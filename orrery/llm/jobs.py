@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +39,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to binary record files, and describe each record as read back."""
     documents = _table(spark, tables_dir, "documents")
     index = record_files.write_token_files(documents, _tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT)
-
-    @F.arrow_udf("bigint")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(i.as_buffer()) for i in ids], pa.int64())
-
     read = record_files.read_token_files(record_files.with_starts(index))
-    return read.select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ MAGIC = b"TOKS"
 HEADER = "<4sHH"
 HEADER_BYTES, LENGTH_BYTES, CHECKSUM_BYTES = 8, 8, 4
 MASK_DELTA = 0xA282EAD8
+#: Records framed together before they are written.
+ROWS_AT_ONCE = 500
 
 INDEX_SCHEMA = (
     "doc_id long, part int, start_in_part long, n_tokens long, file string, offset long, length long, width int"
@@ -124,11 +127,9 @@ def write_token_files(
                     ["doc_id", "part", "start_in_part", "n_tokens", "file", "offset", "length", "width"],
                 )
 
-            if first.num_rows:
-                yield batch_index(first)
-            for batch in batches:
-                if batch.num_rows:
-                    yield batch_index(batch)
+            for batch in chain([first], batches):
+                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    yield batch_index(batch.slice(at, ROWS_AT_ONCE))
 
     ordered = (
         docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
