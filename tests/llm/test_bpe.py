@@ -55,3 +55,10 @@ def test_decoding_of_broken_characters():
 def test_other_tokenizers_are_refused():
     with pytest.raises(ValueError):
         ByteLevelCodec(description("word_bpe_49k.json"))
+
+
+def test_words_that_normalise_to_more_than_letters():
+    texts = ["plain words here", "İstanbul word", "क़ next one", "שׁ x", "it's ('s) 'tis x'll", "a1b22c ³ ª"]
+    whole, encoder = Tokenizer.from_str(description("word_bpe_49k.json")), FragmentEncoder(description("word_bpe_49k.json"))
+    got = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
