@@ -3,7 +3,8 @@
 Everything goes under the folder the cluster names in ``spark.checkpoint.dir``,
 which must be visible to every executor. Each run of a job writes to a folder
 of its own below the job's, so a result that was returned earlier stays
-readable whatever runs later.
+readable whatever runs later. A job that builds on its earlier runs keeps its
+state in the job's folder and only ever adds to it.
 """
 
 from __future__ import annotations
@@ -25,10 +26,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def state_dir(spark: SparkSession, job: str, input_key: str) -> str:
+    """The folder that all runs of a job over one input share."""
+    digest = hashlib.sha1(input_key.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_root(spark)}/orrery/{job}/{digest}"
+
+
 def job_dir(spark: SparkSession, job: str, input_key: str) -> str:
     """A new folder for one run of a job over one input."""
-    digest = hashlib.sha1(input_key.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/orrery/{job}/{digest}/{uuid.uuid4().hex}"
+    return f"{state_dir(spark, job, input_key)}/{uuid.uuid4().hex}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -26,10 +26,10 @@ def test_upsert_replay_is_a_no_op(spark, tmp_path):
     state = str(tmp_path / "state")
     b1 = spark.createDataFrame(_batch(0, [1, 2, 3]), INVOICE_SCHEMA)
     b2 = spark.createDataFrame(_batch(1, [3, 4]) + [("x", "P2", "d", -1, dt.datetime(2024, 4, 1), 1.0, 9, "Italy", dt.datetime(2024, 5, 2))], INVOICE_SCHEMA)
-    incremental_jobs.merge_batch(state, b1)
-    incremental_jobs.merge_batch(state, b2)
+    incremental_jobs.merge_batches(state, b1)
+    incremental_jobs.merge_batches(state, b2)
     before = sorted(tuple(r) for r in incremental_jobs.read_popularity(spark, state).collect())
-    incremental_jobs.merge_batch(state, b1)
+    incremental_jobs.merge_batches(state, b1)
     after = sorted(tuple(r) for r in incremental_jobs.read_popularity(spark, state).collect())
     assert before == after
     assert [(r[0], r[1]) for r in after] == [("P1", 4)]
@@ -42,12 +42,12 @@ def test_unfinished_merge_leaves_the_state(spark, tmp_path):
     state = str(tmp_path / "state")
     first = spark.createDataFrame(_batch(0, [1, 2, 3]), INVOICE_SCHEMA)
     second = spark.createDataFrame(_batch(1, [3, 4]), INVOICE_SCHEMA)
-    incremental_jobs.merge_batch(state, first)
+    incremental_jobs.merge_batches(state, first)
     before = incremental_jobs.read_popularity(spark, state).collect()
     # What a merge leaves that died before it was listed as finished.
     second.select("product_id", "customer_id").limit(1).write.parquet(f"{state}/pairs/v=1")
     assert incremental_jobs.read_popularity(spark, state).collect() == before
-    incremental_jobs.merge_batch(state, second)
+    incremental_jobs.merge_batches(state, second)
     assert [r["popularity"] for r in incremental_jobs.read_popularity(spark, state).collect()] == [4]
 
 
@@ -55,3 +55,36 @@ def test_earlier_results_stay_readable(spark, sf001):
     five = text_jobs.retail_report_top(spark, sf001, h=5)
     ten = text_jobs.retail_report_top(spark, sf001, h=10)
     assert (len(five.collect()), len(ten.collect())) == (5, 10)
+
+
+def test_many_dates_in_one_merge_equal_one_merge_per_date(spark, tmp_path):
+    # Made-up buyers per day; some come back on a later one.
+    days = [spark.createDataFrame(_batch(day, customers), INVOICE_SCHEMA) for day, customers in enumerate([[1, 2], [2, 3], [1, 4, 5]])]
+    single, joint = str(tmp_path / "single"), str(tmp_path / "joint")
+    for day in days:
+        incremental_jobs.merge_batches(single, day)
+    incremental_jobs.merge_batches(joint, days[2].unionByName(days[0]).unionByName(days[1]))
+    columns = ["product_id", "customer_id", "batch"]
+    pairs = [sorted(map(tuple, spark.read.parquet(f"{state}/pairs").select(columns).collect())) for state in (single, joint)]
+    assert pairs[0] == pairs[1]
+    assert incremental_jobs.read_popularity(spark, single).collect() == incremental_jobs.read_popularity(spark, joint).collect()
+
+
+def test_store_computes_only_new_and_changed_days(spark, tmp_path):
+    store = str(tmp_path / "store")
+    schema = "point_id bigint, x double, y double, shard int"
+    rows = [(i, float(i * i % 17), float(i % 5), i % 3) for i in range(60)]
+    incremental_jobs.refresh_day_coresets(store, spark.createDataFrame(rows, schema), 5)
+    # A late point for day 1, and a new day 3.
+    rows += [(60, 90.0, 90.0, 1), (61, 1.0, 1.0, 3), (62, 4.0, 4.0, 3)]
+    points = spark.createDataFrame(rows, schema)
+    columns = ["shard", "pick_rank", "point_id", "x", "y", "weight"]
+    for _ in range(2):
+        stored = incremental_jobs.refresh_day_coresets(store, points, 5)
+        assert sorted(map(tuple, stored.select(columns).collect())) == sorted(
+            map(tuple, traversal.traverse_groups(points, ["shard"], 5).select(columns).collect())
+        )
+    runs = {}
+    for row in spark.read.parquet(f"{store}/finished").collect():
+        runs.setdefault(row["run"], set()).add(row["shard"])
+    assert sorted(map(sorted, runs.values())) == [[0, 1, 2], [1, 3]]
