@@ -35,12 +35,14 @@ from orrery.llm.components import components
 from orrery.llm.shingles import mix64, shingle_sets
 from orrery.llm.tables import written
 
-#: Slots of the frequency table that every task gets (one byte each).
+#: Slots of the frequency table that every task gets (half a byte each).
 LEVEL_SLOTS = 1 << 26
 #: At most this share of the slots is filled; beyond it, only the more frequent shingles keep a level.
 FILL = 0.25
 #: From this level on (at least 2**4 texts), shingles are indexed in combinations.
 FREQUENT_LEVEL = 4
+#: The highest level; all shingles in 2**15 texts or more share it.
+TOP_LEVEL = 15
 #: Shingles counted by one Python worker before it hands them on.
 COUNT_BATCH = 1 << 20
 #: Up to this many, the candidates' row numbers are sent to all tasks to pick out their sets.
@@ -68,11 +70,17 @@ class Threshold:
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    return np.log2(counts).astype(np.uint8)
+    return np.minimum(np.log2(counts), TOP_LEVEL).astype(np.uint8)
+
+
+def _levels_of(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The level of each hash; a byte of the table holds an even slot in its lower half and the next in its upper."""
+    slots = hashes % np.uint64(LEVEL_SLOTS)
+    return table[slots >> np.uint64(1)] >> (slots % np.uint64(2) * np.uint64(4)).astype(np.uint8) & np.uint8(TOP_LEVEL)
 
 
 def _frequency_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, bool]:
-    """A level per slot of shingle hashes, and whether level 0 means "in one text only"."""
+    """A level per slot of shingle hashes (see ``_levels_of``), and whether level 0 means "in one text only"."""
     spark = texts.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -131,7 +139,7 @@ def _frequency_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, bool]:
     for row in counted.where(F.col("level") >= kept).select("level", "slots").toLocalIterator():
         at = np.frombuffer(row["slots"], np.uint32)
         table[at] = np.maximum(table[at], row["level"])
-    return table, complete
+    return table[0::2] | table[1::2] << 4, complete
 
 
 def _combinations(
@@ -164,7 +172,7 @@ def _index_entries(
     n = len(own)
     least = threshold.least_size(n)
     spare = n - least
-    level = levels[own % np.uint64(LEVEL_SLOTS)]
+    level = _levels_of(own, levels)
     order = np.argsort(level, kind="stable")
     own, level = own[order], level[order]
     rare = int(np.searchsorted(level, FREQUENT_LEVEL))

@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from orrery.llm import jaccard_join
 from orrery.llm.components import components
-from orrery.llm.jaccard_join import Threshold, similar_groups
+from orrery.llm.jaccard_join import LEVEL_SLOTS, Threshold, _levels_of, similar_groups
 
 
 def brute_force(rows, size, numerator, denominator):
@@ -108,3 +109,8 @@ def test_components_of_chains_and_stars(spark):
     got = dict(map(tuple, components(spark.createDataFrame(rows, "a long, b long")).collect()))
     want = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 261)]} | {40: 40, 50: 40}
     assert got == want
+
+
+def test_two_levels_share_a_byte():
+    table = np.array([0x21, 0xF0], dtype=np.uint8)
+    assert _levels_of(np.array([0, 1, 2, 3, LEVEL_SLOTS + 1], dtype=np.uint64), table).tolist() == [1, 2, 0, 15, 2]
