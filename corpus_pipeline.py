@@ -31,10 +31,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every group that shares four fifths of its five-word shingles.
 
-    Documents are told apart by their place in the files they are read from,
-    so rows that repeat an id are near copies like any others.
+    Documents are told apart by a number of their own, so rows that repeat an
+    id are near copies like any others. The numbers depend on how the files are
+    split among tasks, so they are written once and never made again.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = similar_groups(numbered, id_column="_row")
     copies = groups.where("id <> component").select(F.col("id").alias("_row"))
     return numbered.join(copies, "_row", "left_anti").select(docs.columns)

@@ -43,5 +43,26 @@ def test_stages_take_effect(spark, tmp_path):
         assert name == "encoding" or docs.columns == columns
 
 
+def test_near_copies_when_files_are_split_anew(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(8)]
+    rows = [(i, t, "a") for i, t in enumerate(texts)] + [(100 + i, t + " end", "b") for i, t in enumerate(texts)]
+    folder = str(tmp_path / "documents.parquet")
+    made = spark.createDataFrame([(i, t, "en", s, len(t)) for i, t, s in rows], COLUMNS)
+    made.repartition(16, "doc_id").write.parquet(folder)
+    # One file per task at first, then all files in one task.
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in zip(settings, ("1k", "1k", "16")):
+            spark.conf.set(k, v)
+        kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.read.parquet(folder), str(tmp_path))
+        for k, v in zip(settings, ("1g", "1", "1")):
+            spark.conf.set(k, v)
+        assert sorted(r["doc_id"] % 100 for r in kept.collect()) == list(range(8))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, written_tables(spark, tmp_path, [], [])).collect() == []
