@@ -1,7 +1,7 @@
 """Find credentials in texts: three fixed patterns, and a small convolutional network for the rest.
 
-Every run of credential characters is a candidate. The patterns decide on the
-common shapes. The network reads each other candidate together with the text
+Every run of at least ``LEAST_RUN`` credential characters is a candidate. The
+patterns decide on the common shapes. The network reads each other candidate together with the text
 around it, character by character. It is trained on findings: candidates from
 the corpus, labelled by the patterns, and made-up credentials and harmless
 look-alikes placed in the same surroundings. Its scores are calibrated on
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions import ship_by_value
-from orrery.llm.shingles import utf8_slices
+from orrery.llm.shingles import mix64, utf8_slices
 from orrery.llm.tables import written
 
 #: In the order in which spans that start together are listed.
@@ -34,14 +34,19 @@ RUN = re.compile(rb"[A-Za-z0-9+/_.=-]{16,}")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 LEAST_ASSIGNED = 6
+#: Shorter runs are left to the patterns.
+LEAST_RUN = 8
 
 #: Findings of either label taken from the corpus, and made up besides.
 CORPUS_FINDINGS = 2_000
-MADE_UP_FINDINGS = 2_000
+MADE_UP_FINDINGS = 6_000
 #: Characters that the network sees at once: some before the candidate, a piece of it, some after.
 BEFORE, PIECE, AFTER = 24, 48, 8
 WINDOW = BEFORE + PIECE + AFTER
 WIDTH, FILTERS = 5, 24
+POSITIONS = WINDOW - WIDTH + 1
+#: Windows that start within so many bytes are scored together.
+BLOCK = 8192
 #: The share of held-back credentials that the threshold must let the network find.
 REQUIRED_RECALL = 0.98
 
@@ -55,6 +60,17 @@ for _i, _b in enumerate(_LETTERS + _MARKS):
     if _b in _LETTERS:
         _CHANNEL[_b - 32] = _i
 _CHANNEL[list(b"0123456789")] = len(_LETTERS) + len(_MARKS)
+#: Each byte's channels but for the last; none for zero, which stands for no text.
+_CODES = np.zeros((256, CHANNELS), np.float32)
+_CODES[np.arange(256), _CHANNEL] = 1
+_CODES[65:91, -2] = 1
+_CODES[0] = 0
+_IN_RUN = np.array([RUN.fullmatch(bytes([b]) * 16) is not None for b in range(256)])
+
+
+def _window_starts(length: int) -> list[int]:
+    """Where the windows over a candidate of this length begin, from ``BEFORE`` characters ahead of it."""
+    return [*range(0, max(1, length - PIECE // 2), PIECE)]
 
 
 @dataclass(frozen=True)
@@ -68,22 +84,19 @@ class Finding:
     def pieces(self) -> Iterator[tuple[bytes, int, int]]:
         """Windows over the whole candidate, however long, and where it lies in each."""
         text = self.before[-BEFORE:].rjust(BEFORE, b"\x00") + self.value + self.after[:AFTER]
-        for at in range(0, max(1, len(self.value) - PIECE // 2), PIECE):
+        for at in _window_starts(len(self.value)):
             own = text[at : at + WINDOW]
             start = max(BEFORE - at, 0)
             yield own.ljust(WINDOW, b"\x00"), start, min(BEFORE + len(self.value) - at, WINDOW)
 
 
-def _encoded(windows: list[tuple[bytes, int, int]]) -> np.ndarray:
-    """Windows as (rows, characters, channels)."""
-    raw = np.frombuffer(b"".join(w for w, _, _ in windows), np.uint8).reshape(-1, WINDOW)
-    x = np.zeros((*raw.shape, CHANNELS), np.float32)
-    np.put_along_axis(x, _CHANNEL[raw][..., None], 1.0, axis=2)
-    x[..., -2] = (raw >= 65) & (raw <= 90)
+def _encoded(windows: list[tuple[bytes, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows as (rows, characters, channels), and which of their positions lie before the end of the text seen."""
+    x = _CODES[np.frombuffer(b"".join(w for w, _, _ in windows), np.uint8).reshape(-1, WINDOW)]
+    start, end = (np.array([w[k] for w in windows])[:, None] for k in (1, 2))
     at = np.arange(WINDOW)
-    x[..., -1] = (at >= np.array([s for _, s, _ in windows])[:, None]) & (at < np.array([e for _, _, e in windows])[:, None])
-    x[raw == 0] = 0
-    return x
+    x[..., -1] = (at >= start) & (at < end)
+    return x, at[:POSITIONS] <= end + AFTER - WIDTH
 
 
 def _unfolded(x: np.ndarray) -> np.ndarray:
@@ -102,6 +115,9 @@ class Network:
     offset: np.ndarray
     calibration: tuple[float, float] = (1.0, 0.0)
     threshold: float = 0.5
+    #: Shares of the held-back credentials and of the held-back harmless findings that reach the threshold.
+    recall: float = float("nan")
+    false_alarms: float = float("nan")
 
     @classmethod
     def new(cls, rng: np.random.Generator) -> Network:
@@ -113,30 +129,67 @@ class Network:
             np.zeros(1, np.float32),
         )
 
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _forward(self, x: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         columns = _unfolded(x)
-        active = np.maximum(columns @ self.filters + self.bias, 0)
+        active = np.maximum(columns @ self.filters + self.bias, 0) * seen[..., None]
         pooled = np.concatenate([active.max(axis=1), active.mean(axis=1)], axis=1)
         return columns, active, pooled, pooled @ self.weights + self.offset
 
-    def raw_scores(self, findings: list[Finding]) -> np.ndarray:
-        """The highest output over each finding's windows."""
-        out = np.full(len(findings), -np.inf)
-        windows, of = [], []
-        for i, f in enumerate(findings):
-            for w in f.pieces():
-                windows.append(w)
-                of.append(i)
-                if len(windows) == 256:
-                    np.maximum.at(out, of, self._forward(_encoded(windows))[3])
-                    windows, of = [], []
-        if windows:
-            np.maximum.at(out, of, self._forward(_encoded(windows))[3])
+    def run_scores(self, data: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The highest output over the windows of each run ``(start, end)``.
+
+        ``data`` holds texts with ``WINDOW`` zeros before and after each.
+        Neighbouring windows share most of their text, so each byte is
+        convolved once for all of them; only what marks the candidate is added
+        per window.
+        """
+        lengths = runs[:, 1] - runs[:, 0]
+        more = [(i, a) for i in np.flatnonzero(lengths > PIECE).tolist() for a in _window_starts(int(lengths[i]))[1:]]
+        more = np.array(more, np.int64).reshape(-1, 2)
+        of = np.concatenate([np.arange(len(runs)), more[:, 0]])
+        at = runs[of, 0] - BEFORE + np.concatenate([np.zeros(len(runs), np.int64), more[:, 1]])
+
+        filters = self.filters.reshape(WIDTH, CHANNELS, FILTERS)
+        by_byte = _CODES @ filters
+        marked = np.concatenate([np.zeros((1, FILTERS), np.float32), np.cumsum(filters[:, -1], axis=0)])
+        # By how far the candidate's end lies ahead, from beyond the text seen, and then its start.
+        past = WIDTH - AFTER - 1
+        until_end = np.concatenate([np.full((1, FILTERS), -np.inf), np.zeros((-past - 1, FILTERS)), marked])
+        marks = (until_end[:, None] - marked).reshape(-1, FILTERS).astype(np.float32)
+
+        out = np.full(len(runs), -np.inf)
+        short = lengths[of] <= PIECE // 3
+        for chosen, positions in ((short, BEFORE + PIECE // 3 + AFTER - WIDTH + 1), (~short, POSITIONS)):
+            own = np.flatnonzero(chosen)
+            own = own[np.argsort(at[own], kind="stable")]
+            for group in np.split(own, np.flatnonzero(np.diff(at[own] // BLOCK)) + 1) if len(own) else []:
+                first = at[group[0]]
+                part = data[first : at[group[-1]] + positions + WIDTH - 1]
+                n = len(part) - WIDTH + 1
+                response = by_byte[0][part[:n]] + self.bias
+                for k in range(1, WIDTH):
+                    response += by_byte[k][part[k : k + n]]
+                place = at[group][:, None] + np.arange(positions)
+                start, end = (runs[of[group], k][:, None] - place for k in (0, 1))
+                active = response[place - first]
+                active += marks[(np.clip(end, past, WIDTH) - past) * (WIDTH + 1) + np.clip(start, 0, WIDTH)]
+                np.maximum(active, 0, out=active)
+                pooled = np.concatenate([active.max(axis=1), active.sum(axis=1) / POSITIONS], axis=1)
+                np.maximum.at(out, of[group], pooled @ self.weights + self.offset)
         return out
 
-    def probabilities(self, findings: list[Finding]) -> np.ndarray:
+    def raw_scores(self, findings: list[Finding]) -> np.ndarray:
+        """The highest output over each finding's windows."""
+        gap = bytes(WINDOW)
+        parts = [gap + f.before[-BEFORE:] + f.value + f.after[:AFTER] for f in findings]
+        ends = np.cumsum([len(p) for p in parts]) - [len(f.after[:AFTER]) for f in findings]
+        runs = np.stack([ends - [len(f.value) for f in findings], ends], axis=1).astype(np.int64)
+        return self.run_scores(np.frombuffer(b"".join([*parts, gap]), np.uint8), runs)
+
+    def probabilities(self, raw: np.ndarray) -> np.ndarray:
+        """Calibrated probabilities of raw scores."""
         slope, offset = self.calibration
-        return 1 / (1 + np.exp(-np.clip(slope * self.raw_scores(findings) + offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(slope * raw + offset, -30, 30)))
 
     def train(self, findings: list[Finding], y: np.ndarray, rng: np.random.Generator, epochs: int = 8) -> None:
         """Adam on the logistic loss."""
@@ -148,7 +201,7 @@ class Network:
             order = rng.permutation(len(pieces))
             for at in range(0, len(order), 64):
                 batch = [pieces[i] for i in order[at : at + 64]]
-                columns, active, pooled, raw = self._forward(_encoded([w for w, _ in batch]))
+                columns, active, pooled, raw = self._forward(*_encoded([w for w, _ in batch]))
                 error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - np.array([label for _, label in batch])) / len(batch)
                 to_pooled = error[:, None] * self.weights
                 to_active = np.repeat(to_pooled[:, None, FILTERS:] / active.shape[1], active.shape[1], axis=1)
@@ -173,8 +226,10 @@ class Network:
             error = 1 / (1 + np.exp(-np.clip(a * raw + b, -30, 30))) - target
             a, b = a - 0.05 * float((error * raw).mean()), b - 0.05 * float(error.mean())
         self.calibration = (max(a, 1e-3), b)
-        found = np.sort(self.probabilities([f for f, label in zip(findings, y) if label == 1]))
-        self.threshold = max(0.5, float(found[int((1 - REQUIRED_RECALL) * len(found))]))
+        found = self.probabilities(raw)
+        self.threshold = max(0.5, float(np.sort(found[y == 1])[int((1 - REQUIRED_RECALL) * y.sum())]))
+        self.recall = float((found[y == 1] >= self.threshold).mean())
+        self.false_alarms = float((found[y == 0] >= self.threshold).mean())
 
 
 def _base_spans(data: bytes, lowered: bytes) -> list[tuple[int, int, int]]:
@@ -186,24 +241,45 @@ def _base_spans(data: bytes, lowered: bytes) -> list[tuple[int, int, int]]:
     return spans
 
 
-def _candidates(data: bytes, base: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Runs with a digit: those that the patterns found something in, and the others."""
-    runs = [m.span() for m in RUN.finditer(data) if not m[0].isalpha() and any(c in m[0] for c in b"0123456789")]
-    hit = [r for r in runs if any(s < r[1] and r[0] < e for s, _, e in base)]
-    return hit, [r for r in runs if r not in set(hit)]
-
+@dataclass
+class Slice:
+    """Some texts with their candidates."""
 
-def _finding(data: bytes, start: int, end: int) -> Finding:
-    return Finding(data[max(0, start - BEFORE) : start], data[start:end], data[end : end + AFTER])
+    #: Each text's bytes and the spans that the patterns find in it.
+    texts: list[tuple[bytes, list[tuple[int, int, int]]]]
+    #: All texts with ``WINDOW`` zeros before and after each, and where each starts.
+    data: np.ndarray
+    starts: np.ndarray
+    #: ``(start, end)`` in ``data`` of all candidates, and whether the patterns found something in each.
+    runs: np.ndarray
+    hit: np.ndarray
 
 
-def _texts(texts: pa.Array) -> Iterator[tuple[bytes, bytes]]:
-    """Each text's bytes, as they are and with A-Z in lower case."""
+def _slices(texts: pa.Array) -> Iterator[Slice]:
     for data, bounds in utf8_slices(texts):
         raw = data.tobytes()
         lowered = raw.lower()
-        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-            yield raw[a:b], lowered[a:b]
+        own = [(raw[a:b], _base_spans(raw[a:b], lowered[a:b])) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+        gap = bytes(WINDOW)
+        spread = np.frombuffer(gap + gap.join(t for t, _ in own) + gap, np.uint8)
+        starts = bounds[:-1] + WINDOW * np.arange(1, len(bounds))
+        inside = _IN_RUN[spread]
+        runs = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2)
+        runs = runs[runs[:, 1] - runs[:, 0] >= LEAST_RUN]
+        hit = np.zeros(len(runs), bool)
+        for at, (_, base) in zip(starts.tolist(), own):
+            for s, _, e in base:
+                hit[np.searchsorted(runs[:, 1], at + s, "right") : np.searchsorted(runs[:, 0], at + e)] = True
+        yield Slice(own, spread, starts, runs, hit)
+
+
+def _ranks(data: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """A random-looking number for each run, from the bytes at and around its ends."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    rank = np.zeros(len(runs), np.uint64)
+    for at in (runs[:, 0] - 8, runs[:, 0], runs[:, 1] - 8, runs[:, 1]):
+        rank = mix64(rank * np.uint64(3) + words[at].view(np.uint64)[:, 0])
+    return (rank >> np.uint64(1)).astype(np.int64)
 
 
 def made_up_findings(n: int, surroundings: list[Finding], seed: int = 0) -> tuple[list[Finding], np.ndarray]:
@@ -218,6 +294,11 @@ def made_up_findings(n: int, surroundings: list[Finding], seed: int = 0) -> tupl
     def word() -> str:
         return "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4)))
 
+    def capitals() -> str:
+        """A harmless run of the corpus as a heading has it."""
+        value = rng.choice(surroundings).value if surroundings else b""
+        return (value.decode() or "".join(word() for _ in range(4)).ljust(8, "s")).upper()
+
     secret = [
         lambda: some(alnum, 20, 60),
         lambda: some(alnum + "+/", 38, 90) + rng.choice(["", "=", "=="]),
@@ -225,6 +306,10 @@ def made_up_findings(n: int, surroundings: list[Finding], seed: int = 0) -> tupl
         lambda: ".".join(some(alnum + "_-", 20, 60) for _ in range(3)),
         lambda: some("0123456789abcdef", 24, 64),
         lambda: "AKIA" + some(lower.upper() + digits, 16, 16),
+        lambda: some(alnum, 8, 15),
+        lambda: rng.choice(["pwd", "pass", "pw", "key", "auth"]) + "=" + some(alnum, 8, 15),
+        lambda: some(lower + lower.upper(), 20, 60),
+        lambda: some(lower, 2, 4) + rng.choice("_-") + some(lower + lower.upper(), 20, 44),
     ]
     harmless = [
         lambda: some(digits, 16, 19),
@@ -236,6 +321,16 @@ def made_up_findings(n: int, surroundings: list[Finding], seed: int = 0) -> tupl
         lambda: "_".join(word() for _ in range(4)) + some(digits, 1, 3),
         lambda: "".join(word().capitalize() for _ in range(6)) + some(digits, 1, 2),
         lambda: rng.choice("=-_.") * rng.randint(16, 60) + some(digits, 1, 2),
+        lambda: rng.choice("=-_.") * rng.randint(8, 60),
+        lambda: (word() + word() + word() + word()).ljust(8, "s")[: rng.randint(8, 24)] + rng.choice(["", "."]),
+        lambda: (word() + word() + word()).ljust(8, "s").capitalize(),
+        capitals,
+        capitals,
+        lambda: rng.choice("-/_.").join(word() for _ in range(rng.randint(2, 3))).ljust(8, "e"),
+        lambda: word() + "".join(word().capitalize() for _ in range(rng.randint(2, 4))) + "Name",
+        lambda: f"{some(digits, 3, 4)}-{some(digits, 4, 6)}",
+        lambda: f"20{some(digits, 2, 2)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}",
+        lambda: some(digits, 8, 15),
     ]
     out, labels = [], []
     for i in range(n):
@@ -249,24 +344,35 @@ def fit_network(docs: DataFrame, text_column: str = "text", seed: int = 0) -> Ne
     """Train the network on findings of the whole corpus, ``CORPUS_FINDINGS`` of each label at the most, and made-up ones."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Of each label, only the findings that come first in the order below can be chosen.
+        kept: dict[int, list[tuple[int, bytes, bytes, bytes]]] = {0: [], 1: []}
         for batch in batches:
-            rows = []
-            for data, lowered in _texts(batch.column(0)):
-                hit, other = _candidates(data, _base_spans(data, lowered))
-                for label, runs in ((1, hit), (0, other)):
-                    rows += [(label, *vars(_finding(data, s, min(e, s + 4 * PIECE))).values()) for s, e in runs]
-            kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            columns = list(zip(*rows)) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["label", "before", "value", "after"])
+            for part in _slices(batch.column(0)):
+                ranks, raw = _ranks(part.data, part.runs), part.data.tobytes()
+                for label, first in kept.items():
+                    own = np.flatnonzero(part.hit == label)
+                    known = np.unique(np.concatenate([ranks[own], np.array([f[0] for f in first], np.int64)]))
+                    own = own[ranks[own] <= known[:CORPUS_FINDINGS][-1]] if len(own) else own
+                    new = set(first)
+                    for rank, (s, e) in zip(ranks[own].tolist(), part.runs[own].tolist()):
+                        e = min(e, s + 4 * PIECE)
+                        new.add((rank, raw[s:e], raw[s - BEFORE : s].lstrip(b"\x00"), raw[e : e + AFTER].rstrip(b"\x00")))
+                    kept[label] = sorted(new)[:CORPUS_FINDINGS]
+        rows = [(label, *f) for label, first in kept.items() for f in first]
+        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        columns = list(zip(*rows)) if rows else [[]] * 5
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)], ["label", "rank", "value", "before", "after"]
+        )
 
     found = written(
         docs.select(F.col(text_column).cast("string").alias("text")).mapInArrow(
-            find, "label int, before binary, value binary, after binary"
+            find, "label int, rank long, value binary, before binary, after binary"
         ),
         "findings",
     )
     findings, labels = [], []
-    order = [F.xxhash64("value", "before", "after"), "value", "before", "after"]
+    order = ["rank", "value", "before", "after"]
     for label in (0, 1):
         for r in found.where(F.col("label") == label).distinct().orderBy(*order).limit(CORPUS_FINDINGS).collect():
             findings.append(Finding(bytes(r["before"]), bytes(r["value"]), bytes(r["after"])))
@@ -284,18 +390,14 @@ def fit_network(docs: DataFrame, text_column: str = "text", seed: int = 0) -> Ne
 
 def _scan(texts: pa.Array, network: Network | None) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:
     """Each text's bytes and its ``(start, kind, end)`` in bytes, in order."""
-    rows, candidates, where = [], [], []
-    for data, lowered in _texts(texts):
-        base = _base_spans(data, lowered)
-        for s, e in _candidates(data, base)[1] if network else []:
-            candidates.append(_finding(data, s, e))
-            where.append((len(rows), s, e))
-        rows.append((data, base))
-    if candidates:
-        for (i, s, e), p in zip(where, network.probabilities(candidates)):
-            if p >= network.threshold:
-                rows[i][1].append((s, 3, e))
-    return ((data, sorted(spans)) for data, spans in rows)
+    for part in _slices(texts):
+        if network:
+            runs = part.runs[~part.hit]
+            found = runs[network.probabilities(network.run_scores(part.data, runs)) >= network.threshold]
+            of = np.searchsorted(part.starts, found[:, 0], "right") - 1
+            for i, (s, e) in zip(of.tolist(), (found - part.starts[of][:, None]).tolist()):
+                part.texts[i][1].append((s, 3, e))
+        yield from ((data, sorted(spans)) for data, spans in part.texts)
 
 
 def secret_spans(text: Column, network: Network | None) -> Column:
