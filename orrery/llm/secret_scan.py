@@ -227,7 +227,7 @@ class Network:
             a, b = a - 0.05 * float((error * raw).mean()), b - 0.05 * float(error.mean())
         self.calibration = (max(a, 1e-3), b)
         found = self.probabilities(raw)
-        self.threshold = max(0.5, float(np.sort(found[y == 1])[int((1 - REQUIRED_RECALL) * y.sum())]))
+        self.threshold = float(np.sort(found[y == 1])[int((1 - REQUIRED_RECALL) * y.sum())])
         self.recall = float((found[y == 1] >= self.threshold).mean())
         self.false_alarms = float((found[y == 0] >= self.threshold).mean())
 
