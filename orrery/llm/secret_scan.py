@@ -70,7 +70,7 @@ _IN_RUN = np.array([RUN.fullmatch(bytes([b]) * 16) is not None for b in range(25
 
 def _window_starts(length: int) -> list[int]:
     """Where the windows over a candidate of this length begin, from ``BEFORE`` characters ahead of it."""
-    return [*range(0, max(1, length - PIECE // 2), PIECE)]
+    return [*range(0, length - PIECE, PIECE), max(0, length - PIECE)]
 
 
 @dataclass(frozen=True)
