@@ -184,8 +184,8 @@ def _index_entries(
         return single, costs
     entries, more = [], []
     size_class = n.bit_length() - 1
-    # Sets of about this size combine alike. One near the lower end can also match smaller ones.
-    for k in {size_class, max(least, 1).bit_length() - 1}:
+    # Sets of about this size combine alike. One can also match smaller ones, down to its smallest partner.
+    for k in range(max(least, 1).bit_length() - 1, size_class + 1):
         classes = max(1, (1 << k) * (threshold.denominator - threshold.numerator) // threshold.denominator)
         a, b = _combinations(mix64(own[rare:]), rare, spare, k, classes)
         entries += a

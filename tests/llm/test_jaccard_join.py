@@ -78,6 +78,18 @@ def test_groups_equal_brute_force(spark, seed, size, numerator, denominator):
     assert sorted(map(tuple, got), key=repr) == brute_force(rows, size, numerator, denominator)
 
 
+def test_low_threshold_with_a_size_class_between(spark):
+    common = [f"w{i}" for i in range(130)]
+    rows = [(1, " ".join(common)), (2, " ".join(common[:77]))]
+    # Texts that link with nothing make all the words above frequent.
+    for i in range(520):
+        own = [f"o{i}x{j}" for j in range(20)]
+        rows.append((10 + i, " ".join(own + [common[(5 * i + j) % 130] for j in range(5)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["id"]: r["component"] for r in similar_groups(docs, size=1, threshold=Threshold(4, 10)).collect()}
+    assert got == {i: 1 if i == 2 else i for i, _ in rows}
+
+
 def test_groups_stay_exact_when_the_frequency_table_is_full(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "LEVEL_SLOTS", 1 << 8)
     rows = made_up_texts(4)
