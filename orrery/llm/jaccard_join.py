@@ -253,15 +253,20 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _linked_sets(index: DataFrame, first: DataFrame, threshold: Threshold) -> DataFrame:
-    """``(node, component)`` of the distinct sets' rows that have links."""
-    entries = written(
+def _entries(index: DataFrame, first: DataFrame) -> DataFrame:
+    """``(entry, x)`` for every index entry of the distinct sets."""
+    return written(
         index.where(F.size("entries") > 0)
         .join(first.select("row"), "row", "left_semi")
         .select("row", "n", F.explode(F.arrays_zip("entries", "costs")).alias("e"))
         .select(F.col("e.entries").alias("entry"), F.struct(F.col("e.costs").alias("cost"), "row", "n").alias("x")),
         "entries",
     )
+
+
+def _linked_sets(index: DataFrame, first: DataFrame, threshold: Threshold) -> DataFrame:
+    """``(node, component)`` of the distinct sets' rows that have links."""
+    entries = _entries(index, first)
     sets = index.select("row", "n", "elements")
     # The text with the fewest rarer shingles before the entry is the most central of its members.
     central = entries.groupBy("entry").agg(F.min("x").alias("y"), F.count("*").alias("members")).where("members > 1")
@@ -299,6 +304,49 @@ def _linked_sets(index: DataFrame, first: DataFrame, threshold: Threshold) -> Da
     return components(links.union(_verified(written(across, "candidates"), sets, threshold)))
 
 
+def _distinct_sets(
+    docs: DataFrame, id_column: str, text_column: str, size: int, threshold: Threshold
+) -> tuple[DataFrame, DataFrame]:
+    """The index of all rows, and one row of each distinct set, which stands for all of them."""
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    index = written(
+        _index(docs, size, threshold).withColumn("row", F.monotonically_increasing_id()), "shingle-index"
+    )
+    first = written(
+        index.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.min("row").alias("row")),
+        "distinct-sets",
+    )
+    return index, first
+
+
+def similar_links(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    size: int = 5,
+    threshold: Threshold = Threshold(8, 10),
+) -> DataFrame:
+    """``(a, b)`` for every two different sets of shingles that reach the threshold, once each.
+
+    The smallest id among the texts with a set names it, and ``a`` is the
+    smaller name. A group of n near copies can have n * (n - 1) / 2 links;
+    ``similar_groups`` finds the groups alone with far fewer comparisons.
+    """
+    index, first = _distinct_sets(docs, id_column, text_column, size, threshold)
+    entries = _entries(index, first)
+    candidates = (
+        entries.join(entries.select("entry", F.col("x").alias("y")), "entry")
+        .where(F.col("x.row") < F.col("y.row"))
+        .where(_fits(threshold, "x", "y"))
+        .select(*_pair("x", "y"))
+        .distinct()
+    )
+    links = _verified(written(candidates, "candidates"), index.select("row", "n", "elements"), threshold)
+    a = first.select(F.col("row").alias("a"), F.col("first").alias("x"))
+    b = first.select(F.col("row").alias("b"), F.col("first").alias("y"))
+    return links.join(a, "a").join(b, "b").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
 def similar_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -318,15 +366,7 @@ def similar_groups(
     lies exactly at the threshold is misjudged with a chance of about the
     number of differing pairs of elements over 2**32.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    index = written(
-        _index(docs, size, threshold).withColumn("row", F.monotonically_increasing_id()), "shingle-index"
-    )
-    # One row of each distinct set stands for all of them.
-    first = written(
-        index.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.min("row").alias("row")),
-        "distinct-sets",
-    )
+    index, first = _distinct_sets(docs, id_column, text_column, size, threshold)
     labelled = written(
         first.join(_linked_sets(index, first, threshold), F.col("row") == F.col("node"), "left").select(
             "same", "first", F.coalesce("component", "row").alias("root")

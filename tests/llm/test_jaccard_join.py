@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -6,16 +7,21 @@ import pytest
 
 from orrery.llm import jaccard_join
 from orrery.llm.components import components
-from orrery.llm.jaccard_join import LEVEL_SLOTS, Threshold, _levels_of, similar_groups
+from orrery.llm.jaccard_join import LEVEL_SLOTS, Threshold, _levels_of, similar_groups, similar_links
 
 
-def brute_force(rows, size, numerator, denominator):
-    """Union-find over every pair of texts."""
+def shingles(rows, size):
     sets = []
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         grams = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else set()
         sets.append(grams or ({tuple(words)} if words else set()))
+    return sets
+
+
+def brute_force(rows, size, numerator, denominator):
+    """Union-find over every pair of texts."""
+    sets = shingles(rows, size)
     root = list(range(len(rows)))
 
     def find(i):
@@ -78,6 +84,22 @@ def test_groups_equal_brute_force(spark, seed, size, numerator, denominator):
     assert sorted(map(tuple, got), key=repr) == brute_force(rows, size, numerator, denominator)
 
 
+def test_links_equal_brute_force(spark):
+    rows = made_up_texts(2)
+    names = {}
+    for (doc, _), own in zip(rows, shingles(rows, 3)):
+        if own:
+            names[frozenset(own)] = min(doc, names.get(frozenset(own), doc))
+    want = {
+        (min(names[x], names[y]), max(names[x], names[y]))
+        for x, y in itertools.combinations(names, 2)
+        if 10 * len(x & y) >= 9 * len(x | y)
+    }
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in similar_links(docs, size=3, threshold=Threshold(9, 10)).collect()]
+    assert len(want) > 100 and sorted(got) == sorted(want)
+
+
 def test_low_threshold_with_a_size_class_between(spark):
     common = [f"w{i}" for i in range(130)]
     rows = [(1, " ".join(common)), (2, " ".join(common[:77]))]
