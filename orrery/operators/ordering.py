@@ -1,14 +1,4 @@
-"""Global ordering helpers that keep the work spread over many tasks.
-
-``with_position`` numbers rows 1, 2, ... in a total order without funnelling
-the table through one task, which a window with no partition clause would do.
-A small sample of the order key gives range boundaries; each row's range is
-a pure function of its key (a chain of comparisons against the boundaries),
-rows are numbered inside their range by a window partitioned on the range,
-and a table with one count per range gives each range its offset. Because
-nothing depends on the order rows arrive in, a recomputed task after an
-executor loss produces the same numbers.
-"""
+"""Global ordering helpers that keep the work spread over many tasks."""
 
 from __future__ import annotations
 
@@ -17,16 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows sampled per range to place the range boundaries.
-SAMPLE_PER_RANGE = 64
-
+from orrery.storage import stored
 
-def _range_of(key: Column, bounds: list) -> Column:
-    expr = None
-    for i, b in enumerate(bounds):
-        cond = key < b
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return F.lit(0) if expr is None else expr.otherwise(F.lit(len(bounds)))
+# ``monotonically_increasing_id`` holds the partition above this many bits of row number.
+ROW_BITS = 33
 
 
 def with_position(
@@ -35,45 +19,27 @@ def with_position(
     name: str = "position",
     ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the 1-based place of each row in ascending ``order``.
+    """Add ``name``: the 1-based place of each row in ascending ``order``, nulls first.
+
+    ``order`` names columns whose combined value is unique, or nearly so: rows
+    with equal values lie in one range and get their places in any order.
 
-    ``order`` names columns whose combined value is unique.
+    ``df`` is evaluated once and written. The written rows are dealt into key
+    ranges, sorted and numbered inside each range, and written again; a range's
+    numbers are then shifted by the rows of all earlier ranges. So no task
+    holds the whole table, and a lost executor can't change a number that was
+    already given.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*[F.col(c) for c in order])
-    total = df.count()
-    bounds: list = []
-    if total > 0 and ranges > 1:
-        fraction = min(1.0, ranges * SAMPLE_PER_RANGE / total)
-        sample = sorted(
-            tuple(r) for r in df.select(*order).sample(False, fraction, seed=17).collect()
-        )
-        step = max(1, len(sample) // ranges)
-        picked = sample[step::step][: ranges - 1]
-        types = [df.schema[c].dataType for c in order]
-        bounds = [
-            F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(b, types, order)])
-            for b in sorted(set(picked))
-        ]
-    ranged = df.withColumn("_range", _range_of(key, bounds))
-    local = ranged.withColumn(
-        "_inner", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_range", "_offset")
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_offset") + F.col("_inner"))
-        .drop("_range", "_inner", "_offset")
-    )
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = stored(df, "unnumbered").repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    placed = stored(dealt.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_range", F.shiftright("_row", ROW_BITS))
+    # One row per range, however large the table is.
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    inside = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_range").select(*df.columns, (F.col("_offset") + inside + 1).alias(name))
 
 
 def with_rank(df: DataFrame, order: Sequence[str | Column], name: str = "rank") -> DataFrame:

@@ -48,3 +48,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` evaluated once, written to a folder of its own and read back."""
+    path = f"{shared_root(df.sparkSession)}/orrery/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

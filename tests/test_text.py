@@ -1,23 +1,24 @@
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.sources import text
 from orrery.operators.ordering import with_position
 
 # Raw export lines made up for the test, one per check the loader applies.
 INVOICE_LINES = [
-    ("a.csv", 1, "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"),
-    ("a.csv", 2, "536365,85123A,WHITE HANGING HEART,6,2010-12-01 08:26:00,2.55,17850,United_Kingdom"),
-    ("a.csv", 3, "536365,71053,WHITE METAL LANTERN,6,2010-12-01 08:26:00,3.39,007,United_Kingdom\r"),
-    ("a.csv", 4, "536366,22633,HAND WARMER, UNION JACK,6,2010-12-01 08:28:00,1.85,17850,United_Kingdom"),
+    ("a.csv", 1, "invoice,product,text,units,time,price,buyer,land"),
+    ("a.csv", 2, "70001,P-11B,Tin kite,12,2024-03-04 09:15:00,4.10,501,Nordmark"),
+    ("a.csv", 3, "70001,P-12,Glass owl,1,2024-03-04 09:15:00,8.00,007,Nordmark\r"),
+    ("a.csv", 4, "70002,P-13,Spoons, set of six,2,2024-03-04 09:40:00,5.25,501,Nordmark"),
     ("a.csv", 5, ""),
     ("a.csv", 6, "   "),
-    ("a.csv", 7, "536367,84879,BIRD ORNAMENT,six,2010-12-01 08:34:00,1.69,13047,Italy"),
-    ("a.csv", 8, "536367,84879,BIRD ORNAMENT,3.5,2010-12-01 08:34:00,1.69,13047,Italy"),
-    ("a.csv", 9, "536367,84879,BIRD ORNAMENT,-2,2010-12-01 08:34:00,1.69,,Italy,,"),
-    ("a.csv", 10, "536367,84879,BIRD ORNAMENT,2,2010-12-01 08:34:00,1.69,13A47,Italy"),
-    ("a.csv", 11, "536368,22960,JAM MAKING SET,+4,bad time,NaN,12583,France"),
-    ("a.csv", 12, "536368,22960,JAM MAKING SET,99999999999,2010-12-01 08:34:00,1.0,12583,France"),
-    ("a.csv", 13, "536368,22960,JAM MAKING SET, 4,2010-12-01 08:34:00,1.0,12583,France"),
+    ("a.csv", 7, "70003,P-14,Wool hat,six,2024-03-05 11:00:00,3.30,502,Sudland"),
+    ("a.csv", 8, "70003,P-14,Wool hat,3.5,2024-03-05 11:00:00,3.30,502,Sudland"),
+    ("a.csv", 9, "70003,P-14,Wool hat,-2,2024-03-05 11:00:00,3.30,,Sudland,,"),
+    ("a.csv", 10, "70003,P-14,Wool hat,2,2024-03-05 11:00:00,3.30,5x2,Sudland"),
+    ("a.csv", 11, "70004,P-15,Paper boat,+4,no time,NaN,503,Westerland"),
+    ("a.csv", 12, "70004,P-15,Paper boat,99999999999,2024-03-05 12:30:00,1.0,503,Westerland"),
+    ("a.csv", 13, "70004,P-15,Paper boat, 4,2024-03-05 12:30:00,1.0,503,Westerland"),
 ]
 
 
@@ -37,10 +38,10 @@ def test_invoice_reasons(invoice_text):
 def test_invoice_values(invoice_text):
     valid, quarantine = text.invoice_text_load(invoice_text)
     rows = {r["line_no"]: r for r in valid.collect()}
-    assert rows[3]["customer_id"] == 7 and rows[3]["country"] == "United_Kingdom"
+    assert rows[3]["customer_id"] == 7 and rows[3]["country"] == "Nordmark"
     assert rows[9]["customer_id"] is None and rows[9]["quantity"] == -2
     assert rows[11]["quantity"] == 4 and rows[11]["invoice_ts"] is None and rows[11]["unit_price"] is None
-    assert rows[2]["invoice_ts"].strftime("%Y-%m-%d %H:%M:%S") == "2010-12-01 08:26:00"
+    assert rows[2]["invoice_ts"].strftime("%Y-%m-%d %H:%M:%S") == "2024-03-04 09:15:00"
     assert valid.count() + quarantine.count() == len(INVOICE_LINES)
     counts = {r["reason"]: (r["lines"], r["first_line_no"]) for r in text.invoice_reject_counts(invoice_text).collect()}
     assert counts == {"quantity": (5, 1), "field_count": (1, 4), "blank": (2, 5), "customer": (1, 10)}
@@ -91,6 +92,21 @@ def test_with_position_matches_sort(spark):
     assert got == expected
 
 
+def test_numbering_evaluates_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(i):
+        seen.add(1)
+        return -i
+
+    df = spark.range(0, 300, numPartitions=3).select(counted("id").alias("k"))
+    rows = with_position(df, ["k"]).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [(i - 299, i + 1) for i in range(300)]
+    assert seen.value == 300
+    assert with_position(df.limit(0), ["k"]).count() == 0
+
+
 def test_text_files_keep_exact_line_numbers_across_splits(spark, tmp_path):
     # Made-up export files, large enough to be cut into many input splits.
     files = {}
