@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions import ship_by_value
-from orrery.llm import chat, jaccard_join, poisson_mixing, quality, record_files, secret_scan, toxicity, warc
+from orrery.llm import chat, jaccard_join, kernel_quality, merkle_manifest, poisson_mixing, quality, record_files, secret_scan, toxicity, warc
 from orrery.llm.bpe import ByteLevelCodec
+from orrery.llm.conversation_repair import repair_conversations
 from orrery.llm.embedding_links import linked_embeddings
+from orrery.llm.tables import written
 
 END_OF_DOCUMENT = 2
 
@@ -145,4 +147,37 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned without the fifth of the labels that is held out."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    measured = written(documents.select("doc_id", kernel_quality.statistics(F.col("text")).alias("x")), "text-statistics")
+    model = kernel_quality.fit_kernel(measured, labels.where(~held_out))
+    scored = measured.select("doc_id", held_out.alias("held_out"), kernel_quality.kernel_score(F.col("x"), model).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+#: What the manifest of the documents covers.
+DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def document_proofs(documents: DataFrame, now: DataFrame) -> DataFrame:
+    """Take a manifest of ``documents`` and prove each of them against the rows as they are ``now``."""
+    manifest = merkle_manifest.build_manifest(documents, DOCUMENT_COLUMNS)
+    proved = merkle_manifest.verify(now, manifest, DOCUMENT_COLUMNS)
+    return proved.select(
+        F.col("id").alias("doc_id"), "leaf", F.col("top").alias("subroot"), F.lit(manifest.root).alias("root"), "proof_sha256", "folded_root", "verified"
+    )
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, the repaired turns as a digest."""
+    made = repair_conversations(conversations)
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return made.select(
+        F.col("conversation").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
+
+
 ship_by_value(__name__)
