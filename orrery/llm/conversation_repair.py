@@ -18,10 +18,9 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ STATES = ("", "s", "u", "a")
 FINAL = (0, 3)
 #: State and initial of the next turn to the state after it.
 FOLLOWS = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}
+#: For each state, the steps that lead into it.
+INTO = [[step for step, target in FOLLOWS.items() if target == state] for state in range(4)]
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,13 @@ class Costs:
 SOUND, BLANK, DUPLICATE, TRUNCATED = range(4)
 
 
-def repair(initials: str, faults: Sequence[int], costs: Costs = Costs()) -> tuple[int, str, list[tuple[int, str]]]:
+@lru_cache(maxsize=1000)
+def repair(initials: str, faults: tuple[int, ...], costs: Costs = Costs()) -> tuple[int, str, list[tuple[int, str]]]:
     """Cost, audit and resulting turns of the cheapest repair; ties go to the audit that is least in ASCII order.
 
     A resulting turn is the number of its source, or -1 if inserted, and its
-    new role, empty if kept. Memory grows with the number of turns.
+    new role, empty if kept. Memory grows with the number of turns. Most
+    conversations look like others, so recent results are remembered.
     """
     n = len(initials)
     # Items are numbered place * 4 + state. Each has its cost, the edit in front, the item behind it and its new role.
@@ -109,9 +112,7 @@ def repair(initials: str, faults: Sequence[int], costs: Costs = Costs()) -> tupl
         own.insert(at, item)
         if item == 0:
             break
-        # Edits that lead into the state after them.
-        into = [(state, name) for (state, name), target in FOLLOWS.items() if target == after]
-        for state, name in into:
+        for state, name in INTO[after]:
             if name != "s":
                 offer(4 * place + state, value + costs.insert, ord("I"), item, ord(name))
         if not place:
@@ -121,7 +122,7 @@ def repair(initials: str, faults: Sequence[int], costs: Costs = Costs()) -> tupl
         if fault in (BLANK, DUPLICATE):
             continue
         extra = costs.truncated if fault == TRUNCATED else 0
-        for state, name in into:
+        for state, name in INTO[after]:
             if initials[place - 1] == name:
                 offer(earlier + state, value + extra, ord("K"), item, 0)
             if name != "s":
@@ -137,14 +138,13 @@ def repair(initials: str, faults: Sequence[int], costs: Costs = Costs()) -> tupl
     return cost[0], audit.decode(), turns
 
 
-def _first_faults(blank: np.ndarray, open_end: np.ndarray, keys: list) -> np.ndarray:
-    """The first fault of each turn; ``keys`` tells turns with the same role and text."""
-    faults, seen = np.where(open_end, TRUNCATED, SOUND), set()
-    for i, key in enumerate(keys):
-        if key in seen:
-            faults[i] = DUPLICATE
-        seen.add(key)
-    return np.where(blank, BLANK, faults)
+def _first_faults(codes: list[dict]) -> list[int]:
+    """The first fault of each turn; turns with the same role and text have the same key."""
+    faults, seen = [], set()
+    for c in codes:
+        faults.append(BLANK if c["blank"] else DUPLICATE if c["key"] in seen else TRUNCATED if c["open"] else SOUND)
+        seen.add(c["key"])
+    return faults
 
 
 def repair_conversations(
@@ -200,15 +200,13 @@ def repair_conversations(
         rows = []
         for codes in conversations:
             codes = codes.as_py()
-            blank, open_end = (np.array([c[k] for c in codes], dtype=bool) for k in ("blank", "open"))
-            faults = _first_faults(blank, open_end, [c["key"] for c in codes]).tolist()
+            faults = _first_faults(codes)
             initials = "".join(c["initial"] or " " for c in codes)
             illegal = sum(pair not in ("su", "ua", "au") for pair in map("".join, zip(initials, initials[1:])))
-            cost, audit, made = repair(initials, faults, costs)
-            found = np.bincount(faults, minlength=4).tolist()
+            cost, audit, made = repair(initials, tuple(faults), costs)
             rows.append(
-                {"blank": found[BLANK], "duplicate": found[DUPLICATE], "truncated": found[TRUNCATED], "illegal": illegal,
-                 "cost": cost, "audit": audit, "edits": [{"source": s, "role": r} for s, r in made]}
+                {"blank": faults.count(BLANK), "duplicate": faults.count(DUPLICATE), "truncated": faults.count(TRUNCATED),
+                 "illegal": illegal, "cost": cost, "audit": audit, "edits": [{"source": s, "role": r} for s, r in made]}
             )
         kinds = [(c, pa.int64()) for c in ("blank", "duplicate", "truncated", "illegal", "cost")]
         edit = pa.struct([("source", pa.int32()), ("role", pa.string())])

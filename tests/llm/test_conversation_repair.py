@@ -31,7 +31,7 @@ def test_repairs_equal_an_exhaustive_search():
         n = rng.randrange(4)
         initials = "".join(rng.choice("suax") for _ in range(n))
         faults = [rng.choice([SOUND, SOUND, BLANK, DUPLICATE, TRUNCATED]) for _ in range(n)]
-        cost, audit, turns = repair(initials, faults)
+        cost, audit, turns = repair(initials, tuple(faults))
         assert (cost, audit) == cheapest(initials, faults), (initials, faults)
         roles = "".join(r[:1] or initials[i] for i, r in turns)
         assert re.fullmatch("(s?(ua)+)?", roles)
@@ -39,7 +39,7 @@ def test_repairs_equal_an_exhaustive_search():
 
 def test_long_conversations_take_linear_memory():
     initials = "u" * 30_000
-    cost, audit, turns = repair(initials, [SOUND] * len(initials))
+    cost, audit, turns = repair(initials, (SOUND,) * len(initials))
     assert cost == 45_000 and len(turns) == 30_000 and audit == "KR" * 15_000
 
 
