@@ -47,6 +47,8 @@ from pyspark.sql import functions as F
 
 from orrery.functions import ship_by_value
 from orrery.functions.geometry import distance, nearest_distance
+from orrery.functions.vectors import distances
+from orrery.operators.traversal import place_of
 
 # Grid cells per selection radius used for the ball-weight bounds.
 CELLS_PER_RADIUS = 4
@@ -87,16 +89,12 @@ def cover_radius(r: float, alpha: float) -> float:
     return (3 + 4 * alpha) * r
 
 
-def _half_min_distance(xs: np.ndarray, ys: np.ndarray) -> float | None:
-    n = len(xs)
+def _half_min_distance(*axes: np.ndarray) -> float | None:
+    """Half the smallest distance between two points, given by their coordinates."""
+    n = len(axes[0])
     if n < 2:
         return None
-    best = math.inf
-    for i in range(n - 1):
-        dx = xs[i + 1:] - xs[i]
-        dy = ys[i + 1:] - ys[i]
-        best = min(best, float(np.sqrt(dx * dx + dy * dy).min()))
-    return best / 2
+    return min(float(distances([a[i + 1:] for a in axes], [a[i] for a in axes]).min()) for i in range(n - 1)) / 2
 
 
 def guess_start(first_xs, first_ys, distinct_xs, distinct_ys) -> tuple[bool, float | None]:
@@ -123,10 +121,13 @@ def guess_sequence(zero_first: bool, r0: float | None):
 
 
 def solve_local(keys, xs, ys, ws, k: int, z: int, alpha: float, max_points: int = MAX_LOCAL_POINTS) -> Solution:
-    """Solve on arrays already in input order (``keys`` identify the rows)."""
+    """``solve_vectors`` for points in the plane."""
+    return solve_vectors(keys, np.array([xs, ys], dtype=np.float64), ws, k, z, alpha, max_points)
+
+
+def solve_vectors(keys, axes: np.ndarray, ws, k: int, z: int, alpha: float, max_points: int = MAX_LOCAL_POINTS) -> Solution:
+    """Solve on points already in input order; ``axes`` has a row per coordinate, ``keys`` identify the points."""
     keys = np.asarray(keys, dtype=np.int64)
-    xs = np.asarray(xs, dtype=np.float64)
-    ys = np.asarray(ys, dtype=np.float64)
     ws = np.asarray(ws, dtype=np.int64)
     n = len(keys)
     _check_params(n, k, z, alpha)
@@ -135,17 +136,15 @@ def solve_local(keys, xs, ys, ws, k: int, z: int, alpha: float, max_points: int
     if (ws < 0).any():
         raise ValueError("weights must not be negative")
     m = min(k + z + 1, n)
-    seen: dict[tuple[float, float], int] = {}
-    for i in range(n):
-        seen.setdefault((xs[i] + 0.0, ys[i] + 0.0), i)
+    seen: dict[tuple, int] = {}
+    for i, place in enumerate((axes.T + 0.0).tolist()):
+        seen.setdefault(tuple(place), i)
         if len(seen) >= m:
             break
     first_distinct = sorted(seen.values())
-    zero_first, r0 = guess_start(xs[:m], ys[:m], xs[first_distinct], ys[first_distinct])
-    dx = xs[:, None] - xs[None, :]
-    dy = ys[:, None] - ys[None, :]
-    dist = np.sqrt(dx * dx + dy * dy)
-    del dx, dy
+    zero_first = first_distinct[:m] != list(range(m))
+    r0 = _half_min_distance(*axes[:, first_distinct])
+    dist = distances(axes[:, :, None], axes[:, None, :])
     total = int(ws.sum())
     trials: list[Trial] = []
     for r in guess_sequence(zero_first, r0):
@@ -157,7 +156,7 @@ def solve_local(keys, xs, ys, ws, k: int, z: int, alpha: float, max_points: int
         while len(trial.centers) < k and left > 0:
             ball = sel @ np.where(uncovered, ws, 0).astype(np.float64)
             c = int(np.argmax(ball))
-            trial.centers.append((int(keys[c]), float(xs[c]), float(ys[c])))
+            trial.centers.append((int(keys[c]), *axes[:, c].tolist()))
             trial.ball_weights.append(int(round(ball[c])))
             uncovered &= ~cov[c]
             left = int(ws[uncovered].sum())
@@ -826,7 +825,7 @@ def _search(cover: DistributedCover, waves: WaveCover, radii, k: int, z: int, st
 # Round 2 of the coreset algorithm: the solver on the union of the coresets.
 
 TRIAL_SCHEMA = (
-    "grp bigint, guess int, radius double, keys array<bigint>, xs array<double>, ys array<double>, "
+    "grp bigint, guess int, radius double, keys array<bigint>, places array<array<double>>, "
     "balls array<bigint>, after array<bigint>, uncovered bigint, accepted boolean"
 )
 
@@ -836,7 +835,7 @@ def _trial_rows(grp: int, sol: Solution) -> list[tuple]:
     for i, t in enumerate(sol.trials):
         rows.append((
             grp, i + 1, t.radius,
-            [c[0] for c in t.centers], [c[1] for c in t.centers], [c[2] for c in t.centers],
+            [c[0] for c in t.centers], [list(c[1:]) for c in t.centers],
             list(t.ball_weights), list(t.uncovered_after), t.uncovered_weight, t.accepted,
         ))
     return rows
@@ -847,7 +846,7 @@ def solution_from_rows(rows) -> Solution:
     trials = []
     for r in rows:
         t = Trial(radius=float(r["radius"]))
-        t.centers = [(int(k), float(x), float(y)) for k, x, y in zip(r["keys"], r["xs"], r["ys"])]
+        t.centers = [(int(k), *map(float, at)) for k, at in zip(r["keys"], r["places"])]
         t.ball_weights = [int(b) for b in r["balls"]]
         t.uncovered_after = [int(a) for a in r["after"]]
         t.uncovered_weight = int(r["uncovered"])
@@ -860,9 +859,9 @@ def solution_from_rows(rows) -> Solution:
 def solve_groups_in_tasks(
     rows: DataFrame, group: str | None, order: list[str], k: int, z: int, alpha: float
 ) -> DataFrame:
-    """Run ``solve_local`` once per group inside a Python worker.
+    """Run ``solve_vectors`` once per group inside a Python worker.
 
-    ``rows`` has ``point_id``, ``x``, ``y``, ``weight`` and the ``order``
+    ``rows`` has ``point_id``, ``features`` (or ``x`` and ``y``), ``weight`` and the ``order``
     columns; each group must be small (a union of coresets, whose size is
     bounded by the number of shards times k + z + 1). Returns the trial rows
     of every group (``TRIAL_SCHEMA``).
@@ -870,11 +869,12 @@ def solve_groups_in_tasks(
     import pandas as pd
 
     gcol = F.col(group).cast("bigint") if group else F.lit(0).cast("bigint")
-    slim = rows.select(gcol.alias("grp"), *order, "point_id", "x", "y", F.col("weight").cast("bigint").alias("weight"))
+    slim = rows.select(gcol.alias("grp"), *order, "point_id", place_of(rows).alias("at"), F.col("weight").cast("bigint").alias("weight"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        sol = solve_local(pdf["point_id"], pdf["x"], pdf["y"], pdf["weight"], k, z, alpha)
+        axes = np.ascontiguousarray(np.stack(pdf["at"].to_numpy()).T)
+        sol = solve_vectors(pdf["point_id"], axes, pdf["weight"], k, z, alpha)
         out = _trial_rows(int(pdf["grp"].iloc[0]), sol)
         cols = [f.split(" ")[0] for f in TRIAL_SCHEMA.split(", ")]
         return pd.DataFrame(out, columns=cols)
@@ -893,6 +893,8 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, alpha: float = 2.0) -> Sol
     if size <= MAX_LOCAL_POINTS:
         rows = solve_groups_in_tasks(coreset, None, ["shard", "pick_rank"], k, z, alpha).collect()
         return solution_from_rows(rows)
+    if coreset.where(F.size(place_of(coreset)) != 2).limit(1).count():
+        raise ValueError(f"{size} coreset points in other than two dimensions; at most {MAX_LOCAL_POINTS} can be solved, so use fewer shards")
     width = int(coreset.agg(F.max("pick_rank")).collect()[0][0]) + 1
     keyed = coreset.withColumn("_order", F.col("shard").cast("bigint") * F.lit(width) + F.col("pick_rank"))
     sol = solve_distributed(keyed, k, z, alpha, key="_order", weight="weight")

@@ -220,3 +220,57 @@ def approx_pair_count(
         F.approx_count_distinct(pair, rsd).cast("bigint").alias("estimate"),
         F.count(F.lit(1)).alias("input_rows"),
     )
+
+
+# Products of an invoice that one row pairs with those after them.
+BASKET_BLOCK = 64
+
+
+def basket_companions(lines: DataFrame, h: int) -> DataFrame:
+    """For each product, the ``h`` products sold with it on the most invoices, ties by product_id.
+
+    An invoice is its sorted list of distinct products, so it is no longer than
+    the catalogue. The list is cut into blocks that are paired with the rest of
+    the list in different tasks, so a huge invoice doesn't fill one. A pair is
+    counted once, in one order, and turned round only after counting.
+    """
+    products = F.sort_array(F.collect_set("product_id"))
+    invoices = positive_quantity(lines).groupBy("invoice_id").agg(products.alias("products"))
+    blocks = (
+        invoices.where(F.size("products") > 1)
+        .select("invoice_id", "products", F.explode(F.expr(f"sequence(1, size(products) - 1, {BASKET_BLOCK})")).alias("at"))
+        .select("invoice_id", "at", F.expr("slice(products, at, size(products))").alias("rest"))
+        .repartition("invoice_id", "at")
+    )
+    pairs = (
+        blocks.select("rest", F.posexplode(F.slice("rest", 1, BASKET_BLOCK)).alias("place", "a"))
+        .select("a", F.explode(F.expr("slice(rest, place + 2, size(rest))")).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("invoices"))
+    )
+    both = F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("c")), F.struct(F.col("b").alias("p"), F.col("a").alias("c")))
+    turned = pairs.select(F.explode(both).alias("s"), "invoices").select(
+        F.col("s.p").alias("product_id"), F.col("s.c").alias("companion_id"), "invoices"
+    )
+    ranked = top_per_group(turned, ["product_id"], [F.col("invoices").desc(), F.col("companion_id").asc()], h)
+    return ranked.select("product_id", "rank", "companion_id", "invoices")
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase, the distinct customers who bought in it and in each later month.
+
+    A customer's lines become one small set of months before they are
+    shuffled, so repeated lines and busy customers cost nothing.
+    """
+    months = qualifying_lines(lines).groupBy("customer_id").agg(F.collect_set(sale_month()).alias("months"))
+    visits = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    later = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    return visits.groupBy("cohort", later.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def season_profiles(lines: DataFrame) -> DataFrame:
+    """Per customer, how the distinct products they bought spread over the months of the year, as 12 shares."""
+    bought = qualifying_lines(lines).select("customer_id", F.month(utc_date("invoice_ts")).alias("month"), "product_id").distinct()
+    counts = bought.groupBy("customer_id").agg(*[F.count_if(F.col("month") == m).alias(f"m{m}") for m in range(1, 13)])
+    total = sum((F.col(f"m{m}") for m in range(2, 13)), F.col("m1"))
+    return counts.select("customer_id", F.array(*[F.col(f"m{m}") / total for m in range(1, 13)]).alias("profile"))

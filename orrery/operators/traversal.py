@@ -7,331 +7,186 @@ traversal stops after ``count`` picks or when that distance is 0. A pick's
 weight is the number (or summed weight) of the group's points whose nearest
 pick it is, ties to the lower pick rank, so a pick counts itself.
 
-Two exact executions share these semantics:
-
-* ``farthest_first`` is fully distributed. Each pick is one pass over the
-  points: the distance to the nearest pick so far is evaluated per row and a
-  partial ``max`` per group finds the next pick, so nothing but one row per
-  group leaves a task. Picks live on the Spark driver as a short list (at
-  most ``count`` per group) and are shipped back as literals or as a
-  broadcast table, which also keeps the plan of every pass short.
-* ``farthest_first_grouped`` runs the traversal of each group inside one
-  Arrow batch with NumPy, one job for all groups. It is used only after the
-  largest group has been counted and found small enough for one task.
+Points have any dimension. They stay spread over the cluster, however large a
+group is, and every point keeps its distance to the nearest pick so far. A
+pass takes a bounded pool from each group: the points farthest from the picks.
+All others are no farther than the pool's last one, so the traversal goes on
+exactly among the pool for as long as its best point beats that one. Then the
+points are measured against the new picks alone, and the next pass begins. A
+group no larger than the pool takes one pass.
+
+Only the picks reach the Spark driver: ``count`` points for each group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orrery.functions import ship_by_value
-from orrery.functions.geometry import distance, nearest_distance
+from orrery.functions.vectors import distances, matrix
+from orrery.operators.ordering import top_per_group
 
-# Largest group handed to a single task by the grouped NumPy path.
-MAX_GROUP_ROWS = 500_000
-# Largest picks table (groups times picks) shipped to every task; beyond it
-# the table is joined by a shuffle on the group columns instead.
-MAX_BROADCAST_PICKS = 2_000_000
+# Points that a pass takes from each group.
+POOL = 65_536
 
 
 @dataclass
 class Pick:
     rank: int
     key: int
-    x: float
-    y: float
+    place: tuple[float, ...]
     gap: float | None
 
 
-def _first_point(points: DataFrame, key: str) -> Pick | None:
-    row = points.select(key, "x", "y").orderBy(key).limit(1).collect()
-    if not row:
-        return None
-    return Pick(0, int(row[0][0]), float(row[0][1]), float(row[0][2]), None)
-
-
-# Candidates fetched per pass by the single-set traversal (a bounded top-k).
-CANDIDATE_POOL = 4096
-
-
-def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: int = CANDIDATE_POOL) -> list[Pick]:
-    """Distributed farthest-first traversal of one point set (columns ``key``, x, y).
-
-    The distance to the nearest pick so far is kept as a cached column. A
-    pass takes the ``pool`` points with the largest distance (ties by key)
-    with a bounded top-k. Every other point is at most the pool's smallest
-    distance tau away from the picks, and distances only shrink as picks are
-    added, so the traversal continues exactly among the pool while its best
-    distance exceeds tau; the pool's first row is always exactly the next
-    pick. The cached column is then updated with the new picks, and the
-    previous cache released.
-
-    Points that share a location enter once, by their smallest key, so a pool
-    full of copies of one far location can't hide what lies elsewhere.
+def place_of(points: DataFrame) -> Column:
+    """A point's coordinates as an array: ``features`` if the table has it, else ``x`` and ``y``."""
+    return F.col("features") if "features" in points.columns else F.array("x", "y")
+
+
+def _extended(pool: pd.DataFrame, whole: bool, room: int) -> tuple[list[tuple[int, np.ndarray, float]], bool]:
+    """The next picks of one group, as far as the pool proves them, and whether there may be more."""
+    keys, near = pool["_k"].to_numpy(), pool["_d"].to_numpy().copy()
+    axes = np.ascontiguousarray(np.stack(pool["_at"].to_numpy()).T)
+    # Nothing outside the pool is farther than this.
+    beyond = -np.inf if whole else near.min()
+    picks: list[tuple[int, np.ndarray, float]] = []
+    while len(picks) < room:
+        best = near.max()
+        if picks and best <= beyond:
+            return picks, True
+        if best == 0:
+            return picks, False
+        tied = np.flatnonzero(near == best)
+        i = tied[keys[tied].argmin()]
+        picks.append((int(keys[i]), axes[:, i], float(best)))
+        near = np.minimum(near, distances(axes, axes[:, i]))
+    return picks, False
+
+
+def _by_group(columns: list[pa.Array], rows: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The rows of each combination of values in a batch."""
+    codes = np.zeros(rows, np.int64)
+    for column in columns:
+        coded = column.dictionary_encode(null_encoding="encode")
+        codes = np.unique(codes * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)[1]
+    order = np.argsort(codes, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1) if rows else ():
+        yield tuple(c[int(own[0])].as_py() for c in columns), own
+
+
+def _measured(state: DataFrame, group: list[str], new: dict[tuple, list[Pick]]) -> DataFrame:
+    """Every point's distance to its nearest pick, and that pick's rank, after the ``new`` picks of its group."""
+    shipped = state.sparkSession.sparkContext.broadcast(new)
+    place, near, rank = (state.columns.index(c) for c in ("_at", "_d", "_rank"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = batch.column(near).to_numpy(zero_copy_only=False).copy()
+            of = batch.column(rank).to_numpy(zero_copy_only=False).copy()
+            axes = matrix(batch.column(place))
+            for name, own in _by_group([batch.column(k) for k in range(len(group))], batch.num_rows):
+                picks = shipped.value.get(name, ())
+                mine = axes[:, own] if picks else None
+                for pick in picks:
+                    d = distances(mine, pick.place)
+                    closer = d < best[own]
+                    best[own[closer]], of[own[closer]] = d[closer], pick.rank
+            columns = batch.columns
+            columns[near], columns[rank] = pa.array(best), pa.array(of)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return state.mapInArrow(measure, state.schema)
+
+
+def _traverse(
+    points: DataFrame, group: list[str], count: int, key: str, weight: Column, pool: int
+) -> tuple[dict[tuple, list[Pick]], DataFrame, DataFrame]:
+    """The picks of every group, and its places measured against all of them; and the table to release at the end.
+
+    Points at one place enter once, by their smallest key, so a pool full of
+    copies can't hide what lies elsewhere.
     """
-    if count < 1:
-        return []
-    first = _first_point(points, key)
-    if first is None:
-        return []
-    picks = [first]
-    places = points.groupBy("x", "y").agg(F.min(key).alias(key))
-    cur = places.select(
-        key, "x", "y", distance(F.col("x"), F.col("y"), F.lit(first.x), F.lit(first.y)).alias("_d")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        done = False
-        while len(picks) < count and not done:
-            top = cur.orderBy(F.col("_d").desc(), F.col(key).asc()).limit(pool).collect()
-            if not top:
-                break
-            keys = np.array([r[key] for r in top], dtype=np.int64)
-            xs = np.array([r["x"] for r in top], dtype=np.float64)
-            ys = np.array([r["y"] for r in top], dtype=np.float64)
-            ds = np.array([r["_d"] for r in top], dtype=np.float64)
-            tau = ds[-1] if len(top) == pool else -np.inf
-            added: list[Pick] = []
-            while len(picks) < count:
-                best = ds.max()
-                if best == 0.0 and tau <= 0.0:
-                    done = True
-                    break
-                if added and best <= tau:
-                    break
-                tied = np.flatnonzero(ds == best)
-                i = int(tied[np.argmin(keys[tied])])
-                pick = Pick(len(picks), int(keys[i]), float(xs[i]), float(ys[i]), float(best))
-                picks.append(pick)
-                added.append(pick)
-                dx = xs - pick.x
-                dy = ys - pick.y
-                ds = np.minimum(ds, np.sqrt(dx * dx + dy * dy))
-            if done or len(picks) >= count or not added:
-                break
-            nearest_new = nearest_distance(F.col("x"), F.col("y"), [(p.x, p.y) for p in added])
-            nxt = cur.select(key, "x", "y", F.least(F.col("_d"), nearest_new).alias("_d")).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
-            cur.unpersist()
-            cur = nxt
-    finally:
-        cur.unpersist()
-    return picks
-
-
-# ---------------------------------------------------------------------------
-# Grouped traversal (coresets): many groups in one pass per pick, or NumPy.
-
-
-def _traverse_numpy(keys: np.ndarray, xs: np.ndarray, ys: np.ndarray, ws: np.ndarray, count: int):
-    """Traversal of one group sorted by key; returns pick indexes, gaps and pick weights."""
-    n = len(keys)
-    if n == 0:
-        return [], [], np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0, dtype=np.int64)
-    picks = [0]
-    gaps = [np.nan]
-    dx = xs - xs[0]
-    dy = ys - ys[0]
-    dmin = np.sqrt(dx * dx + dy * dy)
-    nearest = np.zeros(n, dtype=np.int64)
-    while len(picks) < count:
-        i = int(np.argmax(dmin))
-        if dmin[i] == 0.0:
-            break
-        gaps.append(float(dmin[i]))
-        picks.append(i)
-        dx = xs - xs[i]
-        dy = ys - ys[i]
-        d = np.sqrt(dx * dx + dy * dy)
-        closer = d < dmin
-        nearest[closer] = len(picks) - 1
-        dmin = np.where(closer, d, dmin)
-    weights = np.zeros(len(picks), dtype=np.int64)
-    np.add.at(weights, nearest, ws)
-    return picks, gaps, weights, dmin, nearest
-
-
-def _coreset_schema(group: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType(
-        list(group)
-        + [
-            T.StructField("pick_rank", T.IntegerType(), False),
-            T.StructField("point_id", T.LongType(), False),
-            T.StructField("x", T.DoubleType(), False),
-            T.StructField("y", T.DoubleType(), False),
-            T.StructField("gap", T.DoubleType(), True),
-            T.StructField("weight", T.LongType(), False),
-            T.StructField("points", T.LongType(), False),
-            T.StructField("radius", T.DoubleType(), False),
-        ]
+    state = (
+        points.select(*group, place_of(points).alias("_at"), F.col(key).cast("bigint").alias("_k"), weight.cast("bigint").alias("_w"))
+        .groupBy(*group, "_at")
+        .agg(F.min("_k").alias("_k"), F.sum("_w").alias("_w"), F.count(F.lit(1)).alias("_n"))
+        .withColumns({"_d": F.lit(float("inf")), "_rank": F.lit(-1)})
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    picks: dict[tuple, list[Pick]] = {}
+    farthest = [F.col("_d").desc(), F.col("_k").asc()]
+    schema = T.StructType([points.schema[g] for g in group])
+    schema = schema.add("_k", "long").add("_at", T.ArrayType(T.DoubleType())).add("gap", "double").add("more", "boolean")
+    before = None
+    while True:
+        taken = {name: len(own) for name, own in picks.items()}
+
+        def extend(name: tuple, own: pd.DataFrame) -> pd.DataFrame:
+            known = tuple(None if pd.isna(v) else v for v in name)
+            found, again = _extended(own, len(own) < pool, count - taken.get(known, 0))
+            return pd.DataFrame([(*name, k, at, gap, again) for k, at, gap in found], columns=schema.names)
+
+        rows = top_per_group(state, group, farthest, pool, "_place").groupBy(*group).applyInPandas(extend, schema).collect()
+        if before is not None:
+            before.unpersist()
+        new: dict[tuple, list[Pick]] = {}
+        for row in rows:
+            name = tuple(row[: len(group)])
+            own = picks.setdefault(name, [])
+            own.append(Pick(len(own), row["_k"], tuple(row["_at"]), row["gap"] if own else None))
+            new.setdefault(name, []).append(own[-1])
+        measured = _measured(state, group, new)
+        if not any(row["more"] for row in rows):
+            return picks, measured, state
+        before, state = state, measured.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def farthest_first(points: DataFrame, count: int, key: str = "point_id", pool: int = POOL) -> list[Pick]:
+    """The picks of one point set: ``key``, and ``features`` or ``x`` and ``y``."""
+    picks, _, kept = _traverse(points.withColumn("_all", F.lit(0)), ["_all"], count, key, F.lit(1), pool)
+    kept.unpersist()
+    return picks.get((0,), [])
 
 
-def farthest_first_grouped(
-    points: DataFrame, group: Sequence[str], count: int, key: str = "point_id", weight: str | None = None
+def traverse_groups(
+    points: DataFrame, group: Sequence[str], count: int, key: str = "point_id", weight: str | None = None, pool: int = POOL
 ) -> DataFrame:
-    """Traversal and pick weights per group, one NumPy task per group.
+    """Traversal with pick weights in every group.
 
     Returns one row per pick: the group columns, ``pick_rank``, ``point_id``
-    (the key), ``x``, ``y``, ``gap``, ``weight``, plus the group's ``points``
-    and ``radius`` (largest distance from a group point to its nearest pick).
+    (the key), ``features``, its first two coordinates as ``x`` and ``y``,
+    ``gap``, ``weight``, and the group's ``points`` and ``radius`` (largest
+    distance from a group point to its nearest pick).
     """
     group = list(group)
-    fields = [points.schema[g] for g in group]
-    schema = _coreset_schema(fields)
-    wcol = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    slim = points.select(*group, F.col(key).alias("_k"), "x", "y", wcol.alias("_w"))
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_k", kind="stable")
-        keys = pdf["_k"].to_numpy(np.int64)
-        xs = pdf["x"].to_numpy(np.float64)
-        ys = pdf["y"].to_numpy(np.float64)
-        ws = pdf["_w"].to_numpy(np.int64)
-        picks, gaps, weights, dmin, _ = _traverse_numpy(keys, xs, ys, ws, count)
-        out = {g: [pdf[g].iloc[0]] * len(picks) for g in group}
-        out.update(
-            pick_rank=np.arange(len(picks), dtype=np.int32),
-            point_id=keys[picks],
-            x=xs[picks],
-            y=ys[picks],
-            gap=np.array(gaps, dtype=np.float64),
-            weight=weights,
-            points=np.full(len(picks), len(keys), dtype=np.int64),
-            radius=np.full(len(picks), float(dmin.max()) if len(dmin) else 0.0),
-        )
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    return slim.groupBy(*group).applyInPandas(per_group, schema)
-
-
-def farthest_first_distributed(
-    points: DataFrame, group: Sequence[str], count: int, key: str = "point_id", weight: str | None = None
-) -> DataFrame:
-    """The same result as ``farthest_first_grouped`` without holding any group in one task.
-
-    Every pass scans ``points`` once: each row's distance to the nearest pick
-    of its own group comes from a broadcast table of the picks so far (one
-    array per group, at most ``count`` entries each), and a partial ``max``
-    per group yields the next picks.
-    """
-    group = list(group)
-    spark = points.sparkSession
-    firsts = (
-        points.groupBy(*group)
-        .agg(F.min(F.struct(F.col(key), F.col("x"), F.col("y"))).alias("f"))
-        .collect()
-    )
-    state: dict[tuple, list[tuple[int, float, float, float | None]]] = {}
-    for r in firsts:
-        gk = tuple(r[g] for g in group)
-        state[gk] = [(int(r["f"][0]), float(r["f"][1]), float(r["f"][2]), None)]
-    open_groups = set(state)
-    gfields = [points.schema[g] for g in group]
-    table_schema = T.StructType(gfields + [T.StructField("ps", T.ArrayType(T.StructType([
-        T.StructField("px", T.DoubleType()), T.StructField("py", T.DoubleType()), T.StructField("pr", T.IntegerType())])))])
-
-    def picks_table(only_open: bool) -> DataFrame:
-        rows = []
-        for gk, ps in state.items():
-            if only_open and gk not in open_groups:
-                continue
-            rows.append(tuple(gk) + ([(p[1], p[2], i) for i, p in enumerate(ps)],))
-        return spark.createDataFrame(rows, table_schema)
-
-    def dist_expr():
-        return F.array_min(
-            F.transform(
-                F.col("ps"),
-                lambda p: F.struct(distance(F.col("x"), F.col("y"), p["px"], p["py"]).alias("d"), p["pr"].alias("r")),
-            )
-        )
-
-    def ship(tbl: DataFrame) -> DataFrame:
-        entries = sum(len(ps) for ps in state.values())
-        return F.broadcast(tbl) if entries <= MAX_BROADCAST_PICKS else tbl
-
-    step = 1
-    while open_groups and step < count:
-        tbl = picks_table(only_open=True)
-        scored = points.join(ship(tbl), group, "inner").withColumn("_n", dist_expr())
-        best = (
-            scored.groupBy(*group)
-            .agg(F.max(F.struct(F.col("_n.d").alias("d"), (-F.col(key)).alias("neg"), F.col("x"), F.col("y"))).alias("b"))
-            .collect()
-        )
-        for r in best:
-            gk = tuple(r[g] for g in group)
-            b = r["b"]
-            if b["d"] == 0.0:
-                open_groups.discard(gk)
-            else:
-                state[gk].append((-int(b["neg"]), float(b["x"]), float(b["y"]), float(b["d"])))
-        step += 1
-    tbl = picks_table(only_open=False)
-    wcol = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    assigned = points.join(ship(tbl), group, "inner").withColumn("_n", dist_expr())
-    per_pick = assigned.groupBy(*group, F.col("_n.r").alias("pick_rank")).agg(F.sum(wcol).alias("weight"))
-    per_group = assigned.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("points"), F.max("_n.d").alias("radius")
-    )
-    pick_rows = []
-    for gk, ps in state.items():
-        for i, (pk, px, py, gap) in enumerate(ps):
-            pick_rows.append(tuple(gk) + (i, pk, px, py, gap))
-    pick_schema = T.StructType(
-        gfields
-        + [
-            T.StructField("pick_rank", T.IntegerType(), False),
-            T.StructField("point_id", T.LongType(), False),
-            T.StructField("x", T.DoubleType(), False),
-            T.StructField("y", T.DoubleType(), False),
-            T.StructField("gap", T.DoubleType(), True),
-        ]
-    )
-    pick_df = spark.createDataFrame(pick_rows, pick_schema)
-    out = (
-        pick_df.join(per_pick, group + ["pick_rank"], "left")
-        .join(per_group, group, "left")
-        .select(
-            *group, "pick_rank", "point_id", "x", "y", "gap",
-            F.coalesce(F.col("weight"), F.lit(0)).cast("bigint").alias("weight"),
-            F.col("points").cast("bigint").alias("points"),
-            F.col("radius").cast("double").alias("radius"),
-        )
-    )
-    return out
-
-
-def largest_group(points: DataFrame, group: Sequence[str]) -> int:
-    row = points.groupBy(*group).count().agg(F.max("count")).collect()[0][0]
-    return int(row or 0)
-
-
-def traverse_groups(
-    points: DataFrame,
-    group: Sequence[str],
-    count: int,
-    key: str = "point_id",
-    weight: str | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Per-group traversal with pick weights, choosing the execution by group size.
-
-    The largest group is counted first; only when it fits ``max_group_rows``
-    are groups handed whole to one task each. Both paths return the same rows.
-    """
-    if largest_group(points, group) <= max_group_rows:
-        return farthest_first_grouped(points, group, count, key, weight)
-    return farthest_first_distributed(points, group, count, key, weight)
+    picks, measured, kept = _traverse(points, group, count, key, F.lit(1) if weight is None else F.col(weight), pool)
+    try:
+        sums = measured.groupBy(*group, "_rank").agg(F.sum("_w").alias("w"), F.sum("_n").alias("n"), F.max("_d").alias("d")).collect()
+    finally:
+        kept.unpersist()
+    weights = {tuple(r[: len(group) + 1]): r["w"] for r in sums}
+    sizes: dict[tuple, tuple[int, float]] = {}
+    for r in sums:
+        n, d = sizes.get(tuple(r[: len(group)]), (0, 0.0))
+        sizes[tuple(r[: len(group)])] = n + r["n"], max(d, r["d"])
+    rows = [
+        (*name, p.rank, p.key, list(p.place), p.gap, weights.get((*name, p.rank), 0), *sizes[name])
+        for name, own in picks.items()
+        for p in own
+    ]
+    schema = T.StructType([points.schema[g] for g in group]).add("pick_rank", T.IntegerType()).add("point_id", "long")
+    schema = schema.add("features", T.ArrayType(T.DoubleType())).add("gap", "double").add("weight", "long").add("points", "long").add("radius", "double")
+    found = points.sparkSession.createDataFrame(rows, schema)
+    return found.select(*group, "pick_rank", "point_id", "features", F.get("features", 0).alias("x"), F.get("features", 1).alias("y"), "gap", "weight", "points", "radius")
 
 
 ship_by_value(__name__)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from orrery import storage
 from orrery.functions.geometry import nearest_center, utc_date
+from orrery.functions.vectors import nearest_place
 from orrery.operators import cover, proximity, traversal
 from orrery.operators.ordering import with_rank
-from orrery.sources.points import valid_points, valid_sites
+from orrery.sources.points import alike_vectors, valid_points, valid_sites
 from orrery.sources.tables import read_demand_sites, read_pickups, table_path
 
 
@@ -30,17 +31,13 @@ def valid_pickups(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] =
 
 
 def _picks_frame(spark: SparkSession, picks: list[traversal.Pick]) -> DataFrame:
-    rows = [(p.rank, p.key, [p.x, p.y], p.gap) for p in picks]
+    rows = [(p.rank, p.key, list(p.place), p.gap) for p in picks]
     return spark.createDataFrame(rows, "pick_rank int, point_id bigint, features array<double>, gap double")
 
 
 def farthest_first_traversal(spark: SparkSession, tables_dir: str, count: int = 31) -> DataFrame:
     """Farthest-first picks over all valid pickups in point_id order."""
-    pts = valid_pickups(spark, tables_dir).select("point_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        picks = traversal.farthest_first(pts, count)
-    finally:
-        pts.unpersist()
+    picks = traversal.farthest_first(valid_pickups(spark, tables_dir), count)
     return _picks_frame(spark, picks)
 
 
@@ -51,23 +48,15 @@ def farthest_first_kcenter(spark: SparkSession, tables_dir: str, k: int = 10) ->
     so its gap is the covering radius (0 when the traversal ran out of
     distinct locations).
     """
-    pts = valid_pickups(spark, tables_dir).select("point_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        picks = traversal.farthest_first(pts, k + 1)
-    finally:
-        pts.unpersist()
+    picks = traversal.farthest_first(valid_pickups(spark, tables_dir), k + 1)
     radius = picks[k].gap if len(picks) > k else 0.0
-    rows = [(p.rank, p.key, [p.x, p.y], radius) for p in picks[:k]]
+    rows = [(p.rank, p.key, list(p.place), radius) for p in picks[:k]]
     return spark.createDataFrame(rows, "center_rank int, point_id bigint, features array<double>, radius double")
 
 
 def kcenter_radius_profile(spark: SparkSession, tables_dir: str, max_k: int = 40) -> DataFrame:
     """Covering radius of the first j picks for j = 1..max_k (the gap of pick j+1)."""
-    pts = valid_pickups(spark, tables_dir).select("point_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        picks = traversal.farthest_first(pts, max_k + 1)
-    finally:
-        pts.unpersist()
+    picks = traversal.farthest_first(valid_pickups(spark, tables_dir), max_k + 1)
     rows = []
     for j in range(1, min(max_k, len(picks)) + 1):
         rows.append((j, picks[j].gap if j < len(picks) else 0.0))
@@ -87,7 +76,7 @@ def coresets(points: DataFrame, k: int, z: int, shards: int, key: str = "point_i
 def shard_coresets(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
     """Round 1 of the two-round solver: each shard's weighted farthest-first coreset."""
     cs = coresets(valid_pickups(spark, tables_dir), k, z, shards)
-    return cs.select("shard", "pick_rank", "point_id", F.array("x", "y").alias("features"), "weight")
+    return cs.select("shard", "pick_rank", "point_id", "features", "weight")
 
 
 def shard_coreset_radius(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards: int = 8) -> DataFrame:
@@ -159,22 +148,39 @@ def kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 10, z: int =
     )
 
 
-def flag_outliers(assigned: DataFrame, z: int) -> DataFrame:
-    """Add ``is_outlier``: true on the z rows first by (distance desc, point_id asc).
+def flag_outliers(assigned: DataFrame, z: int, key: str = "point_id") -> DataFrame:
+    """Add ``is_outlier``: true on the z rows first by (distance desc, key asc).
 
     The cut row is found with a bounded top-z; every row is then compared
     with it in place, so no global sort or window is needed.
     """
     if z <= 0:
         return assigned.withColumn("is_outlier", F.lit(False))
-    cut = assigned.select("distance", "point_id").orderBy(F.col("distance").desc(), F.col("point_id").asc()).limit(z).collect()
+    cut = assigned.select("distance", key).orderBy(F.col("distance").desc(), F.col(key).asc()).limit(z).collect()
     if len(cut) < z:
         return assigned.withColumn("is_outlier", F.lit(True))
-    d, pid = cut[-1]["distance"], cut[-1]["point_id"]
-    flag = (F.col("distance") > F.lit(d)) | ((F.col("distance") == F.lit(d)) & (F.col("point_id") <= F.lit(pid)))
+    d, pid = cut[-1]["distance"], cut[-1][key]
+    flag = (F.col("distance") > F.lit(d)) | ((F.col("distance") == F.lit(d)) & (F.col(key) <= F.lit(pid)))
     return assigned.withColumn("is_outlier", flag)
 
 
+def cluster_vectors(vectors: DataFrame, k: int = 10, z: int = 20, shards: int = 8, key: str = "point_id") -> DataFrame:
+    """Both rounds on vectors of any length: every vector's nearest center, and the z that fit worst.
+
+    ``vectors`` has ``key`` and ``features``; vectors that aren't all finite
+    numbers, or not of the commonest length, are left out. The result has
+    ``key``, ``center_id`` (the center's key), ``distance`` and ``is_outlier``.
+    """
+    points = alike_vectors(vectors.select(key, F.col("features").cast("array<double>").alias("features")))
+    if points.isEmpty():
+        return points.select(key, F.col(key).alias("center_id"), F.lit(0.0).alias("distance"), F.lit(False).alias("is_outlier"))
+    sol = coreset_kcenter(points, k, z, shards, key)
+    centers = F.array(*[F.lit(c[0]).cast("bigint") for c in sol.centers])
+    near = points.select(key, nearest_place(F.col("features"), [c[1:] for c in sol.centers]).alias("near"))
+    assigned = near.select(key, F.get(centers, F.col("near.rank")).alias("center_id"), "near.distance")
+    return flag_outliers(assigned, z, key)
+
+
 def _solved_points(spark, tables_dir, k, z, shards):
     """Solve on a persisted copy of the valid pickups; return a fresh scan and the solution."""
     pts = valid_pickups(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -353,12 +359,12 @@ def daily_kcenter(spark: SparkSession, tables_dir: str, k: int = 5, z: int = 5,
     trials = cover.solve_groups_in_tasks(cs, "day_num", ["shard", "pick_rank"], k, z, 2.0)
     final = trials.groupBy("grp").agg(
         F.max("guess").alias("guesses"),
-        F.max_by(F.struct("keys", "xs", "ys", "radius"), "guess").alias("f"),
+        F.max_by(F.struct("places", "radius"), "guess").alias("f"),
         F.min(F.when(F.col("radius") > 0, F.struct("guess", "radius"))).alias("first_pos"),
     )
     centers = final.select(
         F.col("grp").alias("day_num"),
-        F.arrays_zip(F.col("f.xs").alias("cx"), F.col("f.ys").alias("cy")).alias("cs"),
+        F.transform("f.places", lambda p: F.struct(p[0].alias("cx"), p[1].alias("cy"))).alias("cs"),
     )
     near = F.array_min(
         F.transform(F.col("cs"), lambda c: F.sqrt((F.col("x") - c["cx"]) * (F.col("x") - c["cx"]) + (F.col("y") - c["cy"]) * (F.col("y") - c["cy"])))

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.functions.vectors import nearest_place
 from orrery.operators import retail
+from orrery.operators.traversal import farthest_first
 from orrery.sources.tables import INVOICE_COLUMNS, read_invoice_lines, read_product_catalog
+from orrery.storage import stored
 
 # A line qualifies for popularity when it is a purchase by a known customer.
 QUALIFYING = "quantity > 0 AND customer_id IS NOT NULL"
@@ -208,3 +211,52 @@ def approx_top_products(spark: SparkSession, tables_dir: str, h: int = 10, count
 def approx_pair_count(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
     """Sketched number of distinct qualifying pairs, with the exact input row count."""
     return retail.approx_pair_count(_lines(spark, tables_dir), country)
+
+
+def basket_companions(spark: SparkSession, tables_dir: str, h: int = 5) -> DataFrame:
+    """For each product, the products most often sold on the same invoice."""
+    return retail.basket_companions(_lines(spark, tables_dir), h)
+
+
+BASKET_COMPANIONS_SQL = """
+WITH sold AS (SELECT DISTINCT invoice_id, product_id FROM invoice_lines WHERE quantity > 0),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS invoices
+  FROM sold a JOIN sold b ON a.invoice_id = b.invoice_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+)
+SELECT product_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY invoices DESC, companion_id) AS INTEGER) AS rank,
+       companion_id, invoices
+FROM pairs QUALIFY rank <= 5
+"""
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each month of first purchase buy again in later months."""
+    return retail.customer_retention(_lines(spark, tables_dir))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH visits AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', invoice_ts)) AS DATE) AS month
+  FROM invoice_lines WHERE {QUALIFYING}
+), cohorts AS (SELECT customer_id, MIN(month) AS cohort FROM visits GROUP BY customer_id)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, COUNT(*) AS customers
+FROM visits JOIN cohorts USING (customer_id) GROUP BY ALL
+"""
+
+
+def customer_season_groups(spark: SparkSession, tables_dir: str, k: int = 13) -> DataFrame:
+    """Group customers by the months in which they buy, around k customers who differ most.
+
+    The profiles are written once, as the search for the k customers and the
+    assignment both read them.
+    """
+    profiles = stored(retail.season_profiles(_lines(spark, tables_dir)), "season-profiles")
+    picks = farthest_first(profiles.select("customer_id", F.col("profile").alias("features")), k, key="customer_id")
+    if not picks:
+        return profiles.select("*", F.col("customer_id").alias("center_id"), F.lit(0.0).alias("distance"))
+    near = profiles.select("*", nearest_place(F.col("profile"), [p.place for p in picks]).alias("near"))
+    centers = F.array(*[F.lit(p.key).cast("bigint") for p in picks])
+    return near.select("customer_id", "profile", F.get(centers, F.col("near.rank")).alias("center_id"), "near.distance")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.geometry import coordinate, is_valid_point
+from orrery.functions.vectors import is_vector
 
 # Largest center table that is brought to the Spark driver.
 MAX_CENTERS = 100_000
@@ -25,6 +26,14 @@ def valid_points(df: DataFrame, features: str = "features") -> DataFrame:
     return with_xy(df.where(is_valid_point(features)), features)
 
 
+def alike_vectors(df: DataFrame, features: str = "features") -> DataFrame:
+    """Rows with a vector of finite numbers, of those the ones of the commonest length (ties: the shorter)."""
+    usable = df.where(is_vector(F.col(features)))
+    lengths = usable.groupBy(F.size(features).alias("length")).count()
+    common = lengths.orderBy(F.col("count").desc(), "length").first()
+    return usable.where(F.size(features) == (common["length"] if common else 0))
+
+
 def valid_sites(df: DataFrame, features: str = "features", weight: str = "weight") -> DataFrame:
     """Weighted sites with a usable location and a non-null weight (0 allowed)."""
     return valid_points(df.where(F.col(weight).isNotNull()), features)

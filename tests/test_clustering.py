@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orrery.functions.vectors import distances
 from orrery.operators import cover, traversal
 from orrery.plans import kcenter_jobs
 
@@ -63,20 +64,28 @@ def test_traversal_stops_when_all_points_coincide(spark):
     assert [p.key for p in traversal.farthest_first(pts, 4)] == [0]
 
 
-def test_grouped_paths_agree(spark):
-    xy = _made_up_cloud(seed=5, n=400)
-    pts = _points(spark, xy, weights=[i % 4 for i in range(len(xy))]).withColumn(
-        "shard", F.pmod(F.col("point_id"), F.lit(3)).cast("int")
-    )
-    cols = ["shard", "pick_rank", "point_id", "x", "y", "gap", "weight", "points", "radius"]
-    a = sorted(tuple(r) for r in traversal.farthest_first_grouped(pts, ["shard"], 9, weight="weight").select(*cols).collect())
-    b = sorted(tuple(r) for r in traversal.farthest_first_distributed(pts, ["shard"], 9, weight="weight").select(*cols).collect())
-    assert [r[:6] for r in a] == [r[:6] for r in b]
-    assert [r[6:] for r in a] == [r[6:] for r in b]
-    per_shard = {}
-    for r in a:
-        per_shard[r[0]] = per_shard.get(r[0], 0) + r[6]
-    assert per_shard == {s: sum(i % 4 for i in range(len(xy)) if i % 3 == s) for s in range(3)}
+@pytest.mark.parametrize("dimension", [1, 2, 3, 64])
+@pytest.mark.parametrize("pool", [5, 65_536])
+def test_grouped_traversal_matches_brute_force(spark, dimension, pool):
+    # Made-up points; rounding makes some of them coincide.
+    rng = np.random.default_rng(dimension)
+    at = np.round(rng.normal(0, 2, (240, dimension)), 0 if dimension < 3 else 1)
+    weights = np.arange(240) % 4
+    rows = [(i, "ab"[i % 2] if i % 3 else None, at[i].tolist(), int(weights[i])) for i in range(240)]
+    pts = spark.createDataFrame(rows, "point_id bigint, name string, features array<double>, weight bigint")
+    got = traversal.traverse_groups(pts, ["name"], 9, weight="weight", pool=pool).collect()
+    for name in (None, "a", "b"):
+        own = [r[0] for r in rows if r[1] == name]
+        apart = distances(at[own].T[:, :, None], at[own].T[:, None, :])
+        picks = [0]
+        while len(picks) < 9 and apart[picks].min(axis=0).max() > 0:
+            picks.append(int(apart[picks].min(axis=0).argmax()))
+        nearest = apart[picks].argmin(axis=0)
+        mine = sorted((r for r in got if r["name"] == name), key=lambda r: r["pick_rank"])
+        assert [r["point_id"] for r in mine] == [own[p] for p in picks]
+        assert [r["weight"] for r in mine] == [weights[own][nearest == k].sum() for k in range(len(picks))]
+        assert [r["gap"] for r in mine] == [None] + [apart[picks[:k]].min(axis=0).max() for k in range(1, len(picks))]
+        assert {(r["points"], r["radius"]) for r in mine} == {(len(own), apart[picks].min(axis=0).max())}
 
 
 def test_four_point_weighted_case():

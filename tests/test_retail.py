@@ -1,7 +1,9 @@
 import os
 
+import numpy as np
 import pytest
 
+from orrery.functions.vectors import distances
 from orrery.operators import retail
 from orrery.plans import retail_jobs
 from tests.conftest import duck, duck_rows, spark_rows
@@ -21,6 +23,8 @@ CASES = [
     (retail_jobs.top_products_described, retail_jobs.TOP_PRODUCTS_DESCRIBED_SQL),
     (retail_jobs.customer_breadth, retail_jobs.CUSTOMER_BREADTH_SQL),
     (retail_jobs.invoice_quality_report, retail_jobs.INVOICE_QUALITY_REPORT_SQL),
+    (retail_jobs.basket_companions, retail_jobs.BASKET_COMPANIONS_SQL),
+    (retail_jobs.customer_retention, retail_jobs.CUSTOMER_RETENTION_SQL),
 ]
 
 
@@ -102,3 +106,42 @@ def test_approximations_within_bounds(spark, sf01):
     for r in top:
         assert exact[r["product_id"]] >= 0.8 * t
         assert abs(r["estimate"] - exact[r["product_id"]]) <= 0.25 * exact[r["product_id"]]
+
+
+def test_companions_on_an_invoice_with_most_products(spark):
+    # One made-up invoice holds far more products than one block pairs, the others a few of them.
+    sold = {"big": list(range(200)), "a": [3, 150, 199], "b": [3, 150], "c": [7], "d": [199, 3, 300]}
+    lines = _lines(spark, [(i, f"P{p:03d}", 1, 1, "X") for i, ps in sold.items() for p in ps + ps[:1]])
+    counts = {}
+    for products in sold.values():
+        for a in products:
+            for b in products:
+                if a != b:
+                    counts.setdefault(f"P{a:03d}", {}).setdefault(f"P{b:03d}", []).append(1)
+    want = []
+    for a, found in counts.items():
+        ranked = sorted(((-len(n), b) for b, n in found.items()))[:4]
+        want += [(a, rank, b, -n) for rank, (n, b) in enumerate(ranked, 1)]
+    assert sorted(map(tuple, retail.basket_companions(lines, 4).collect())) == sorted(want)
+
+
+def test_customers_are_grouped_by_season(spark, sf001):
+    rows = retail_jobs.customer_season_groups(spark, sf001, k=5).collect()
+    found = {r["customer_id"]: r for r in rows}
+    bought = duck(sf001).execute("""
+        SELECT customer_id, month(timezone('UTC', invoice_ts)) AS m, COUNT(DISTINCT product_id)
+        FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL GROUP BY ALL
+    """).fetchall()
+    profiles = {}
+    for customer, month, products in bought:
+        profiles.setdefault(customer, np.zeros(12))[month - 1] = products
+    ids = sorted(profiles)
+    at = np.array([profiles[i] / profiles[i].sum() for i in ids])
+    assert sorted(found) == ids and len(rows) == len(ids)
+    assert [found[i]["profile"] for i in ids] == at.tolist()
+    apart = distances(at.T[:, :, None], at.T[:, None, :])
+    picks = [0]
+    while len(picks) < 5:
+        picks.append(int(apart[picks].min(axis=0).argmax()))
+    assert [found[i]["center_id"] for i in ids] == [ids[picks[p]] for p in apart[picks].argmin(axis=0)]
+    assert [found[i]["distance"] for i in ids] == apart[picks].min(axis=0).tolist()
