@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from orrery.functions.geometry import coordinate, is_finite
 from orrery.operators import proximity
+from orrery.operators.neighbors import nearest_sites
+from orrery.plans import kcenter_jobs
 from orrery.sources.points import collect_centers, valid_points, valid_sites
 from orrery.sources.tables import read_demand_sites, read_depots, read_pickups
+from orrery.storage import stored
 
 DEPOT_ID = "depot_id"
 
@@ -309,3 +312,52 @@ LEFT JOIN (SELECT depot_id, COUNT(*) AS pickups, MAX(distance) AS farthest_picku
 LEFT JOIN (SELECT depot_id, COUNT(*) AS sites, SUM(weight) AS demand_weight, MAX(distance) AS farthest_site
            FROM ({NEAREST_SITE_DEPOT_SQL}) GROUP BY depot_id) s ON s.depot_id = d.depot_id
 """
+
+
+def demand_site_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recount every site's demand: the pickups nearest to it, and how far the farthest of them is.
+
+    Both tables may have any size. Repeated pickup locations are counted first
+    and looked up once.
+    """
+    sites = valid_points(read_demand_sites(spark, tables_dir))
+    places = _pickups(spark, tables_dir).groupBy("x", "y").agg(F.count(F.lit(1)).alias("pickups"))
+    nearest = nearest_sites(places, sites).join(places, ["x", "y"])
+    demand = nearest.groupBy("site_id").agg(F.sum("pickups").alias("pickups"), F.max("distance").alias("reach"))
+    return sites.join(demand, "site_id", "left").select(
+        "site_id", "features", F.col("weight").alias("old_weight"), F.coalesce("pickups", F.lit(0)).cast("bigint").alias("pickups"), "reach"
+    )
+
+
+DEMAND_SITE_REFRESH_SQL = f"""
+WITH s AS (
+  SELECT *, features[1] AS x, features[2] AS y FROM demand_sites
+  WHERE len(features) = 2 AND isfinite(features[1]) AND isfinite(features[2])
+), n AS (
+  SELECT site_id, sqrt((p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y)) AS distance
+  FROM ({VALID_PICKUPS_SQL}) p CROSS JOIN s
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY point_id ORDER BY distance, site_id) = 1
+)
+SELECT s.site_id, s.features, s.weight AS old_weight, COUNT(n.site_id) AS pickups, MAX(n.distance) AS reach
+FROM s LEFT JOIN n ON n.site_id = s.site_id GROUP BY ALL
+"""
+
+
+def depot_site_plan(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 500, shards: int = 8) -> DataFrame:
+    """Choose depot sites for the recounted demand, and compare each with the nearest of today's depots.
+
+    The recounted sites are written as a table, which the solver reads.
+    """
+    sites = stored(demand_site_refresh(spark, tables_dir), "recounted-sites")
+    schema = "center_rank int, site_id bigint, pickups bigint, depot_id bigint, depot_distance double"
+    if sites.isEmpty():
+        return spark.createDataFrame([], schema)
+    sol = kcenter_jobs.coreset_kcenter(sites, k, z, shards, key="site_id", weight="pickups")
+    if not sol.centers:
+        return spark.createDataFrame([], schema)
+    served = kcenter_jobs.assign_to_solution(_pickups(spark, tables_dir), sol).groupBy("center_rank").agg(F.count(F.lit(1)).alias("pickups"))
+    centers = valid_points(kcenter_jobs.centers_frame(spark, sol, "site_id"))
+    compared = proximity.assign_nearest(centers, _depots(spark, tables_dir), DEPOT_ID)
+    return compared.join(served, "center_rank", "left").select(
+        "center_rank", "site_id", F.coalesce("pickups", F.lit(0)).cast("bigint").alias("pickups"), DEPOT_ID, F.col("distance").alias("depot_distance")
+    )
