@@ -1,6 +1,11 @@
 """Column expressions and worker-side helpers."""
 
+import pickle
 import sys
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
@@ -15,3 +20,24 @@ def ship_by_value(module_name: str) -> None:
     except ImportError:
         return
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def shipped(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast ``value`` for use on workers, and return a function that gives it there.
+
+    A plain broadcast pickles objects by reference to their module, which the
+    workers may lack. Each worker process unpickles the value once.
+    """
+    from pyspark import cloudpickle
+
+    data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get() -> Any:
+        if not hasattr(data, "unpickled"):
+            data.unpickled = pickle.loads(data.value)
+        return data.unpickled
+
+    return get
+
+
+ship_by_value(__name__)

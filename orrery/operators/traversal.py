@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orrery.functions import ship_by_value
+from orrery.functions import ship_by_value, shipped
 from orrery.functions.vectors import distances, matrix
 from orrery.operators.ordering import top_per_group
 
@@ -85,7 +85,7 @@ def _by_group(columns: list[pa.Array], rows: int) -> Iterator[tuple[tuple, np.nd
 
 def _measured(state: DataFrame, group: list[str], new: dict[tuple, list[Pick]]) -> DataFrame:
     """Every point's distance to its nearest pick, and that pick's rank, after the ``new`` picks of its group."""
-    shipped = state.sparkSession.sparkContext.broadcast(new)
+    picks_of = shipped(state.sparkSession, {name: [(p.rank, p.place) for p in own] for name, own in new.items()})
     place, near, rank = (state.columns.index(c) for c in ("_at", "_d", "_rank"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +94,12 @@ def _measured(state: DataFrame, group: list[str], new: dict[tuple, list[Pick]])
             of = batch.column(rank).to_numpy(zero_copy_only=False).copy()
             axes = matrix(batch.column(place))
             for name, own in _by_group([batch.column(k) for k in range(len(group))], batch.num_rows):
-                picks = shipped.value.get(name, ())
+                picks = picks_of().get(name, ())
                 mine = axes[:, own] if picks else None
-                for pick in picks:
-                    d = distances(mine, pick.place)
+                for number, at in picks:
+                    d = distances(mine, at)
                     closer = d < best[own]
-                    best[own[closer]], of[own[closer]] = d[closer], pick.rank
+                    best[own[closer]], of[own[closer]] = d[closer], number
             columns = batch.columns
             columns[near], columns[rank] = pa.array(best), pa.array(of)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
