@@ -2,7 +2,13 @@
 
 Each stage is a function of the session, the documents so far and the folder
 with the other tables. Its result is written as Parquet and read again as the
-next stage's documents. All stages but the last return the documents' columns.
+next stage's documents. All stages but the last return the documents' columns,
+others than the five usual ones included and unchanged.
+
+Every stage takes an empty table and gives an empty one. A null text counts as
+empty: the first stage leaves it out; the later ones, given one all the same,
+keep it, but mixing repeats no document of a source without any text. Null
+sources are a source of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.functions import ship_by_value
+from orrery.functions import ship_by_value, shipped
 from orrery.llm.bpe import ByteLevelCodec
 from orrery.llm.jaccard_join import similar_groups
 from orrery.llm.poisson_mixing import mix_sources, tempered_weights
@@ -35,10 +41,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     id are near copies like any others. The numbers depend on how the files are
     split among tasks, so they are written once and never made again.
     """
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_groups(numbered, id_column="_row")
-    copies = groups.where("id <> component").select(F.col("id").alias("_row"))
-    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
+    # Longer than any column's name, so it is none of them.
+    row = "_" * (1 + max(map(len, docs.columns)))
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(numbered, id_column=row)
+    copies = groups.where("id <> component").select(F.col("id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,11 +64,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The byte-level BPE ids of every document, with its id and source."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        codec = spark.sparkContext.broadcast(ByteLevelCodec(file.read()))
+        codec = shipped(spark, ByteLevelCodec(file.read()))
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array([i.view("int32") for i in codec.value.encode(texts)], pa.list_(pa.int32()))
+        return pa.array([i.view("int32") for i in codec().encode(texts)], pa.list_(pa.int32()))
 
     return docs.select("doc_id", "source", ids("text").alias("ids"))
 
