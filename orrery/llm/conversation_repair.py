@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -55,17 +55,17 @@ class Costs:
             raise ValueError("costs must not be negative, and an insertion must cost something")
 
 
+#: Conversations whose repair a worker remembers.
+REMEMBERED = 1000
 #: Faults of a turn, the first that applies, as codes for ``repair``.
 SOUND, BLANK, DUPLICATE, TRUNCATED = range(4)
 
 
-@lru_cache(maxsize=1000)
-def repair(initials: str, faults: tuple[int, ...], costs: Costs = Costs()) -> tuple[int, str, list[tuple[int, str]]]:
+def repair(initials: str, faults: Sequence[int], costs: Costs = Costs()) -> tuple[int, str, list[tuple[int, str]]]:
     """Cost, audit and resulting turns of the cheapest repair; ties go to the audit that is least in ASCII order.
 
     A resulting turn is the number of its source, or -1 if inserted, and its
-    new role, empty if kept. Memory grows with the number of turns. Most
-    conversations look like others, so recent results are remembered.
+    new role, empty if kept. Memory grows with the number of turns.
     """
     n = len(initials)
     # Items are numbered place * 4 + state. Each has its cost, the edit in front, the item behind it and its new role.
@@ -195,6 +195,16 @@ def repair_conversations(
     edits = "array<struct<source: int, role: string>>"
     counts = "blank: bigint, duplicate: bigint, truncated: bigint, illegal: bigint, cost: bigint, audit: string"
 
+    # Most conversations look like others, so a worker remembers some results.
+    known: dict[tuple, tuple] = {}
+
+    def repaired(key: tuple[str, tuple[int, ...]]) -> tuple:
+        if key not in known:
+            if len(known) == REMEMBERED:
+                known.clear()
+            known[key] = repair(*key, costs)
+        return known[key]
+
     @F.arrow_udf(f"struct<{counts}, edits: {edits}>")
     def plan(conversations: pa.Array) -> pa.Array:
         rows = []
@@ -203,7 +213,7 @@ def repair_conversations(
             faults = _first_faults(codes)
             initials = "".join(c["initial"] or " " for c in codes)
             illegal = sum(pair not in ("su", "ua", "au") for pair in map("".join, zip(initials, initials[1:])))
-            cost, audit, made = repair(initials, tuple(faults), costs)
+            cost, audit, made = repaired((initials, tuple(faults)))
             rows.append(
                 {"blank": faults.count(BLANK), "duplicate": faults.count(DUPLICATE), "truncated": faults.count(TRUNCATED),
                  "illegal": illegal, "cost": cost, "audit": audit, "edits": [{"source": s, "role": r} for s, r in made]}

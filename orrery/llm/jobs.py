@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.functions import ship_by_value
+from orrery.functions import ship_by_value, shipped
 from orrery.llm import chat, jaccard_join, kernel_quality, merkle_manifest, poisson_mixing, quality, record_files, secret_scan, toxicity, warc
 from orrery.llm.bpe import ByteLevelCodec
 from orrery.llm.conversation_repair import repair_conversations
@@ -66,11 +66,11 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's byte-level BPE ids and the text they decode to, as digests."""
-    codec = spark.sparkContext.broadcast(ByteLevelCodec(_tokenizer("byte_bpe_50k.json")))
+    codec = shipped(spark, ByteLevelCodec(_tokenizer("byte_bpe_50k.json")))
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digests(texts: pa.Array) -> pa.Array:
-        own, rows = codec.value, []
+        own, rows = codec(), []
         for ids in own.encode(texts):
             listed = ",".join(map(str, ids.tolist()))
             rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest()))

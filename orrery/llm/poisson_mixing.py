@@ -24,19 +24,21 @@ def tempered_weights(docs: DataFrame, source: str = "source", text: str = "text"
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(size, F.lit(power)).alias("weight"))
 
 
-def _cumulative(rate: Column) -> Column:
-    """P(copies <= k) for k = 0, 1, ... up to where the rest is beyond double precision."""
-    last = (rate + 12 * F.sqrt(rate) + 25).cast("int")
-    start = F.struct(F.array(F.exp(-rate)).alias("cdf"), (-rate).alias("log_p"))
+def _inverse_poisson(rate: Column, u: Column) -> Column:
+    """The first k with P(copies <= k) > u.
+
+    Probabilities are added up from k = 0 to where the rest is beyond double
+    precision, in about as many steps as there will be copies.
+    """
+    last = (rate + 12 * F.sqrt(rate) + 26).cast("int")
+    start = F.struct(F.lit(0).alias("k"), (-rate).alias("log_p"), F.exp(-rate).alias("total"))
 
     def add(state: Column, k: Column) -> Column:
         log_p = state["log_p"] + F.log(rate / k)
-        total = F.element_at(state["cdf"], -1) + F.exp(log_p)
-        return F.struct(F.concat(state["cdf"], F.array(total)).alias("cdf"), log_p.alias("log_p"))
+        following = F.struct(k.alias("k"), log_p.alias("log_p"), (state["total"] + F.exp(log_p)).alias("total"))
+        return F.when(state["total"] <= u, following).otherwise(state)
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, add, lambda s: s["cdf"])).otherwise(
-        F.array(F.lit(1.0))
-    )
+    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, add, lambda s: s["k"])).otherwise(0)
 
 
 def _unit(*parts: Column) -> Column:
@@ -79,7 +81,7 @@ def mix_sources(
     it there, so reading the partitions in turn is one global shuffle and a
     large source spreads evenly.
     """
-    rates = repetition_rates(docs, weights, source, text, epochs).select("source", _cumulative(F.col("rate")).alias("cdf"))
+    rates = repetition_rates(docs, weights, source, text, epochs)
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col(source).alias("s"),
@@ -92,7 +94,7 @@ def mix_sources(
         rows = rows.withColumn("own", F.pmod("key", F.lit(SALTS)).cast("int"))
         dealt = rows.join(salts, F.col("s").eqNullSafe(F.col("source")) & (F.col("own") == F.col("salt")))
     u = _unit(F.col("key"), F.lit(seed))
-    copies = F.size(F.filter("cdf", lambda p: p <= u))
+    copies = _inverse_poisson(F.col("rate"), u)
     order = F.xxhash64("key", "copy", F.lit(seed + 1))
     return (
         dealt.select("row", "key", copies.alias("copies"))

@@ -28,10 +28,10 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orrery.functions import ship_by_value
+from orrery.functions import ship_by_value, shipped
 from orrery.llm.bpe import FragmentEncoder
 from orrery.llm.tables import new_folder
 
@@ -92,7 +92,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "token-files")
-    codec = spark.sparkContext.broadcast(FragmentEncoder(tokenizer))
+    codec = shipped(spark, FragmentEncoder(tokenizer))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -102,7 +102,7 @@ def write_token_files(
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         path = posixpath.join(root, f"part-{part:06d}-{uuid.uuid4().hex}.tokens")
-        encoder = codec.value
+        encoder = codec()
         start = 0
         with store.open_output_stream(path) as out:
             width = 2 if encoder.largest_id() < 1 << 16 and end_id < 1 << 16 else 4
@@ -146,13 +146,9 @@ def write_token_files(
 
 def with_starts(index: DataFrame) -> DataFrame:
     """The index with ``start``, the number of ids in all records before each. One row per part is summed on the way."""
-    parts = index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    totals = parts.agg(F.sort_array(F.collect_list(F.struct("part", "n"))).alias("all"))
-    before = F.aggregate(
-        F.filter("all", lambda p: p["part"] < F.col("part")), F.lit(0).cast("long"), lambda total, p: total + p["n"]
-    )
-    bases = parts.select("part").join(F.broadcast(totals)).select("part", before.alias("base"))
-    return index.join(F.broadcast(bases), "part").select("*", (F.col("base") + F.col("start_in_part")).alias("start"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    bases = index.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("base"))
+    return index.join(bases, "part").select("*", (F.col("base") + F.col("start_in_part")).alias("start"))
 
 
 def read_token_files(index: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Find credentials in texts: three fixed patterns, and a small convolutional network for the rest.
 
 Every run of at least ``LEAST_RUN`` credential characters is a candidate. The
-patterns decide on the common shapes. The network reads each other candidate together with the text
-around it, character by character. It is trained on findings: candidates from
+patterns decide on the common shapes. The network reads what they leave of each
+candidate together with the text around it, character by character. It is trained on findings: candidates from
 the corpus, labelled by the patterns, and made-up credentials and harmless
 look-alikes placed in the same surroundings. Its scores are calibrated on
-findings held back from training, and its threshold is the highest one that
-still finds the required share of them.
+findings held back from training, and its thresholds, one for each class of
+lengths, are the highest ones that still find the required share of them.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ WIDTH, FILTERS = 5, 24
 POSITIONS = WINDOW - WIDTH + 1
 #: Windows that start within so many bytes are scored together.
 BLOCK = 8192
-#: The share of held-back credentials that the threshold must let the network find.
-REQUIRED_RECALL = 0.98
+#: From each length on, the share of held-back credentials that the threshold must let the network find.
+REQUIRED_RECALL = {LEAST_RUN: 0.95, 16: 0.98}
 
 _LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 _MARKS = b" \n\"':=.-_/+@,"
@@ -68,6 +68,11 @@ _CODES[0] = 0
 _IN_RUN = np.array([RUN.fullmatch(bytes([b]) * 16) is not None for b in range(256)])
 
 
+def _length_class(lengths: np.ndarray) -> np.ndarray:
+    """The place in ``REQUIRED_RECALL``; parts shorter than the first belong to it."""
+    return np.maximum(np.searchsorted(list(REQUIRED_RECALL), lengths, side="right") - 1, 0)
+
+
 def _window_starts(length: int) -> list[int]:
     """Where the windows over a candidate of this length begin, from ``BEFORE`` characters ahead of it."""
     return [*range(0, length - PIECE, PIECE), max(0, length - PIECE)]
@@ -114,10 +119,11 @@ class Network:
     weights: np.ndarray
     offset: np.ndarray
     calibration: tuple[float, float] = (1.0, 0.0)
-    threshold: float = 0.5
-    #: Shares of the held-back credentials and of the held-back harmless findings that reach the threshold.
-    recall: float = float("nan")
-    false_alarms: float = float("nan")
+    #: One for each class of lengths in ``REQUIRED_RECALL``.
+    thresholds: tuple[float, ...] = (0.5,) * len(REQUIRED_RECALL)
+    #: Per class, the shares of the held-back credentials and of the held-back harmless findings that reach it.
+    recall: tuple[float, ...] = ()
+    false_alarms: tuple[float, ...] = ()
 
     @classmethod
     def new(cls, rng: np.random.Generator) -> Network:
@@ -191,6 +197,10 @@ class Network:
         slope, offset = self.calibration
         return 1 / (1 + np.exp(-np.clip(slope * raw + offset, -30, 30)))
 
+    def is_secret(self, raw: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether candidates with these raw scores and lengths reach the threshold of their class."""
+        return self.probabilities(raw) >= np.array(self.thresholds)[_length_class(lengths)]
+
     def train(self, findings: list[Finding], y: np.ndarray, rng: np.random.Generator, epochs: int = 8) -> None:
         """Adam on the logistic loss."""
         pieces = [(w, label) for f, label in zip(findings, y) for w in f.pieces()]
@@ -226,10 +236,17 @@ class Network:
             error = 1 / (1 + np.exp(-np.clip(a * raw + b, -30, 30))) - target
             a, b = a - 0.05 * float((error * raw).mean()), b - 0.05 * float(error.mean())
         self.calibration = (max(a, 1e-3), b)
-        found = self.probabilities(raw)
-        self.threshold = float(np.sort(found[y == 1])[int((1 - REQUIRED_RECALL) * y.sum())])
-        self.recall = float((found[y == 1] >= self.threshold).mean())
-        self.false_alarms = float((found[y == 0] >= self.threshold).mean())
+        found, lengths = self.probabilities(raw), np.array([len(f.value) for f in findings])
+        own = _length_class(lengths)
+        self.thresholds = tuple(
+            float(np.sort(known)[int((1 - share) * len(known))]) if len(known := found[(y == 1) & (own == k)]) else 0.5
+            for k, share in enumerate(REQUIRED_RECALL.values())
+        )
+        reached = self.is_secret(raw, lengths)
+        self.recall, self.false_alarms = (
+            tuple(float(reached[(y == label) & (own == k)].mean()) if ((y == label) & (own == k)).any() else float("nan") for k in range(len(REQUIRED_RECALL)))
+            for label in (1, 0)
+        )
 
 
 def _base_spans(data: bytes, lowered: bytes) -> list[tuple[int, int, int]]:
@@ -253,6 +270,14 @@ class Slice:
     #: ``(start, end)`` in ``data`` of all candidates, and whether the patterns found something in each.
     runs: np.ndarray
     hit: np.ndarray
+    #: What the patterns leave of the candidates, where that is long enough to be one.
+    rest: np.ndarray
+
+
+def _runs(inside: np.ndarray) -> np.ndarray:
+    """``(start, end)`` of all long enough runs."""
+    runs = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2)
+    return runs[runs[:, 1] - runs[:, 0] >= LEAST_RUN]
 
 
 def _slices(texts: pa.Array) -> Iterator[Slice]:
@@ -264,13 +289,13 @@ def _slices(texts: pa.Array) -> Iterator[Slice]:
         spread = np.frombuffer(gap + gap.join(t for t, _ in own) + gap, np.uint8)
         starts = bounds[:-1] + WINDOW * np.arange(1, len(bounds))
         inside = _IN_RUN[spread]
-        runs = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2)
-        runs = runs[runs[:, 1] - runs[:, 0] >= LEAST_RUN]
+        runs = _runs(inside)
         hit = np.zeros(len(runs), bool)
         for at, (_, base) in zip(starts.tolist(), own):
             for s, _, e in base:
                 hit[np.searchsorted(runs[:, 1], at + s, "right") : np.searchsorted(runs[:, 0], at + e)] = True
-        yield Slice(own, spread, starts, runs, hit)
+                inside[at + s : at + e] = False
+        yield Slice(own, spread, starts, runs, hit, _runs(inside))
 
 
 def _ranks(data: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -341,7 +366,10 @@ def made_up_findings(n: int, surroundings: list[Finding], seed: int = 0) -> tupl
 
 
 def fit_network(docs: DataFrame, text_column: str = "text", seed: int = 0) -> Network:
-    """Train the network on findings of the whole corpus, ``CORPUS_FINDINGS`` of each label at the most, and made-up ones."""
+    """Train the network on findings of the whole corpus, ``CORPUS_FINDINGS`` of each label at the most, and made-up ones.
+
+    An empty corpus leaves the made-up ones alone, and null texts have no findings.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of each label, only the findings that come first in the order below can be chosen.
@@ -392,8 +420,7 @@ def _scan(texts: pa.Array, network: Network | None) -> Iterator[tuple[bytes, lis
     """Each text's bytes and its ``(start, kind, end)`` in bytes, in order."""
     for part in _slices(texts):
         if network:
-            runs = part.runs[~part.hit]
-            found = runs[network.probabilities(network.run_scores(part.data, runs)) >= network.threshold]
+            found = part.rest[network.is_secret(network.run_scores(part.data, part.rest), part.rest[:, 1] - part.rest[:, 0])]
             of = np.searchsorted(part.starts, found[:, 0], "right") - 1
             for i, (s, e) in zip(of.tolist(), (found - part.starts[of][:, None]).tolist()):
                 part.texts[i][1].append((s, 3, e))
@@ -403,8 +430,8 @@ def _scan(texts: pa.Array, network: Network | None) -> Iterator[tuple[bytes, lis
 def secret_spans(text: Column, network: Network | None) -> Column:
     """An array of ``(kind, start, end)`` for each text, in code points and by start, then in the order of ``KINDS``.
 
-    What the patterns find always stays. The network adds candidates that
-    overlap none of it; without a network there are only the patterns. A null
+    What the patterns find always stays. The network adds candidates, or what
+    the patterns leave of them; without a network there are only the patterns. A null
     or empty text has no spans.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])

@@ -85,7 +85,13 @@ def matched_weight(folded: str, automaton: ahocorasick.Automaton) -> float:
             excepted.append((start, end))
         else:
             best[start] = max(weight, best.get(start, 0.0))
-    return sum(w for at, w in best.items() if not any(a <= at <= b for a, b in excepted))
+    total, reached = 0.0, -1
+    excepted.sort(reverse=True)
+    for at in sorted(best):
+        while excepted and excepted[-1][0] <= at:
+            reached = max(reached, excepted.pop()[1])
+        total += best[at] if at > reached else 0.0
+    return total
 
 
 def _measures(texts: pa.Array, automaton: ahocorasick.Automaton) -> np.ndarray:

@@ -32,9 +32,9 @@ NAMES = uuid.UUID("6f2b5c1e-0d4a-5f5e-9a51-3c7d7c1b2a90")
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|head|body|nav|header|footer|section|article|pre|blockquote)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*\bhref\s*=", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title", re.I)
+HTML, LANGUAGE = re.compile(r"<html\b[^>]*", re.I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+LINK, ADDRESS = re.compile(r"<a\b[^>]*", re.I), re.compile(r"\bhref\s*=", re.I)
 GAPS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 
@@ -52,10 +52,22 @@ def record_uri(source_id: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(NAMES, f'{kind}\n{source_id}')}>"
 
 
+def _without(tags: re.Pattern, by: str, page: str) -> str:
+    """Replace tags. Those behind the last ``>`` don't end, and looking for their ends would take long on many of them."""
+    end = page.rfind(">") + 1
+    return tags.sub(by, page[:end]) + page[end:]
+
+
+def _title(page: str) -> str:
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and TITLE_END.search(page, start.end())
+    return html.unescape(page[start.end() : end.start()]) if end else ""
+
+
 def plain_text(page: str) -> str:
     """What a reader sees of a page, one line per block. Broken markup is read as far as it goes."""
-    text = BREAKS.sub("\n", HIDDEN.sub(" ", page))
-    text = html.unescape(TAG.sub("", text))
+    text = _without(BREAKS, "\n", HIDDEN.sub(" ", page))
+    text = html.unescape(_without(TAG, "", text))
     return LINES.sub("\n", GAPS.sub(" ", text)).strip()
 
 
@@ -81,13 +93,14 @@ def derive(source_id: str, uri: str, date: str, headers: str, page: str) -> list
     payload = page.encode()
     text = plain_text(page)
     conversion, metadata = record_uri(source_id, "conversion"), record_uri(source_id, "metadata")
-    title, language = TITLE.search(page), LANGUAGE.search(page)
+    root = HTML.search(page)
+    language = root and LANGUAGE.search(root[0])
     facts = [
         ("source-payload-digest", digest(payload)),
         ("source-length", str(len(payload))),
-        ("title", html.unescape(title[1]) if title else ""),
+        ("title", _title(page)),
         ("language", language[1] if language else ""),
-        ("outlinks", str(len(LINK.findall(page)))),
+        ("outlinks", str(sum(bool(ADDRESS.search(link[0])) for link in LINK.finditer(page)))),
         ("conversion-record", conversion),
         *(("source-header", line) for line in headers.splitlines()),
     ]

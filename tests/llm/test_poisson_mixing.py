@@ -62,6 +62,13 @@ def test_high_rates_and_odd_rows(spark):
     assert all(150 < n < 310 for n in (counts[1] / 2, counts[None]))
 
 
+def test_a_tiny_source_with_a_huge_rate(spark):
+    docs = spark.createDataFrame([(1, "ab", "tiny"), (2, "x" * 1_999_998, "large")], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("tiny", 1.0)], "source string, weight double")
+    mixed = mix_sources(docs, weights)
+    assert abs(mixed.count() - 1_000_000) < 12_000
+
+
 def test_empty_table(spark, docs):
     empty = docs.limit(0)
     assert mix_sources(empty, tempered_weights(empty)).collect() == []

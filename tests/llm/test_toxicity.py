@@ -1,4 +1,5 @@
 import random
+import time
 
 from orrery.llm.toxicity import ToxicityModel, fit_toxicity, fold, matched_weight, toxicity
 
@@ -38,6 +39,13 @@ def test_exceptions_cancel_matches_inside_them():
     assert matched_weight(fold("unsnot"), automaton) == 0.0
 
 
+def test_long_texts_full_of_exceptions():
+    automaton = ToxicityModel({"snot": 2.0}, ("snot green",)).automaton()
+    start = time.process_time()
+    assert matched_weight(fold("snot green snotty " * 60_000), automaton) == 120_000.0
+    assert time.process_time() - start < 5
+
+
 def test_held_out_documents(spark):
     rows, labels = made_up_documents()
     docs = spark.createDataFrame(rows + [(None, "x"), (1, None)], "doc_id long, text string").selectExpr("*", "1 AS label", "2 AS id")

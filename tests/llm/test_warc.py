@@ -1,7 +1,10 @@
 import gzip
+import time
+
+import pytest
 
 from orrery.llm.record_files import open_store
-from orrery.llm.warc import digest, parse_record, plain_text, write_derivatives
+from orrery.llm.warc import derive, digest, parse_record, plain_text, write_derivatives
 
 PAGE = """<!DOCTYPE html><html lang="de"><head><title>Ein &amp; Zwei</title><style>p{color:red}</style>
 <script>var t="</p>";</script></head><body><!-- note --><p>Grüße   an<b>alle</b></p><a href="x">mehr</a>
@@ -14,6 +17,14 @@ def test_plain_text():
     assert plain_text("<script>never closed") == plain_text("") == ""
 
 
+@pytest.mark.parametrize("part", ["<title>", "<a ", "<html ", "<p ", "<a href ", "<script>", "<a <p>", "<!--", "</title"])
+def test_long_pages_of_broken_markup(part):
+    start = time.process_time()
+    derive("", "", "", "", part * (1_000_000 // len(part)))
+    derive("", "", "", "", part * (1_000_000 // len(part)) + ">")
+    assert time.process_time() - start < 5
+
+
 def test_records_link_to_their_source(spark):
     rows = [
         ("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "Server: x\r\nETag: \"1\"", PAGE),
