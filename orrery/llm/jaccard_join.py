@@ -45,6 +45,8 @@ FREQUENT_LEVEL = 4
 TOP_LEVEL = 15
 #: Shingles counted by one Python worker before it hands them on.
 COUNT_BATCH = 1 << 20
+#: The lower half of a 64-bit number.
+LOW = np.uint64(0xFFFFFFFF)
 #: Up to this many, the candidates' row numbers are sent to all tasks to pick out their sets.
 BROADCAST_ROWS = 1_000_000
 
@@ -86,14 +88,18 @@ def _frequency_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, bool]:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(sets: list[np.ndarray]) -> pa.RecordBatch:
+            """Counted here already, so that a phrase of very many texts is no more than a number per flush."""
             hashes = np.concatenate(sets)
-            bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            low = hashes[order].astype(np.uint32)
+            bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+            found, counts = np.unique(bucket << np.uint64(32) | hashes & LOW, return_counts=True)
+            edges = np.searchsorted(found, np.arange(buckets + 1).astype(np.uint64) << np.uint64(32))
+            once, several = [], []
+            for own, times in ((found[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])):
+                once.append(own[times == 1].astype(np.uint32).tobytes())
+                several.append((own[times > 1] << np.uint64(32) | times[times > 1].astype(np.uint64)).tobytes())
             return pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int32()), pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])])],
-                ["bucket", "hashes"],
+                [pa.array(range(buckets), pa.int32()), pa.array(once, pa.binary()), pa.array(several, pa.binary())],
+                ["bucket", "once", "several"],
             )
 
         held, n = [], 0
@@ -108,10 +114,14 @@ def _frequency_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, bool]:
             yield flush(held)
 
     def count(rows: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in rows.column("hashes")])
-        hashes.sort()
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        counts = np.diff(np.append(first, len(hashes)))
+        once, several = (b"".join(rows.column(c).to_pylist()) for c in ("once", "several"))
+        # Hash above, count below.
+        ones = np.frombuffer(once, np.uint32).astype(np.uint64) << np.uint64(32) | np.uint64(1)
+        packed = np.concatenate([ones, np.frombuffer(several, np.uint64)])
+        packed.sort()
+        hashes = (packed >> np.uint64(32)).astype(np.uint32)
+        first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] + np.uint32(1)))
+        counts = np.add.reduceat(packed & LOW, first) if len(first) else first
         seen = counts > 1
         levels, slots = _level(counts[seen]), hashes[first[seen]] % np.uint32(LEVEL_SLOTS)
         found = np.unique(levels)
@@ -122,7 +132,7 @@ def _frequency_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, bool]:
         })
 
     counted = written(
-        texts.mapInArrow(deal, "bucket int, hashes binary").groupBy("bucket").applyInArrow(
+        texts.mapInArrow(deal, "bucket int, once binary, several binary").groupBy("bucket").applyInArrow(
             count, "level int, n long, slots binary"
         ),
         "shingle-levels",
