@@ -189,4 +189,18 @@ def traverse_groups(
     return found.select(*group, "pick_rank", "point_id", "features", F.get("features", 0).alias("x"), F.get("features", 1).alias("y"), "gap", "weight", "points", "radius")
 
 
+def group_reach(points: DataFrame, group: Sequence[str], picks: DataFrame) -> DataFrame:
+    """The group columns and ``reach``: how far a point of the group is from the nearest of its picks, at most.
+
+    ``picks`` has the group columns and ``features``, a few rows for each group.
+    """
+    group = list(group)
+    known: dict[tuple, list[Pick]] = {}
+    for row in picks.select(*group, "features").collect():
+        own = known.setdefault(tuple(row[: len(group)]), [])
+        own.append(Pick(len(own), 0, tuple(row["features"]), None))
+    unmeasured = points.select(*group, place_of(points).alias("_at"), F.lit(float("inf")).alias("_d"), F.lit(-1).alias("_rank"))
+    return _measured(unmeasured, group, known).groupBy(*group).agg(F.max("_d").alias("reach"))
+
+
 ship_by_value(__name__)

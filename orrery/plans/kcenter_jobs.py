@@ -12,13 +12,16 @@ all valid points, never on the coreset.
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery import storage
 from orrery.functions.geometry import nearest_center, utc_date
-from orrery.functions.vectors import nearest_place
+from orrery.functions.vectors import distances, nearest_place
 from orrery.operators import cover, proximity, traversal
 from orrery.operators.ordering import with_rank
 from orrery.sources.points import alike_vectors, valid_points, valid_sites
@@ -389,6 +392,77 @@ def daily_kcenter(spark: SparkSession, tables_dir: str, k: int = 5, z: int = 5,
     return out
 
 
+PERIODS = ("day", "month", "year")
+
+
+def coreset_calendar(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20) -> DataFrame:
+    """A weighted summary of the pickups of every day, month and year, each made from the shorter periods' summaries.
+
+    A summary keeps k + z + 1 farthest-first picks. A day's picks are as spread
+    out as any choice could be, up to a factor of two. Each merge adds at most
+    twice the best radius of the longer period, so summaries of summaries stay
+    useful however long the table grows, and only new days read pickups. The
+    error that a summary has in fact is measured over all pickups (``reach``).
+    """
+    points = valid_pickups(spark, tables_dir, ("recorded_at",)).where(F.col("recorded_at").isNotNull())
+    points = points.select("point_id", "features", utc_date("recorded_at").alias("start"))
+    shorter, weight, found = points, None, []
+    for period in PERIODS:
+        start = F.col("start") if period == "day" else F.trunc("start", period).alias("start")
+        rows = shorter.select(start, *[c for c in shorter.columns if c != "start"])
+        kept = traversal.traverse_groups(rows, ["start"], k + z + 1, weight=weight)
+        kept = storage.stored(kept.select("start", "point_id", "features", "weight"), f"{period}-summaries")
+        reach = traversal.group_reach(points.select(start, "features"), ["start"], kept)
+        found.append(kept.join(reach, "start").select(F.lit(period).alias("period"), "start", "point_id", "weight", "reach"))
+        shorter, weight = kept, "weight"
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+STABILITY_SHARDS = (4, 8, 16, 32)
+
+
+def _shift(a: list[tuple], b: list[tuple]) -> float | None:
+    """The largest distance from a center of either solution to the nearest one of the other."""
+    if not a or not b:
+        return None
+    apart = distances(np.array([c[1:] for c in a]).T[:, :, None], np.array([c[1:] for c in b]).T[:, None, :])
+    return float(max(apart.min(axis=0).max(), apart.min(axis=1).max()))
+
+
+def kcenter_stability(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, shards=STABILITY_SHARDS) -> DataFrame:
+    """How much the two-round centers move when the pickups are dealt into another number of shards."""
+    points = valid_pickups(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = {n: coreset_kcenter(points, k, z, n).centers for n in shards}
+    finally:
+        points.unpersist()
+    rows = []
+    for a, b in combinations(shards, 2):
+        places = {tuple(v + 0.0 for v in c[1:]) for c in found[b]}
+        kept = sum(tuple(v + 0.0 for v in c[1:]) in places for c in found[a])
+        rows.append((a, b, len(found[a]), len(found[b]), kept, _shift(found[a], found[b])))
+    return spark.createDataFrame(rows, "L_a int, L_b int, centers_a int, centers_b int, kept int, shift double")
+
+
+def coreset_vs_direct_gap(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 500, shards=(2, 4, 8, 16, 32)) -> DataFrame:
+    """What the two-round solution costs against the direct one on the demand sites, for several numbers of shards."""
+    sites = _sites(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def objective(sol: cover.Solution) -> float:
+        return proximity.weighted_outlier_radius(assign_to_solution(sites, sol), z)[1] if sol.centers else 0.0
+
+    try:
+        direct = objective(cover.solve_distributed(sites, k, z, key="site_id", weight="weight"))
+        rows = []
+        for n in shards:
+            rounds = coresets(sites, k, z, n, "site_id", "weight")
+            reached = objective(cover.solve_coreset(rounds, k, z, alpha=2.0))
+            rows.append((n, rounds.count(), reached, direct, reached / direct if direct else None))
+    finally:
+        sites.unpersist()
+    return spark.createDataFrame(rows, "L int, coreset_rows bigint, coreset_objective double, direct_objective double, ratio double")
+
+
 def _window_desc(group: str, col: str):
     from pyspark.sql import Window
 

@@ -152,3 +152,49 @@ def test_anomalies_lie_beyond_the_learned_radius(spark, sf001, pickups):
     got = incremental_jobs.pickup_anomaly_detection(spark, sf001, **SETTING).collect()
     assert sorted(r["point_id"] for r in got) == list(ids[later])
     assert {r["point_id"] for r in got if r["is_anomaly"]} == set(ids[later][distance > threshold])
+
+
+def test_summaries_of_longer_periods_are_built_from_shorter_ones(spark, sf001, pickups):
+    ids, xy, rows = pickups
+    at = dict(zip(ids.tolist(), xy))
+    found = {}
+    for r in kcenter_jobs.coreset_calendar(spark, sf001, k=2, z=1).collect():
+        found.setdefault((r["period"], r["start"]), []).append(r)
+    days = {r["point_id"]: r["recorded_at"].date() for r in rows if r["recorded_at"] is not None}
+    starts = {"day": lambda d: d, "month": lambda d: d.replace(day=1), "year": lambda d: d.replace(month=1, day=1)}
+    kept = {p: {r["point_id"] for (period, _), own in found.items() if period == p for r in own} for p in starts}
+    assert kept["year"] <= kept["month"] <= kept["day"]
+    for factor, (period, start_of) in zip((2, 4, 6), starts.items()):
+        members = {}
+        for point, day in days.items():
+            members.setdefault(start_of(day), []).append(point)
+        assert {s for p, s in found if p == period} == set(members)
+        for start, own in members.items():
+            picks = found[period, start]
+            places = np.array([at[p] for p in own])
+            assert len(picks) <= 4 and {r["point_id"] for r in picks} <= set(own)
+            assert sum(r["weight"] for r in picks) == len(own) and min(r["weight"] for r in picks) >= 1
+            reach = _distances(places, np.array([at[r["point_id"]] for r in picks])).min(axis=1).max()
+            assert {r["reach"] for r in picks} == {reach}
+            assert reach <= factor * _traversal(places, 4)[1][-1].max() * (1 + 1e-12)
+
+
+def test_stability_compares_every_pair(spark, sf001):
+    rows = kcenter_jobs.kcenter_stability(spark, sf001, k=3, z=4, shards=(2, 3, 2)).collect()
+    assert [(r["L_a"], r["L_b"]) for r in rows] == [(2, 3), (2, 2), (3, 2)]
+    same = rows[1]
+    assert same["kept"] == same["centers_a"] == same["centers_b"] and same["shift"] == 0
+    assert rows[0]["shift"] == rows[2]["shift"] and rows[0]["kept"] <= rows[0]["centers_a"]
+
+
+def test_gap_to_the_direct_solution(spark, sf001, sites):
+    ids, xy, weight = sites
+
+    def objective(centers):
+        far = _distances(xy, np.array([r["features"] for r in centers])).min(axis=1)
+        return min(d for d in [0.0, *far] if weight[far > d].sum() <= 20)
+
+    row = kcenter_jobs.coreset_vs_direct_gap(spark, sf001, k=3, z=20, shards=(2,)).first()
+    assert row["direct_objective"] == objective(kcenter_jobs.weighted_kcenter_sites(spark, sf001, k=3, z=20).collect())
+    assert row["coreset_objective"] == objective(kcenter_jobs.weighted_coreset_kcenter_sites(spark, sf001, k=3, z=20, shards=2).collect())
+    assert row["ratio"] == row["coreset_objective"] / row["direct_objective"] and row["coreset_rows"] <= len(ids)
