@@ -14,11 +14,12 @@ therefore spreads a hot product over every reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.geometry import utc_date
 from orrery.operators.ordering import top_per_group, with_position, with_rank
+from orrery.storage import stored
 
 ALL_COUNTRIES = "all"
 
@@ -222,38 +223,132 @@ def approx_pair_count(
     )
 
 
-# Products of an invoice that one row pairs with those after them.
-BASKET_BLOCK = 64
+# Products of one list that one row pairs with those after them.
+PAIR_BLOCK = 64
+
+
+def products_together(lists: DataFrame, key: str) -> DataFrame:
+    """``(a, b, times)``: in how many lists two products occur together, with ``a < b``.
+
+    ``lists`` has one row per ``key`` with its sorted distinct ``products``, so
+    a list is no longer than the catalogue. It is cut into blocks that are
+    paired with the rest of the list in different tasks, so a huge list doesn't
+    fill one.
+    """
+    blocks = (
+        lists.where(F.size("products") > 1)
+        .select(key, "products", F.explode(F.expr(f"sequence(1, size(products) - 1, {PAIR_BLOCK})")).alias("at"))
+        .select(key, "at", F.expr("slice(products, at, size(products))").alias("rest"))
+        .repartition(key, "at")
+    )
+    return (
+        blocks.select("rest", F.posexplode(F.slice("rest", 1, PAIR_BLOCK)).alias("place", "a"))
+        .select("a", F.explode(F.expr("slice(rest, place + 2, size(rest))")).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+
+
+def both_ways(pairs: DataFrame, value: str) -> DataFrame:
+    """``(product_id, other_id, value)`` for both orders of every pair ``(a, b)``."""
+    turns = F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_id")),
+    )
+    return pairs.select(F.explode(turns).alias("turn"), value).select("turn.*", value)
 
 
 def basket_companions(lines: DataFrame, h: int) -> DataFrame:
     """For each product, the ``h`` products sold with it on the most invoices, ties by product_id.
 
-    An invoice is its sorted list of distinct products, so it is no longer than
-    the catalogue. The list is cut into blocks that are paired with the rest of
-    the list in different tasks, so a huge invoice doesn't fill one. A pair is
-    counted once, in one order, and turned round only after counting.
+    A pair is counted once, in one order, and turned round only after counting.
     """
     products = F.sort_array(F.collect_set("product_id"))
     invoices = positive_quantity(lines).groupBy("invoice_id").agg(products.alias("products"))
-    blocks = (
-        invoices.where(F.size("products") > 1)
-        .select("invoice_id", "products", F.explode(F.expr(f"sequence(1, size(products) - 1, {BASKET_BLOCK})")).alias("at"))
-        .select("invoice_id", "at", F.expr("slice(products, at, size(products))").alias("rest"))
-        .repartition("invoice_id", "at")
+    pairs = both_ways(products_together(invoices, "invoice_id"), "times")
+    ranked = top_per_group(pairs, ["product_id"], [F.col("times").desc(), F.col("other_id").asc()], h)
+    return ranked.select("product_id", "rank", F.col("other_id").alias("companion_id"), F.col("times").alias("invoices"))
+
+
+def recommendations(lines: DataFrame, h: int, least_shared: int = 3) -> DataFrame:
+    """For each customer, ``h`` products they haven't bought, by likeness to one they have.
+
+    The likeness of two products is the cosine of their sets of buyers, and
+    pairs with fewer than ``least_shared`` common buyers have none.
+
+    Of a bought product's list of like products, only the first ``h - 1`` and as
+    many as the customer has bought can matter: whatever stands before an offer
+    there is either bought or a better offer. So a customer's candidates grow
+    with what they bought, not with the catalogue, and no offer is lost.
+    """
+    products = F.sort_array(F.collect_set("product_id"))
+    customers = stored(qualifying_lines(lines).groupBy("customer_id").agg(products.alias("products")), "bought-products")
+    bought = customers.select("customer_id", F.size("products").alias("n"), F.explode("products").alias("product_id"))
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    pairs = products_together(customers, "customer_id").where(F.col("times") >= least_shared)
+    sizes = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    likeness = (
+        pairs.join(buyers.select(F.col("product_id").alias("a"), F.col("buyers").alias("buyers_a")), "a")
+        .join(buyers.select(F.col("product_id").alias("b"), F.col("buyers").alias("buyers_b")), "b")
+        .select("a", "b", (-F.col("times") / F.sqrt(sizes)).alias("minus"))
     )
-    pairs = (
-        blocks.select("rest", F.posexplode(F.slice("rest", 1, BASKET_BLOCK)).alias("place", "a"))
-        .select("a", F.explode(F.expr("slice(rest, place + 2, size(rest))")).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("invoices"))
+    # The likest product comes first, as its negative likeness is the least.
+    like = both_ways(likeness, "minus").groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct("minus", "other_id"))).alias("like")
+    )
+    offers = bought.join(like, "product_id").select(
+        "customer_id", "product_id", F.explode(F.slice("like", F.lit(1), F.col("n") + (h - 1))).alias("offer")
+    )
+    # What the customer has bought sorts before all offers of the same product.
+    known = bought.select("customer_id", "product_id", F.struct(F.lit(0).alias("new"), F.lit(0.0).alias("minus"), F.lit("").alias("why")).alias("best"))
+    reasons = offers.select(
+        "customer_id",
+        F.col("offer.other_id").alias("product_id"),
+        F.struct(F.lit(1).alias("new"), F.col("offer.minus").alias("minus"), F.col("product_id").alias("why")).alias("best"),
+    )
+    best = reasons.unionByName(known).groupBy("customer_id", "product_id").agg(F.min("best").alias("best")).where("best.new = 1")
+    ranked = top_per_group(best, ["customer_id"], [F.col("best.minus").asc(), F.col("product_id").asc()], h)
+    return ranked.select("customer_id", "rank", "product_id", (-F.col("best.minus")).alias("score"), F.col("best.why").alias("because_of"))
+
+
+def net_popularity(lines: DataFrame) -> DataFrame:
+    """Per product, its buyers, those who kept something, and the units that came back.
+
+    A return takes back units that the customer holds at the time; what exceeds
+    them is unmatched and doesn't count against later purchases. With a running
+    total of bought less returned units, the unmatched ones are therefore the
+    depth of its lowest point below zero, and the units held in the end are the
+    final total plus that depth.
+
+    Totals and lowest points are taken per day first and then over the days, so
+    a customer and product with very many lines are spread over many tasks.
+    """
+    pair = ["customer_id", "product_id"]
+    moves = lines.where(F.col("customer_id").isNotNull()).distinct().select(
+        *pair, utc_date("invoice_ts").alias("day"), "invoice_ts", F.col("quantity").cast("bigint").alias("units")
+    )
+    # At one moment purchases come first, so the total is lowest before or after the moment.
+    moments = (
+        moves.repartition(*pair, "day")
+        .groupBy(*pair, "day", "invoice_ts")
+        .agg(F.sum("units").alias("units"), F.sum(F.greatest("units", F.lit(0))).alias("bought"))
+    )
+    so_far = F.sum("units").over(Window.partitionBy(*pair, "day").orderBy("invoice_ts").rowsBetween(Window.unboundedPreceding, 0))
+    days = (
+        moments.withColumn("total", so_far).groupBy(*pair, "day")
+        .agg(F.sum("units").alias("units"), F.sum("bought").alias("bought"), F.min("total").alias("lowest"))
     )
-    both = F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("c")), F.struct(F.col("b").alias("p"), F.col("a").alias("c")))
-    turned = pairs.select(F.explode(both).alias("s"), "invoices").select(
-        F.col("s.p").alias("product_id"), F.col("s.c").alias("companion_id"), "invoices"
+    before = F.sum("units").over(Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    holdings = (
+        days.withColumn("lowest", F.coalesce(before, F.lit(0)) + F.col("lowest")).groupBy(*pair)
+        .agg(F.sum("units").alias("units"), F.sum("bought").alias("bought"), F.greatest(-F.min("lowest"), F.lit(0)).alias("unmatched"))
     )
-    ranked = top_per_group(turned, ["product_id"], [F.col("invoices").desc(), F.col("companion_id").asc()], h)
-    return ranked.select("product_id", "rank", "companion_id", "invoices")
+    return holdings.groupBy("product_id").agg(
+        F.count_if(F.col("bought") > 0).alias("buyers"),
+        F.count_if(F.col("units") + F.col("unmatched") > 0).alias("keepers"),
+        F.sum(F.col("bought") - F.col("units") - F.col("unmatched")).alias("returned"),
+        F.sum("unmatched").alias("unmatched"),
+    ).where("buyers > 0")
 
 
 def customer_retention(lines: DataFrame) -> DataFrame:

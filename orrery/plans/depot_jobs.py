@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.functions.geometry import coordinate, is_finite
+from orrery.functions.geometry import coordinate, is_finite, is_valid_point, nearest_center
 from orrery.operators import proximity
 from orrery.operators.neighbors import nearest_sites
 from orrery.plans import kcenter_jobs
 from orrery.sources.points import collect_centers, valid_points, valid_sites
-from orrery.sources.tables import read_demand_sites, read_depots, read_pickups
+from orrery.sources.tables import read_demand_sites, read_depots, read_pickup_devices, read_pickups
 from orrery.storage import stored
 
 DEPOT_ID = "depot_id"
@@ -234,6 +234,62 @@ FROM pickups
 """
 
 
+FAULTS = ("invalid", "in_area", "zero", "swapped", "sign_lost", "elsewhere")
+
+
+def device_fault_report(spark: SparkSession, tables_dir: str, reach: float = 1.0) -> DataFrame:
+    """Per GPS device, how many of its fixes are usable and what is wrong with the others.
+
+    A fix is in the area when a depot lies within ``reach``. Fixes outside it
+    are tried with exchanged coordinates and with changed signs. Fixes without
+    a known device form one row with a null device. A fix that the log names
+    more than once belongs to the smallest device given.
+    """
+    depots = _depots(spark, tables_dir)
+
+    def near(x, y):
+        return nearest_center(x, y, depots)["distance"] <= reach
+
+    x, y = coordinate("features", 0), coordinate("features", 1)
+    fault = (
+        F.when(~F.coalesce(is_valid_point("features"), F.lit(False)), "invalid")
+        .when(near(x, y), "in_area")
+        .when((x == 0) & (y == 0), "zero")
+        .when(near(y, x), "swapped")
+        .when(near(-x, y) | near(x, -y) | near(-x, -y), "sign_lost")
+        .otherwise("elsewhere")
+    )
+    fixes = read_pickups(spark, tables_dir).select("point_id", fault.alias("fault"))
+    log = read_pickup_devices(spark, tables_dir).groupBy("point_id").agg(F.min("device_id").alias("device_id"))
+    return fixes.join(log, "point_id", "left").groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("pickups"), *[F.count_if(F.col("fault") == name).alias(name) for name in FAULTS]
+    )
+
+
+DEVICE_FAULT_REPORT_SQL = """
+WITH fixes AS (
+  SELECT point_id, features[1] AS x, features[2] AS y,
+         coalesce(len(features) = 2 AND isfinite(features[1]) AND isfinite(features[2]), false) AS valid
+  FROM pickups
+), near AS (
+  SELECT f.point_id,
+         bool_or(sqrt((x - u) * (x - u) + (y - v) * (y - v)) <= 1) AS as_is,
+         bool_or(sqrt((y - u) * (y - u) + (x - v) * (x - v)) <= 1) AS turned,
+         bool_or(sqrt((abs(x) - abs(u)) * (abs(x) - abs(u)) + (abs(y) - abs(v)) * (abs(y) - abs(v))) <= 1) AS unsigned
+  FROM fixes f CROSS JOIN (SELECT features[1] AS u, features[2] AS v FROM depots) d WHERE f.valid GROUP BY f.point_id
+), judged AS (
+  SELECT f.point_id, CASE WHEN NOT valid THEN 'invalid' WHEN as_is THEN 'in_area' WHEN x = 0 AND y = 0 THEN 'zero'
+         WHEN turned THEN 'swapped' WHEN unsigned THEN 'sign_lost' ELSE 'elsewhere' END AS fault
+  FROM fixes f LEFT JOIN near n ON n.point_id = f.point_id
+), devices AS (SELECT point_id, MIN(device_id) AS device_id FROM pickup_devices GROUP BY point_id)
+SELECT device_id, COUNT(*) AS pickups, COUNT(*) FILTER (WHERE fault = 'invalid') AS invalid,
+       COUNT(*) FILTER (WHERE fault = 'in_area') AS in_area, COUNT(*) FILTER (WHERE fault = 'zero') AS zero,
+       COUNT(*) FILTER (WHERE fault = 'swapped') AS swapped, COUNT(*) FILTER (WHERE fault = 'sign_lost') AS sign_lost,
+       COUNT(*) FILTER (WHERE fault = 'elsewhere') AS elsewhere
+FROM judged j LEFT JOIN devices d ON d.point_id = j.point_id GROUP BY device_id
+"""
+
+
 def distinct_point_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One weighted row per distinct pickup location."""
     locs = proximity.distinct_locations(_pickups(spark, tables_dir))

@@ -232,6 +232,56 @@ FROM pairs QUALIFY rank <= 5
 """
 
 
+def customer_recommendations(spark: SparkSession, tables_dir: str, h: int = 5) -> DataFrame:
+    """Offer each customer products that buyers of their products also bought."""
+    return retail.recommendations(_lines(spark, tables_dir), h)
+
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM invoice_lines WHERE {QUALIFYING}),
+buyers AS (SELECT product_id, COUNT(*) AS n FROM bought GROUP BY product_id),
+shared AS (
+  SELECT a.product_id AS p, b.product_id AS q, COUNT(*) AS n
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY ALL HAVING COUNT(*) >= 3
+), likeness AS (
+  SELECT p, q, s.n / sqrt(CAST(x.n AS DOUBLE) * y.n) AS score
+  FROM shared s JOIN buyers x ON x.product_id = p JOIN buyers y ON y.product_id = q
+), offers AS (
+  SELECT b.customer_id, l.q AS product_id, l.score, l.p AS because_of
+  FROM bought b JOIN likeness l ON l.p = b.product_id
+  ANTI JOIN bought k ON k.customer_id = b.customer_id AND k.product_id = l.q
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY b.customer_id, l.q ORDER BY l.score DESC, l.p) = 1
+)
+SELECT customer_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score, because_of
+FROM offers QUALIFY rank <= 5
+"""
+
+
+def net_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set returns against earlier purchases and count the buyers who kept something, per product."""
+    return retail.net_popularity(_lines(spark, tables_dir))
+
+
+NET_POPULARITY_SQL = """
+WITH moves AS (SELECT DISTINCT * FROM invoice_lines WHERE customer_id IS NOT NULL),
+totals AS (
+  SELECT *, SUM(quantity) OVER (PARTITION BY customer_id, product_id ORDER BY invoice_ts, quantity <= 0) AS total
+  FROM moves
+), holdings AS (
+  SELECT customer_id, product_id, SUM(quantity) AS units, SUM(greatest(quantity, 0)) AS bought,
+         greatest(-MIN(total), 0) AS unmatched
+  FROM totals GROUP BY ALL
+)
+SELECT product_id, COUNT(*) FILTER (WHERE bought > 0) AS buyers,
+       COUNT(*) FILTER (WHERE units + unmatched > 0) AS keepers,
+       CAST(SUM(bought - units - unmatched) AS BIGINT) AS returned, CAST(SUM(unmatched) AS BIGINT) AS unmatched
+FROM holdings GROUP BY product_id HAVING COUNT(*) FILTER (WHERE bought > 0) > 0
+"""
+
+
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers of each month of first purchase buy again in later months."""
     return retail.customer_retention(_lines(spark, tables_dir))

@@ -56,3 +56,7 @@ def read_demand_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_depots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "depots")
+
+
+def read_pickup_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "pickup_devices")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "invoice_lines", "invoice_text", "product_catalog", "pickups", "pickup_text", "demand_sites", "depots",
+    "invoice_lines", "invoice_text", "product_catalog", "pickups", "pickup_text", "pickup_devices", "demand_sites", "depots",
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (depot_jobs.point_quality_report, depot_jobs.POINT_QUALITY_REPORT_SQL),
     (depot_jobs.distinct_point_weights, depot_jobs.DISTINCT_POINT_WEIGHTS_SQL),
     (depot_jobs.site_neighbor_pairs, depot_jobs.SITE_NEIGHBOR_PAIRS_SQL),
+    (depot_jobs.device_fault_report, depot_jobs.DEVICE_FAULT_REPORT_SQL),
     (depot_jobs.depot_load_balance, depot_jobs.DEPOT_LOAD_BALANCE_SQL),
 ]
 

@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+import random
 
 import numpy as np
 import pytest
@@ -24,6 +26,8 @@ CASES = [
     (retail_jobs.customer_breadth, retail_jobs.CUSTOMER_BREADTH_SQL),
     (retail_jobs.invoice_quality_report, retail_jobs.INVOICE_QUALITY_REPORT_SQL),
     (retail_jobs.basket_companions, retail_jobs.BASKET_COMPANIONS_SQL),
+    (retail_jobs.customer_recommendations, retail_jobs.CUSTOMER_RECOMMENDATIONS_SQL),
+    (retail_jobs.net_popularity, retail_jobs.NET_POPULARITY_SQL),
     (retail_jobs.customer_retention, retail_jobs.CUSTOMER_RETENTION_SQL),
 ]
 
@@ -49,8 +53,6 @@ def test_country_parameter(spark, sf01, country):
 def _lines(spark, rows):
     schema = ("invoice_id string, product_id string, description string, quantity int, invoice_ts timestamp, "
               "unit_price double, customer_id bigint, country string, loaded_at timestamp")
-    import datetime as dt
-
     ts = dt.datetime(2024, 3, 1, 10, 0, 0)
     full = [(r[0], r[1], "d", r[2], ts, 1.0, r[3], r[4], ts) for r in rows]
     return spark.createDataFrame(full, schema)
@@ -125,6 +127,33 @@ def test_companions_on_an_invoice_with_most_products(spark):
     assert sorted(map(tuple, retail.basket_companions(lines, 4).collect())) == sorted(want)
 
 
+def test_returns_are_followed_line_by_line(spark):
+    # Made-up purchases and returns over a few days, many of them at the same moment.
+    rng = random.Random(5)
+    start = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(600):
+        ts = start + dt.timedelta(hours=8 * rng.randrange(20))
+        rows.append((str(i), rng.choice("ABC"), "d", rng.randint(-6, 5), ts, 1.0, rng.choice([None, 1, 2, 3, 4]), "X", ts))
+    rows += rows[:50]
+    want = {}
+    for product in "ABC":
+        buyers = keepers = returned = unmatched = 0
+        for customer in (1, 2, 3, 4):
+            moves = sorted({r for r in rows if r[1] == product and r[6] == customer}, key=lambda r: (r[4], r[3] <= 0))
+            held = 0
+            for move in moves:
+                back = min(held, max(-move[3], 0))
+                returned += back
+                unmatched += max(-move[3], 0) - back
+                held += max(move[3], 0) - back
+            buyers += any(m[3] > 0 for m in moves)
+            keepers += held > 0
+        want[product] = (buyers, keepers, returned, unmatched)
+    lines = spark.createDataFrame(rows, _lines(spark, []).schema)
+    assert {r[0]: tuple(r[1:]) for r in retail.net_popularity(lines).collect()} == want
+
+
 def test_customers_are_grouped_by_season(spark, sf001):
     rows = retail_jobs.customer_season_groups(spark, sf001, k=5).collect()
     found = {r["customer_id"]: r for r in rows}
