@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery import storage
 from orrery.functions.geometry import coordinate, is_finite, is_valid_point, nearest_center
 from orrery.operators import proximity
+from orrery.operators.hotspots import hotspots
 from orrery.operators.neighbors import nearest_sites
 from orrery.plans import kcenter_jobs
 from orrery.sources.points import collect_centers, valid_points, valid_sites
-from orrery.sources.tables import read_demand_sites, read_depots, read_pickup_devices, read_pickups
+from orrery.sources.tables import read_demand_sites, read_depots, read_pickup_devices, read_pickups, table_path
 from orrery.storage import stored
 
 DEPOT_ID = "depot_id"
@@ -302,6 +304,31 @@ FROM ({VALID_PICKUPS_SQL}) p GROUP BY x + 0.0, y + 0.0
 """
 
 
+def pickup_hotspots(
+    spark: SparkSession, tables_dir: str, radius: float = 0.005, least: int = 5, share: float = 500.0
+) -> DataFrame:
+    """Find the places where pickups crowd together and report their size and extent.
+
+    A pickup is crowded with ``least`` pickups, and one in ``share`` of all,
+    within the radius. Every crowded pickup is written with its hotspot; the
+    report sums up that table.
+    """
+    out_dir = storage.job_dir(spark, "pickup_hotspots", table_path(tables_dir, "pickups"))
+    pickups = _pickups(spark, tables_dir)
+    places = stored(proximity.distinct_locations(pickups), "pickup-places")
+    total = places.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    found = hotspots(places, radius, max(float(least), total / share))
+    # Adding 0.0 makes -0.0 and 0.0 one place.
+    place = [(F.col("x") + 0.0).alias("at_x"), (F.col("y") + 0.0).alias("at_y")]
+    crowded = pickups.select("point_id", "x", "y", *place).join(found.select(*place, "hotspot_id"), ["at_x", "at_y"])
+    written = storage.write_table(crowded.select("point_id", "x", "y", "hotspot_id"), f"{out_dir}/crowded_pickups")
+    return written.groupBy("hotspot_id").agg(
+        F.count(F.lit(1)).alias("pickups"),
+        F.min("x").alias("min_lat"), F.max("x").alias("max_lat"),
+        F.min("y").alias("min_lon"), F.max("y").alias("max_lon"),
+    )
+
+
 def site_neighbor_pairs(spark: SparkSession, tables_dir: str, radius: float = 0.0003) -> DataFrame:
     """Pairs of demand sites within a small radius of each other (grid range join)."""
     sites = valid_points(read_demand_sites(spark, tables_dir))
