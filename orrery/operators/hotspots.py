@@ -82,43 +82,58 @@ def pyramid(placed: DataFrame) -> list[DataFrame]:
     return [*grids, placed.select("i", "j", "box", "weight")]
 
 
-def crowded_locations(placed: DataFrame, radius: float, least: float) -> DataFrame:
-    """The rows of ``placed`` with a weight of at least ``least`` within ``radius``."""
-    levels = pyramid(placed)
-    # Most locations lie where even all 25 cells around them hold too little.
+def _from_above(placed: DataFrame, cells: DataFrame, radius: float, least: float) -> DataFrame:
+    """What the top grid says of each location: the weight surely inside, and the cells on the edge.
+
+    Most locations lie where even the 25 cells around them hold too little, and
+    are left out. The cells that remain are few, so each takes its neighbours
+    along in one row that is broadcast, and the locations aren't shuffled.
+    """
     busy = (
-        levels[0].select(F.explode(_shifted("i", "j", AROUND)).alias("cell"), "weight")
-        .groupBy("cell").agg(F.sum("weight").alias("around")).where(F.col("around") >= least)
-        .select("cell.i", "cell.j")
+        cells.select(F.explode(_shifted("i", "j", AROUND)).alias("cell"), F.struct("i", "j", "box", "weight").alias("other"))
+        .groupBy("cell").agg(F.sum("other.weight").alias("around"), F.collect_list("other").alias("others"))
+        .where(F.col("around") >= least).select("cell", "others")
     )
-    top = placed.select(
-        "point_id", F.col("box").alias("at"), F.shiftright("i", GRIDS - 1).alias("i"), F.shiftright("j", GRIDS - 1).alias("j")
+    at = F.col("box")
+    cell = F.struct(F.shiftright("i", GRIDS - 1).alias("i"), F.shiftright("j", GRIDS - 1).alias("j"))
+    met = placed.select("point_id", at.alias("at"), cell.alias("cell")).join(F.broadcast(busy), "cell")
+
+    def weight(others: Column) -> Column:
+        return F.aggregate(others, F.lit(0).cast("bigint"), lambda total, c: total + c["weight"])
+
+    whole = F.filter("others", lambda c: _farthest(F.col("at"), c["box"]) <= radius)
+    edge = F.filter("others", lambda c: (_farthest(F.col("at"), c["box"]) > radius) & (_nearest(F.col("at"), c["box"]) <= radius))
+    return met.select("point_id", "at", weight(whole).alias("inside"), edge.alias("edge")).select(
+        "point_id", "at", "inside", weight(F.col("edge")).alias("edge_weight"),
+        F.transform("edge", lambda c: F.struct(c["i"].alias("i"), c["j"].alias("j"))).alias("edge"),
     )
-    asked = top.join(F.broadcast(busy), ["i", "j"], "left_semi").select(
-        "point_id", "at", F.lit(0).cast("bigint").alias("inside"), F.explode(_shifted("i", "j", AROUND)).alias("cell")
-    )
-    found = None
-    for level, cells in enumerate(levels):
-        met = asked.select("point_id", "at", "inside", "cell.*").join(cells, ["i", "j"])
-        met = met.where(_nearest(F.col("at"), F.col("box")) <= radius)
-        whole = _farthest(F.col("at"), F.col("box")) <= radius
-        sums = stored(
-            met.withColumn("whole", whole).groupBy("point_id", "at", "inside").agg(
-                F.sum(F.when(F.col("whole"), F.col("weight")).otherwise(0)).alias("more"),
-                F.sum(F.when(F.col("whole"), 0).otherwise(F.col("weight"))).alias("edge_weight"),
-                # No more than the cells that a circle of this radius crosses.
-                F.collect_list(F.when(~F.col("whole"), F.struct("i", "j"))).alias("edge"),
-            ).select("point_id", "at", (F.col("inside") + F.col("more")).alias("inside"), "edge_weight", "edge"),
-            "crowded",
-        )
-        reached = sums.where(F.col("inside") >= least).select("point_id")
-        found = reached if found is None else found.unionByName(reached)
-        unsure = sums.where((F.col("inside") < least) & (F.col("inside") + F.col("edge_weight") >= least))
-        if level == GRIDS or unsure.isEmpty():
-            break
+
+
+def _opened(asked: DataFrame, cells: DataFrame, radius: float) -> DataFrame:
+    """The same of one grid below, for the cells that each location asks about."""
+    met = asked.select("point_id", "at", "inside", "cell.*").join(cells, ["i", "j"])
+    met = met.where(_nearest(F.col("at"), F.col("box")) <= radius)
+    met = met.withColumn("whole", _farthest(F.col("at"), F.col("box")) <= radius)
+    return met.groupBy("point_id", "at", "inside").agg(
+        F.sum(F.when(F.col("whole"), F.col("weight")).otherwise(0)).alias("more"),
+        F.sum(F.when(F.col("whole"), 0).otherwise(F.col("weight"))).alias("edge_weight"),
+        # No more than the cells that a circle of this radius crosses.
+        F.collect_list(F.when(~F.col("whole"), F.struct("i", "j"))).alias("edge"),
+    ).select("point_id", "at", (F.col("inside") + F.col("more")).alias("inside"), "edge_weight", "edge")
+
+
+def crowded_locations(placed: DataFrame, radius: float, least: float) -> DataFrame:
+    """The rows of ``placed`` with a weight of at least ``least`` within ``radius``."""
+    top, *below = pyramid(placed)
+    known = stored(_from_above(placed, top, radius, least), "crowded")
+    found = known.where(F.col("inside") >= least).select("point_id")
+    for level, cells in enumerate(below, 1):
+        unsure = known.where((F.col("inside") < least) & (F.col("inside") + F.col("edge_weight") >= least))
         asked = unsure.select("point_id", "at", "inside", F.explode("edge").alias("cell"))
-        if level < GRIDS - 1:
+        if level < GRIDS:
             asked = asked.select("point_id", "at", "inside", F.explode(_shifted("cell.i", "cell.j", CHILDREN, 2)).alias("cell"))
+        known = stored(_opened(asked, cells, radius), "crowded")
+        found = found.unionByName(known.where(F.col("inside") >= least).select("point_id"))
     return placed.join(found, "point_id", "left_semi")
 
 
@@ -176,7 +191,9 @@ def hotspots(locations: DataFrame, radius: float, least: float) -> DataFrame:
     """
     if radius <= 0 or least <= 0:
         raise ValueError("radius and least must be positive")
-    placed = stored(in_finest_grid(locations, radius), "placed")
+    # Comparing a location takes far longer than reading it, so small tables are spread over all tasks too.
+    tasks = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(in_finest_grid(locations, radius).repartition(tasks), "placed")
     crowded = stored(crowded_locations(placed, radius, least), "crowded")
     links = [(tuple(r["a"]), tuple(r["b"])) for r in linked_cells(crowded, radius).collect()]
     rows = [(*cell, *root) for cell, root in _joined(links).items()]
