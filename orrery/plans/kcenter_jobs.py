@@ -96,11 +96,12 @@ def point_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataF
     """Write valid pickups partitioned by shard (point_id mod L) for reuse; report shard sizes.
 
     The written table is laid out one folder per shard, so per-shard jobs
-    read only their own files.
+    read only their own files. Spark splits a large shard over several tasks,
+    each of which writes a file of moderate size.
     """
     out_dir = storage.job_dir(spark, "point_shards", table_path(tables_dir, "pickups"))
     table = sharded(valid_pickups(spark, tables_dir), shards).select("shard", "point_id", "features")
-    stored = storage.write_table(table.repartition(shards, "shard"), f"{out_dir}/points", partition_by=["shard"])
+    stored = storage.write_table(table.hint("rebalance", F.col("shard")), f"{out_dir}/points", partition_by=["shard"])
     return stored.groupBy("shard").agg(
         F.count(F.lit(1)).alias("points"), F.min("point_id").alias("first_point_id")
     ).select(F.col("shard").cast("int").alias("shard"), "points", "first_point_id")
