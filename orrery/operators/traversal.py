@@ -9,11 +9,12 @@ pick it is, ties to the lower pick rank, so a pick counts itself.
 
 Points have any dimension. They stay spread over the cluster, however large a
 group is, and every point keeps its distance to the nearest pick so far. A
-pass takes a bounded pool from each group: the points farthest from the picks.
-All others are no farther than the pool's last one, so the traversal goes on
-exactly among the pool for as long as its best point beats that one. Then the
-points are measured against the new picks alone, and the next pass begins. A
-group no larger than the pool takes one pass.
+pass takes a bounded pool from each group: of every partition, the points
+farthest from the picks, as many as the partition's share of the pool. All
+others are no farther than the last one taken from their partition, so the
+traversal goes on exactly among the pool for as long as its best point beats
+the farthest of those. Then the points are measured against the new picks
+alone, and the next pass begins. A group that fits into the pool takes one pass.
 
 Only the picks reach the Spark driver: ``count`` points for each group.
 """
@@ -33,9 +34,8 @@ from pyspark.sql import types as T
 
 from orrery.functions import ship_by_value, shipped
 from orrery.functions.vectors import distances, matrix
-from orrery.operators.ordering import top_per_group
 
-# Points that a pass takes from each group.
+# Points that a pass takes from each group, over all partitions.
 POOL = 65_536
 
 
@@ -52,12 +52,12 @@ def place_of(points: DataFrame) -> Column:
     return F.col("features") if "features" in points.columns else F.array("x", "y")
 
 
-def _extended(pool: pd.DataFrame, whole: bool, room: int) -> tuple[list[tuple[int, np.ndarray, float]], bool]:
+def _extended(pool: pd.DataFrame, room: int) -> tuple[list[tuple[int, np.ndarray, float]], bool]:
     """The next picks of one group, as far as the pool proves them, and whether there may be more."""
     keys, near = pool["_k"].to_numpy(), pool["_d"].to_numpy().copy()
     axes = np.ascontiguousarray(np.stack(pool["_at"].to_numpy()).T)
     # Nothing outside the pool is farther than this.
-    beyond = -np.inf if whole else near.min()
+    beyond = pool["_beyond"].max()
     picks: list[tuple[int, np.ndarray, float]] = []
     while len(picks) < room:
         best = near.max()
@@ -107,6 +107,43 @@ def _measured(state: DataFrame, group: list[str], new: dict[tuple, list[Pick]])
     return state.mapInArrow(measure, state.schema)
 
 
+def _pool(state: DataFrame, group: list[str], share: int) -> DataFrame:
+    """Of every partition and group, the ``share`` points farthest from the picks, ties to the smallest key.
+
+    ``_beyond`` is the distance that no point left out exceeds, or minus infinity when none is left out.
+    """
+    names = [*group, "_k", "_at", "_d"]
+    schema = T.StructType([state.schema[n] for n in names]).add("_beyond", "double")
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple, tuple[pa.RecordBatch, float]] = {}
+        for batch in batches:
+            rows = batch.select(names)
+            far = rows.column("_d").to_numpy(zero_copy_only=False)
+            for name, own in _by_group([rows.column(g) for g in group], rows.num_rows):
+                kept, beyond = best.get(name, (None, -np.inf))
+                if kept is not None and kept.num_rows == share:
+                    # What lies nearer than all the points kept can't replace one of them.
+                    near = far[own] < kept.column("_d")[-1].as_py()
+                    beyond = max(beyond, far[own[near]].max(initial=-np.inf))
+                    own = own[~near]
+                if not len(own):
+                    best[name] = kept, beyond
+                    continue
+                more = rows.take(pa.array(own))
+                if kept is not None:
+                    more = pa.Table.from_batches([kept, more]).combine_chunks().to_batches()[0]
+                d = more.column("_d").to_numpy(zero_copy_only=False)
+                order = np.lexsort((more.column("_k").to_numpy(), -d))
+                if len(order) > share:
+                    beyond = max(beyond, d[order[share]])
+                best[name] = more.take(pa.array(order[:share])), beyond
+        for kept, beyond in best.values():
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(np.full(kept.num_rows, beyond))], names=[*names, "_beyond"])
+
+    return state.mapInArrow(take, schema)
+
+
 def _traverse(
     points: DataFrame, group: list[str], count: int, key: str, weight: Column, pool: int
 ) -> tuple[dict[tuple, list[Pick]], DataFrame, DataFrame]:
@@ -123,7 +160,8 @@ def _traverse(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     picks: dict[tuple, list[Pick]] = {}
-    farthest = [F.col("_d").desc(), F.col("_k").asc()]
+    # Counting the partitions also fills the cache, which the first pass reads.
+    share = max(1, pool // max(1, state.select(F.spark_partition_id()).distinct().count()))
     schema = T.StructType([points.schema[g] for g in group])
     schema = schema.add("_k", "long").add("_at", T.ArrayType(T.DoubleType())).add("gap", "double").add("more", "boolean")
     before = None
@@ -132,10 +170,10 @@ def _traverse(
 
         def extend(name: tuple, own: pd.DataFrame) -> pd.DataFrame:
             known = tuple(None if pd.isna(v) else v for v in name)
-            found, again = _extended(own, len(own) < pool, count - taken.get(known, 0))
+            found, again = _extended(own, count - taken.get(known, 0))
             return pd.DataFrame([(*name, k, at, gap, again) for k, at, gap in found], columns=schema.names)
 
-        rows = top_per_group(state, group, farthest, pool, "_place").groupBy(*group).applyInPandas(extend, schema).collect()
+        rows = _pool(state, group, share).groupBy(*group).applyInPandas(extend, schema).collect()
         if before is not None:
             before.unpersist()
         new: dict[tuple, list[Pick]] = {}

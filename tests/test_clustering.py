@@ -195,3 +195,17 @@ def test_initial_radius_matches_sql(spark, scale):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = spark_rows(kcenter_jobs.initial_radius_guess(spark, tables))
     assert got == duck_rows(duck(tables), kcenter_jobs.INITIAL_RADIUS_GUESS_SQL)
+
+
+def test_a_pass_takes_few_points_from_many_partitions(spark):
+    # Every partition gives its share of the pool only, so the task that goes on among them stays small.
+    points = spark.range(20_000).select(
+        F.lit(1).alias("name"), F.col("id").alias("_k"), F.array(F.col("id").cast("double")).alias("_at"), (F.col("id") % 500).cast("double").alias("_d")
+    ).repartition(40)
+    pool = traversal._pool(points, ["name"], 5)
+    assert pool.count() == 40 * 5
+    left_out = points.join(pool, "_k", "left_anti").agg(F.max("_d")).collect()[0][0]
+    assert pool.agg(F.max("_beyond")).collect()[0][0] == left_out
+    assert pool.orderBy(F.desc("_d"), "_k").first()["_k"] == 499
+    whole = traversal._pool(points, ["name"], 1000)
+    assert whole.count() == 20_000 and whole.agg(F.max("_beyond")).collect()[0][0] == float("-inf")
