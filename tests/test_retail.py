@@ -174,3 +174,13 @@ def test_customers_are_grouped_by_season(spark, sf001):
         picks.append(int(apart[picks].min(axis=0).argmax()))
     assert [found[i]["center_id"] for i in ids] == [ids[picks[p]] for p in apart[picks].argmin(axis=0)]
     assert [found[i]["distance"] for i in ids] == apart[picks].min(axis=0).tolist()
+
+
+@pytest.mark.parametrize("job", [retail.quality_report])
+def test_lines_are_dealt_out_before_copies_are_sought(spark, job):
+    lines = _lines(spark, [("1", "A", 2, 1, "X")] * 3 + [("2", "A", 1, None, "X")])
+    result = job(lines)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # The plan lists its first steps last: no task that reads lines gathers them.
+    assert 0 < plan.rfind("Aggregate") < plan.rfind("Exchange")
+    assert result.count() == 1
