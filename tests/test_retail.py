@@ -176,7 +176,7 @@ def test_customers_are_grouped_by_season(spark, sf001):
     assert [found[i]["distance"] for i in ids] == apart[picks].min(axis=0).tolist()
 
 
-@pytest.mark.parametrize("job", [retail.quality_report])
+@pytest.mark.parametrize("job", [retail.net_popularity, retail.quality_report])
 def test_lines_are_dealt_out_before_copies_are_sought(spark, job):
     lines = _lines(spark, [("1", "A", 2, 1, "X")] * 3 + [("2", "A", 1, None, "X")])
     result = job(lines)
