@@ -9,10 +9,11 @@ from orrery.operators import companions
 
 def test_offers_of_long_lists_stay_few(spark, monkeypatch):
     # Made-up lists over three blocks of products, two of them long, dealt into several groups.
-    monkeypatch.setattr(companions, "GROUP_ENTRIES", 900)
+    monkeypatch.setattr(companions, "BLOCK", 128)
+    monkeypatch.setattr(companions, "GROUP_ENTRIES", 200)
     rng = random.Random(3)
-    sizes = [1500, 1100] + [rng.randrange(1, 12) for _ in range(60)]
-    lists = {i: sorted(rng.sample(range(2500), n)) for i, n in enumerate(sizes)}
+    sizes = [180, 130] + [rng.randrange(1, 12) for _ in range(60)]
+    lists = {i: sorted(rng.sample(range(300), n)) for i, n in enumerate(sizes)}
     table = spark.createDataFrame(list(lists.items()), "owner long, products array<int>")
 
     times = Counter(pair for products in lists.values() for pair in combinations(products, 2))
