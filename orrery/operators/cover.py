@@ -15,30 +15,19 @@ with integer weights >= 0. Let m = k + z + 1 (all points if fewer).
 
 ``solve_distributed`` runs on a table of any size. Points sharing a location
 are first collapsed into one weighted row (they always have equal ball
-weights, and the earliest of them wins ties), then every round of a trial
-finds the heaviest ball exactly without enumerating all pairs:
-
-1. The uncovered weight is summed per grid cell of side R/4 (R the
-   selection radius).
-2. For every non-empty cell, a lower bound (cells certainly inside the ball
-   of any point of the cell) and an upper bound (cells that may intersect
-   it) on the ball weight of its points come from a join of the small cell
-   table with a fixed list of cell offsets.
-3. Only cells whose upper bound reaches the best lower bound can hold the
-   heaviest ball. Ball weights are computed exactly for the points of those
-   cells alone, by an equi-join on neighbouring cells and the exact
-   distance test.
-
-The chosen centers so far stay on the Spark driver (at most k of them), and
-"uncovered" is recomputed per row from them, so no table is rewritten
-between rounds. ``solve_local`` runs the same rules with NumPy on a small,
-size-checked input such as the union of the coresets.
+weights, and the earliest of them wins ties). Several guesses then run side by
+side, and every round finds the heaviest ball of each of them exactly, without
+measuring all pairs (see ``balls``). The chosen centers stay on the Spark
+driver (at most k per guess), and what they leave uncovered is worked out from
+them, so no table is rewritten between rounds. ``solve_local`` runs the same
+rules with NumPy on a small, size-checked input such as the union of the
+coresets.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 from pyspark import StorageLevel
@@ -46,15 +35,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions import ship_by_value
-from orrery.functions.geometry import distance, nearest_distance
 from orrery.functions.vectors import distances
+from orrery.operators.balls import HeaviestBalls, Search
 from orrery.operators.traversal import place_of
 
-# Grid cells per selection radius used for the ball-weight bounds.
-CELLS_PER_RADIUS = 4
-# Relative margin on the bound geometry; keeps rounding in the cell index
-# from ever turning an upper bound into an underestimate.
-BOUND_MARGIN = 1e-9
 # Largest input the NumPy solver accepts (its distance matrix is n x n).
 MAX_LOCAL_POINTS = 6_000
 
@@ -182,132 +166,22 @@ def _check_params(n: int, k: int, z: int, alpha: float) -> None:
 # ---------------------------------------------------------------------------
 # Distributed execution.
 
+# Most cells of a radius that one step of the search splits.
+MAX_SUMMARY_CELLS = 10_000
+# Pairs of a ball and a group of points, and of a ball and a point, that a task compares at once.
+SINGLE_PAIR_LIMIT = 500_000
+WAVE_PAIR_TARGET = 500_000
+# Guesses that run side by side.
+GUESSES_AT_ONCE = 8
 
-def _offsets(g: int) -> tuple[list[tuple[int, int]], set[tuple[int, int]]]:
-    """Cell offsets that may meet a ball of radius g cells, and those always inside it."""
-    reach = g + 1
-    upper, inner = [], set()
-    hi = (g * (1 + BOUND_MARGIN)) ** 2
-    lo = (g * (1 - BOUND_MARGIN)) ** 2
-    for dx in range(-reach, reach + 1):
-        for dy in range(-reach, reach + 1):
-            near = max(abs(dx) - 1, 0) ** 2 + max(abs(dy) - 1, 0) ** 2
-            far = (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2
-            if near <= hi:
-                upper.append((dx, dy))
-                if far <= lo:
-                    inner.add((dx, dy))
-    return upper, inner
-
-
-class DistributedCover:
-    """Greedy cover trials over a persisted table of weighted locations.
-
-    ``points`` has columns ``key`` (order and tie-break, unique), ``x``, ``y``
-    and ``w`` (non-negative weight), one row per distinct location.
-    """
 
-    def __init__(self, points: DataFrame, alpha: float):
-        self.points = points.select("key", "x", "y", "w").persist(StorageLevel.MEMORY_AND_DISK)
-        self.alpha = alpha
-        self.total = int(self.points.agg(F.coalesce(F.sum("w"), F.lit(0))).collect()[0][0])
-
-    def release(self) -> None:
-        self.points.unpersist()
-
-    def _uncovered(self, centers: list[tuple[int, float, float]], rc: float):
-        if not centers:
-            return F.lit(True)
-        return nearest_distance(F.col("x"), F.col("y"), [(c[1], c[2]) for c in centers]) > F.lit(rc)
-
-    def trial(self, r: float, k: int) -> Trial:
-        if r == 0.0:
-            return self._zero_trial(k)
-        rs = selection_radius(r, self.alpha)
-        rc = cover_radius(r, self.alpha)
-        size = rs / CELLS_PER_RADIUS
-        upper, inner = _offsets(CELLS_PER_RADIUS)
-        celled = self.points.withColumn("cx", F.floor(F.col("x") / F.lit(size))).withColumn(
-            "cy", F.floor(F.col("y") / F.lit(size))
-        )
-        occupied = celled.select("cx", "cy").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        trial = Trial(radius=r)
-        left = self.total
-        try:
-            while len(trial.centers) < k and left > 0:
-                unc = celled.where(self._uncovered(trial.centers, rc))
-                cell_w = unc.groupBy("cx", "cy").agg(F.sum("w").alias("cw"))
-                spread = self._spread(cell_w, upper, inner)
-                bounds = spread.groupBy("cx", "cy").agg(
-                    F.sum("cw").alias("ub"), F.sum(F.when(F.col("inner"), F.col("cw")).otherwise(0)).alias("lb")
-                ).join(occupied, ["cx", "cy"], "left_semi")
-                best_lb = bounds.agg(F.max("lb")).collect()[0][0]
-                kept = bounds.where(F.col("ub") >= F.lit(best_lb)).select("cx", "cy")
-                cands = celled.join(kept, ["cx", "cy"], "left_semi")
-                probe = self._spread_points(cands, upper)
-                pairs = probe.join(
-                    unc.select(F.col("cx"), F.col("cy"), F.col("x").alias("ux"), F.col("y").alias("uy"), F.col("w").alias("uw")),
-                    ["cx", "cy"],
-                ).where(distance(F.col("px"), F.col("py"), F.col("ux"), F.col("uy")) <= F.lit(rs))
-                balls = pairs.groupBy("key", "px", "py").agg(F.sum("uw").alias("ball"))
-                best = balls.agg(
-                    F.max(F.struct(F.col("ball"), (-F.col("key")).alias("neg"), F.col("px"), F.col("py"))).alias("b")
-                ).collect()[0]["b"]
-                center = (-int(best["neg"]), float(best["px"]), float(best["py"]))
-                trial.centers.append(center)
-                trial.ball_weights.append(int(best["ball"]))
-                left = self._uncovered_weight(trial.centers, rc)
-                trial.uncovered_after.append(left)
-        finally:
-            occupied.unpersist()
-        trial.uncovered_weight = left
-        return trial
-
-    @staticmethod
-    def _spread(cell_w: DataFrame, upper, inner) -> DataFrame:
-        """Each cell's weight repeated onto every cell it may contribute to."""
-        arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit((dx, dy) in inner).alias("inner")) for dx, dy in upper])
-        return cell_w.select("cx", "cy", "cw", F.explode(arr).alias("o")).select(
-            (F.col("cx") + F.col("o.dx")).alias("cx"),
-            (F.col("cy") + F.col("o.dy")).alias("cy"),
-            "cw",
-            F.col("o.inner").alias("inner"),
-        )
-
-    @staticmethod
-    def _spread_points(cands: DataFrame, upper) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in upper])
-        return cands.select(
-            "key", F.col("x").alias("px"), F.col("y").alias("py"), "cx", "cy", F.explode(arr).alias("o")
-        ).select(
-            "key", "px", "py", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")
-        )
-
-    def _uncovered_weight(self, centers, rc: float) -> int:
-        row = self.points.where(self._uncovered(centers, rc)).agg(F.coalesce(F.sum("w"), F.lit(0))).collect()
-        return int(row[0][0])
-
-    def _zero_trial(self, k: int) -> Trial:
-        """At r = 0 a ball is one location, so the trial takes the k heaviest locations."""
-        top = (
-            self.points.where(F.col("w") > 0)
-            .orderBy(F.col("w").desc(), F.col("key").asc())
-            .limit(k)
-            .collect()
-        )
-        trial = Trial(radius=0.0)
-        left = self.total
-        for row in top:
-            trial.centers.append((int(row["key"]), float(row["x"]), float(row["y"])))
-            trial.ball_weights.append(int(row["w"]))
-            left -= int(row["w"])
-            trial.uncovered_after.append(left)
-        trial.uncovered_weight = left
-        return trial
+def _partitions(locations: int) -> int:
+    """Enough tasks to share the work, each with a moderate number of points."""
+    return max(8, min(locations // 50_000, 32), locations // 500_000)
 
 
 def collapse_locations(points: DataFrame, key: str, weight: str | None) -> DataFrame:
-    """One row per distinct location: earliest key, its coordinates, summed weight."""
+    """One row per distinct location: earliest key, its coordinates, summed and least weight."""
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     keyed = points.select(
         F.col(key).alias("key"), "x", "y", w.alias("w"),
@@ -318,7 +192,8 @@ def collapse_locations(points: DataFrame, key: str, weight: str | None) -> DataF
         F.min_by("x", "key").alias("x"),
         F.min_by("y", "key").alias("y"),
         F.sum("w").alias("w"),
-    ).select("key", "x", "y", "w")
+        F.min("w").alias("least"),
+    ).select("key", "x", "y", "w", "least")
 
 
 def first_points(points: DataFrame, key: str, m: int) -> tuple[list[float], list[float]]:
@@ -326,402 +201,6 @@ def first_points(points: DataFrame, key: str, m: int) -> tuple[list[float], list
     return [float(r["x"]) for r in rows], [float(r["y"]) for r in rows]
 
 
-class WaveCover:
-    """Several radius guesses run side by side over one persisted pair table.
-
-    For every guess the pairs (candidate, point) within its selection radius
-    are found once, by a grid equi-join on neighbouring cells of side R and
-    the exact distance test, and kept. A round then needs only a filter of
-    the pair table by each guess's uncovered test and a partial aggregate,
-    and one summed pass over the locations for the weight left uncovered.
-    """
-
-    def __init__(self, cover: DistributedCover):
-        self.cover = cover
-        self.alpha = cover.alpha
-
-    def pair_bounds(self, radii: list[float]) -> list[int]:
-        """Upper bounds on the pair count of each guess, from per-cell counts."""
-        pts = self.cover.points
-        cells = F.array(*[
-            F.struct(
-                F.lit(i).alias("g"),
-                F.floor(F.col("x") / F.lit(_cell(r, self.alpha))).alias("cx"),
-                F.floor(F.col("y") / F.lit(_cell(r, self.alpha))).alias("cy"),
-            )
-            for i, r in enumerate(radii)
-        ])
-        counts = pts.select(F.explode(cells).alias("c")).select("c.*").groupBy("g", "cx", "cy").count()
-        near = _neighbours(counts.withColumnRenamed("count", "n_own"), ["g"]).join(
-            counts.withColumnRenamed("count", "n_nbr"), ["g", "cx", "cy"]
-        )
-        rows = near.groupBy("g").agg(F.sum(F.col("n_own") * F.col("n_nbr")).alias("p")).collect()
-        bound = {int(r["g"]): int(r["p"]) for r in rows}
-        return [bound.get(i, 0) for i in range(len(radii))]
-
-    def pair_table(self, radii: list[float]) -> DataFrame:
-        pts = self.cover.points
-        parts = []
-        for i, r in enumerate(radii):
-            rs = selection_radius(r, self.alpha)
-            size = _cell(r, self.alpha)
-            celled = pts.select(
-                "key", "x", "y", "w",
-                F.floor(F.col("x") / F.lit(size)).alias("cx"),
-                F.floor(F.col("y") / F.lit(size)).alias("cy"),
-            )
-            cand = _neighbours(celled.select(F.col("key").alias("ckey"), F.col("x").alias("px"), F.col("y").alias("py"), "cx", "cy"), [])
-            pairs = cand.join(celled, ["cx", "cy"]).where(
-                distance(F.col("px"), F.col("py"), F.col("x"), F.col("y")) <= F.lit(rs)
-            )
-            parts.append(pairs.select(F.lit(i).alias("g"), "ckey", "px", "py", "key", "x", "y", "w"))
-        table = parts[0]
-        for part in parts[1:]:
-            table = table.unionByName(part)
-        n = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Hash-partitioned by candidate, so each round sums ball weights
-        # without a shuffle; filtering in later rounds keeps the layout.
-        return table.repartition(n, "ckey").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(self, radii: list[float], k: int) -> list[Trial]:
-        """Trials for ``radii``; each round is one aggregation over the pair table.
-
-        A round yields, per running guess, the weight still uncovered (from
-        the self-pairs, since every location pairs with itself) and the
-        ``TOP_BALLS`` heaviest balls. The heaviest is the next center; more
-        centers follow from the same list while ``speculate`` can prove
-        them (see there). The pair table only ever holds pairs whose point
-        is uncovered: after each round it is filtered by the new centers and
-        cached again. The uncovered weight after every center comes from one
-        pass over the locations at the end.
-        """
-        from pyspark.sql import Window
-
-        trials = [Trial(radius=r) for r in radii]
-        rss = [selection_radius(r, self.alpha) for r in radii]
-        rcs = [cover_radius(r, self.alpha) for r in radii]
-        running = set(range(len(radii)))
-        pairs = self.pair_table(radii)
-        try:
-            while running:
-                balls = pairs.groupBy("g", "ckey", "px", "py").agg(
-                    F.sum("w").alias("ball"),
-                    F.sum(F.when(F.col("key") == F.col("ckey"), F.col("w")).otherwise(0)).alias("own"),
-                )
-                ranked = balls.withColumn(
-                    "_r", F.row_number().over(Window.partitionBy("g").orderBy(F.col("ball").desc(), F.col("ckey").asc()))
-                )
-                left_rows = balls.groupBy("g").agg(F.sum("own").alias("left")).collect()
-                top_rows = ranked.where(F.col("_r") <= TOP_BALLS).select("g", "ball", "ckey", "px", "py").collect()
-                left = {int(r["g"]): int(r["left"]) for r in left_rows}
-                tops: dict[int, list] = {}
-                for r in top_rows:
-                    tops.setdefault(int(r["g"]), []).append((int(r["ball"]), int(r["ckey"]), float(r["px"]), float(r["py"])))
-                newest: dict[int, list[tuple[float, float]]] = {}
-                for g in sorted(running):
-                    if left.get(g, 0) <= 0 or len(trials[g].centers) >= k:
-                        running.discard(g)
-                        continue
-                    cands = sorted(tops.get(g, []), key=lambda c: (-c[0], c[1]))
-                    picks = speculate(cands, k - len(trials[g].centers), rss[g] + rcs[g], len(cands) < TOP_BALLS)
-                    for ball, key, x, y in picks:
-                        trials[g].centers.append((key, x, y))
-                        trials[g].ball_weights.append(ball)
-                    newest[g] = [(c[2], c[3]) for c in picks]
-                    if len(trials[g].centers) >= k:
-                        running.discard(g)
-                if not running:
-                    break
-                keep = None
-                for g in sorted(running):
-                    still = nearest_distance(F.col("x"), F.col("y"), newest[g]) > F.lit(rcs[g])
-                    keep = F.when(F.col("g") == g, still) if keep is None else keep.when(F.col("g") == g, still)
-                shrunk = pairs.where(keep.otherwise(F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
-                pairs.unpersist()
-                pairs = shrunk
-        finally:
-            pairs.unpersist()
-        _fill_uncovered(self.cover, trials, rcs)
-        return trials
-
-
-# Most grid cells a round may summarise for the bound computation.
-MAX_SUMMARY_CELLS = 2_000_000
-
-
-class CellBoundCover:
-    """Large-radius guesses, several at once, without materialising pairs.
-
-    Per round, one aggregate gives the uncovered weight of every grid cell
-    (side R/4) for every running guess; that summary is bounded by the grid,
-    not by the points, and is checked against ``MAX_SUMMARY_CELLS``. Bounds
-    on the ball weight of each occupied cell follow from it: cells certainly
-    inside a ball give a lower bound, cells that may meet it an upper bound.
-    Only cells whose upper bound reaches the best lower bound are probed
-    exactly, by a join of their points with the uncovered points of the
-    neighbouring cells and the exact distance test.
-    """
-
-    def __init__(self, cover: DistributedCover):
-        self.cover = cover
-        self.alpha = cover.alpha
-        self.upper, self.inner = _offsets(CELLS_PER_RADIUS)
-
-    def _celled(self, radii: list[float]) -> DataFrame:
-        arr = F.array(*[
-            F.struct(
-                F.lit(i).alias("g"),
-                F.floor(F.col("x") / F.lit(selection_radius(r, self.alpha) / CELLS_PER_RADIUS)).alias("cx"),
-                F.floor(F.col("y") / F.lit(selection_radius(r, self.alpha) / CELLS_PER_RADIUS)).alias("cy"),
-            )
-            for i, r in enumerate(radii)
-        ])
-        return self.cover.points.select("key", "x", "y", "w", F.explode(arr).alias("c")).select(
-            "c.g", "key", "x", "y", "w", "c.cx", "c.cy"
-        )
-
-    def occupied_cells(self, radii: list[float]) -> int:
-        return self._celled(radii).select("g", "cx", "cy").distinct().count()
-
-    def _candidate_bounds(self, spark, cands: DataFrame, cw_rows, running, rss) -> DataFrame:
-        """Candidates whose own ball-weight upper bound reaches the best lower bound.
-
-        Each neighbouring cell is classified against the candidate's exact
-        position: certainly inside the ball (its farthest corner is within
-        R less a margin), certainly outside (its nearest point is beyond R
-        plus the margin), or on the boundary. Inside cells add their weight
-        to both bounds, boundary cells to the upper bound only. Only the
-        small per-cell summary is joined (broadcast); no point pairs are
-        formed here.
-        """
-        cells = spark.createDataFrame(
-            [(int(r["g"]), int(r["cx"]), int(r["cy"]), int(r["cw"])) for r in cw_rows if int(r["g"]) in running],
-            "g int, cx bigint, cy bigint, cw bigint",
-        )
-        size_col = F.element_at(F.array(*[F.lit(v / CELLS_PER_RADIUS) for v in rss]), F.col("g") + 1)
-        rs_col = F.element_at(F.array(*[F.lit(v) for v in rss]), F.col("g") + 1)
-        margin = rs_col * F.lit(1e-9)
-        probe = _probe(cands, self.upper).join(F.broadcast(cells), ["g", "cx", "cy"])
-        x0 = F.col("cx") * size_col
-        x1 = (F.col("cx") + 1) * size_col
-        y0 = F.col("cy") * size_col
-        y1 = (F.col("cy") + 1) * size_col
-        far_x = F.greatest(F.abs(F.col("px") - x0), F.abs(F.col("px") - x1))
-        far_y = F.greatest(F.abs(F.col("py") - y0), F.abs(F.col("py") - y1))
-        near_x = F.greatest(x0 - F.col("px"), F.col("px") - x1, F.lit(0.0))
-        near_y = F.greatest(y0 - F.col("py"), F.col("py") - y1, F.lit(0.0))
-        inside = F.sqrt(far_x * far_x + far_y * far_y) + margin <= rs_col
-        outside = F.sqrt(near_x * near_x + near_y * near_y) - margin > rs_col
-        bounds = probe.groupBy("g", "key", "px", "py").agg(
-            F.sum(F.when(inside, F.col("cw")).otherwise(0)).alias("lb"),
-            F.sum(F.when(~outside, F.col("cw")).otherwise(0)).alias("ub"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        self._bounds = bounds
-        best_lb = {int(r["g"]): int(r["m"]) for r in bounds.groupBy("g").agg(F.max("lb").alias("m")).collect()}
-        cond = None
-        for g, m in best_lb.items():
-            c = (F.col("g") == g) & (F.col("ub") >= F.lit(m))
-            cond = c if cond is None else cond | c
-        survivors = bounds.where(cond if cond is not None else F.lit(False)).select("g", "key", "px", "py")
-        cells_of = cands.select("g", "key", "cx", "cy")
-        out = survivors.join(cells_of, ["g", "key"]).select(
-            "g", "key", F.col("px").alias("x"), F.col("py").alias("y"), "cx", "cy"
-        )
-        return out
-
-    def run(self, radii: list[float], k: int) -> list[Trial]:
-        spark = self.cover.points.sparkSession
-        trials = [Trial(radius=r) for r in radii]
-        rss = [selection_radius(r, self.alpha) for r in radii]
-        rcs = [cover_radius(r, self.alpha) for r in radii]
-        left = [self.cover.total] * len(radii)
-        celled = self._celled(radii).persist(StorageLevel.MEMORY_AND_DISK)
-        unc_pts = celled
-        try:
-            occ_rows = celled.select("g", "cx", "cy").distinct().collect()
-            occupied = {g: np.array([(r["cx"], r["cy"]) for r in occ_rows if r["g"] == g], dtype=np.int64) for g in range(len(radii))}
-            running = set(range(len(radii)))
-            rs_col = F.element_at(F.array(*[F.lit(v) for v in rss]), F.col("g") + 1)
-            while running:
-                cw = unc_pts.groupBy("g", "cx", "cy").agg(F.sum("w").alias("cw")).collect()
-                per_g: dict[int, list] = {g: [] for g in running}
-                for r in cw:
-                    per_g[int(r["g"])].append((r["cx"], r["cy"], r["cw"]))
-                kept_rows = []
-                for g in sorted(running):
-                    cells = per_g[g]
-                    left[g] = int(sum(c[2] for c in cells))
-                    if trials[g].centers:
-                        trials[g].uncovered_after.append(left[g])
-                    if left[g] <= 0 or len(trials[g].centers) >= k:
-                        running.discard(g)
-                        continue
-                    for cx, cy in _kept_cells(occupied[g], cells, self.upper, self.inner):
-                        kept_rows.append((g, int(cx), int(cy)))
-                if not running:
-                    break
-                kept = spark.createDataFrame(kept_rows, "g int, cx bigint, cy bigint")
-                cands = celled.join(F.broadcast(kept), ["g", "cx", "cy"], "left_semi")
-                survivors = self._candidate_bounds(spark, cands, cw, running, rss)
-                probe = _probe(survivors, self.upper)
-                pairs = probe.join(
-                    unc_pts.select("g", "cx", "cy", F.col("x").alias("ux"), F.col("y").alias("uy"), F.col("w").alias("uw")),
-                    ["g", "cx", "cy"],
-                ).where(distance(F.col("px"), F.col("py"), F.col("ux"), F.col("uy")) <= rs_col)
-                best = (
-                    pairs.groupBy("g", "key", "px", "py").agg(F.sum("uw").alias("ball"))
-                    .groupBy("g")
-                    .agg(F.max(F.struct(F.col("ball"), (-F.col("key")).alias("neg"), F.col("px"), F.col("py"))).alias("b"))
-                    .collect()
-                )
-                self._bounds.unpersist()
-                keep = None
-                for row in best:
-                    g, b = int(row["g"]), row["b"]
-                    trials[g].centers.append((-int(b["neg"]), float(b["px"]), float(b["py"])))
-                    trials[g].ball_weights.append(int(b["ball"]))
-                    still = distance(F.col("x"), F.col("y"), F.lit(float(b["px"])), F.lit(float(b["py"]))) > F.lit(rcs[g])
-                    keep = F.when(F.col("g") == g, still) if keep is None else keep.when(F.col("g") == g, still)
-                shrunk = unc_pts.where(keep.otherwise(F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
-                if unc_pts is not celled:
-                    unc_pts.unpersist()
-                unc_pts = shrunk
-        finally:
-            if unc_pts is not celled:
-                unc_pts.unpersist()
-            celled.unpersist()
-        for g, t in enumerate(trials):
-            t.uncovered_weight = left[g]
-        return trials
-
-
-def _probe(cands: DataFrame, upper) -> DataFrame:
-    arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in upper])
-    return cands.select(
-        "g", "key", F.col("x").alias("px"), F.col("y").alias("py"), "cx", "cy", F.explode(arr).alias("o")
-    ).select(
-        "g", "key", "px", "py", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")
-    )
-
-
-def _kept_cells(occupied: np.ndarray, cells: list, upper, inner) -> np.ndarray:
-    """Occupied cells whose upper bound reaches the best lower bound."""
-    if len(occupied) == 0 or not cells:
-        return occupied[:0]
-    arr = np.array(cells, dtype=np.int64)
-    ox = occupied[:, 0]
-    oy = occupied[:, 1]
-    lo_x = min(ox.min(), arr[:, 0].min()) - 8
-    lo_y = min(oy.min(), arr[:, 1].min()) - 8
-    width = max(oy.max(), arr[:, 1].max()) - lo_y + 17
-    keys = (arr[:, 0] - lo_x) * width + (arr[:, 1] - lo_y)
-    order = np.argsort(keys)
-    keys = keys[order]
-    weights = arr[order, 2]
-    base = (ox - lo_x) * width + (oy - lo_y)
-    ub = np.zeros(len(occupied), dtype=np.int64)
-    lb = np.zeros(len(occupied), dtype=np.int64)
-    for dx, dy in upper:
-        target = base + dx * width + dy
-        pos = np.searchsorted(keys, target)
-        pos_c = np.minimum(pos, len(keys) - 1)
-        hit = keys[pos_c] == target
-        w = np.where(hit, weights[pos_c], 0)
-        ub += w
-        if (dx, dy) in inner:
-            lb += w
-    return occupied[ub >= lb.max()]
-
-
-# Heaviest balls fetched per guess and round for speculative picks.
-TOP_BALLS = 256
-
-
-def speculate(cands: list, room: int, reach: float, complete: bool) -> list:
-    """Centers provable from one ranked list of ball weights.
-
-    ``cands`` holds ``(ball, key, x, y)`` sorted by ball descending, key
-    ascending; the first is the exact next center. A later center only
-    changes the balls of candidates within ``reach`` (selection plus cover
-    radius) of it, so a candidate farther than that from every center taken
-    here still has its listed ball. Such an untouched candidate is the next
-    center when its ball is strictly larger than every touched candidate's
-    listed ball (touched balls can only shrink) and, unless the list holds
-    every candidate, than the smallest listed ball (bounding those not
-    listed). Anything less certain stops, and the next round recomputes.
-    """
-    if not cands or room <= 0:
-        return []
-    picks = [cands[0]]
-    limit = reach * (1 + 1e-9)
-    floor = -1 if complete else cands[-1][0]
-    while len(picks) < room:
-        touched_max = -1
-        best = None
-        for c in cands:
-            if any(c[1] == p[1] for p in picks):
-                continue
-            near = any(math.hypot(c[2] - p[2], c[3] - p[3]) <= limit for p in picks)
-            if near:
-                touched_max = max(touched_max, c[0])
-            elif best is None:
-                best = c
-        if best is None or best[0] <= 0 or best[0] <= touched_max or best[0] <= floor:
-            break
-        picks.append(best)
-    return picks
-
-
-def _fill_uncovered(cover: DistributedCover, trials: list[Trial], rcs: list[float]) -> None:
-    """Uncovered weight after each center of each trial, from one pass.
-
-    Every location gets, per trial, the rank of the first of its centers
-    that covers it; summing weights per rank gives what each center removed.
-    """
-    parts = []
-    for g, t in enumerate(trials):
-        if not t.centers:
-            continue
-        first = None
-        for j, c in enumerate(t.centers):
-            hit = distance(F.col("x"), F.col("y"), F.lit(c[1]), F.lit(c[2])) <= F.lit(rcs[g])
-            first = F.when(hit, F.lit(j)) if first is None else first.when(hit, F.lit(j))
-        parts.append(F.struct(F.lit(g).alias("g"), first.alias("j")))
-    if not parts:
-        for t in trials:
-            t.uncovered_weight = cover.total
-        return
-    rows = (
-        cover.points.select("w", F.explode(F.array(*parts)).alias("c"))
-        .where(F.col("c.j").isNotNull())
-        .groupBy("c.g", "c.j").agg(F.sum("w").alias("removed"))
-        .collect()
-    )
-    removed: dict[tuple[int, int], int] = {(int(r["g"]), int(r["j"])): int(r["removed"]) for r in rows}
-    for g, t in enumerate(trials):
-        left = cover.total
-        t.uncovered_after = []
-        for j in range(len(t.centers)):
-            left -= removed.get((g, j), 0)
-            t.uncovered_after.append(left)
-        t.uncovered_weight = left
-
-
-def _cell(r: float, alpha: float) -> float:
-    return selection_radius(r, alpha) * (1 + BOUND_MARGIN)
-
-
-def _neighbours(cells: DataFrame, keep: list[str]) -> DataFrame:
-    """Every row repeated onto the 3 x 3 block of cells around its own."""
-    arr = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    others = [c for c in cells.columns if c not in ("cx", "cy")]
-    return cells.select(*others, "cx", "cy", F.explode(arr).alias("_o")).select(
-        *others,
-        (F.col("cx") + F.col("_o.dx")).alias("cx"),
-        (F.col("cy") + F.col("_o.dy")).alias("cy"),
-    )
-
-
 def solve_distributed(
     points: DataFrame,
     k: int,
@@ -739,86 +218,72 @@ def solve_distributed(
         raise ValueError("k must be at least 1")
     if z < 0 or alpha < 0:
         raise ValueError("z and alpha must not be negative")
-    if weight is not None:
-        negative = points.where(F.col(weight) < 0).limit(1).count()
-        if negative:
-            raise ValueError("weights must not be negative")
-    locs = collapse_locations(points, key, weight)
-    cover = DistributedCover(locs, alpha)
-    waves = WaveCover(cover)
+    locs = collapse_locations(points, key, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    search = None
     try:
-        n_locs = cover.points.count()
-        if n_locs == 0:
+        found = locs.agg(
+            F.count(F.lit(1)).alias("n"), F.sum("w").alias("total"), F.min("least").alias("least"),
+            F.min("x"), F.max("x"), F.min("y"), F.max("y"),
+        ).first()
+        if found["n"] == 0:
             raise ValueError("no valid points to cluster")
+        if found["least"] < 0:
+            raise ValueError("weights must not be negative")
         m = k + z + 1
         fx, fy = first_points(points, key, m)
-        dx, dy = first_points(cover.points, "key", m)
+        dx, dy = first_points(locs, "key", m)
         zero_first, r0 = guess_start(fx, fy, dx, dy)
         radii = iter(trials_only) if trials_only is not None else guess_sequence(zero_first, r0)
-        trials = _search(cover, waves, radii, k, z, stop_on_accept=trials_only is None)
+        trials: list[Trial] = []
+        while trials_only is not None or not (trials and trials[-1].accepted):
+            group = list(islice(radii, 1 if not trials and zero_first else GUESSES_AT_ONCE))
+            if not group:
+                break
+            if any(group) and search is None:
+                search = HeaviestBalls(locs, tuple(found)[3:], _partitions(found["n"]), MAX_SUMMARY_CELLS, SINGLE_PAIR_LIMIT, WAVE_PAIR_TARGET)
+            for t in _run_trials(locs, search, group, int(found["total"]), k, alpha):
+                t.accepted = t.uncovered_weight <= z
+                trials.append(t)
+                if t.accepted and trials_only is None:
+                    break
     finally:
-        cover.release()
+        if search:
+            search.release()
+        locs.unpersist()
     positive = [t.radius for t in trials if t.radius > 0]
     return Solution(trials[-1].centers, trials, positive[0] if positive else None, trials[-1].radius)
 
 
-# Pairs a wave may hold before it stops taking further guesses, and the
-# largest pair table a guess may use on its own.
-WAVE_PAIR_TARGET = 4_000_000
-SINGLE_PAIR_LIMIT = 5_000_000
-# Guesses looked ahead (and bounded) at a time; also the cell-path wave size.
-LOOKAHEAD = 12
-CELL_WAVE = 6
-
-
-def _search(cover: DistributedCover, waves: WaveCover, radii, k: int, z: int, stop_on_accept: bool) -> list[Trial]:
-    """Run trials in radius order, in waves sized by their pair cost.
-
-    The pair bounds of the next few guesses decide the wave: guesses join a
-    pair-table wave while its pairs stay under ``WAVE_PAIR_TARGET``; a guess
-    too large for that runs, with the following ones, on the cell-bound
-    path, whose rounds cost about the same whatever the radius.
-    The search ends at the first accepted guess.
-    """
-    trials: list[Trial] = []
-    buffer: list[float] = []
-    exhausted = False
-    while True:
-        while not exhausted and len(buffer) < LOOKAHEAD:
-            try:
-                buffer.append(next(radii))
-            except StopIteration:
-                exhausted = True
-        if not buffer:
-            return trials
-        if buffer[0] == 0.0:
-            batch = [cover.trial(0.0, k)]
-            buffer.pop(0)
-        else:
-            bounds = waves.pair_bounds(buffer)
-            take, total = 0, 0
-            for b in bounds:
-                limit = SINGLE_PAIR_LIMIT if take == 0 else WAVE_PAIR_TARGET
-                if total + b > limit:
-                    break
-                take += 1
-                total += b
-            if take:
-                batch = waves.run(buffer[:take], k)
-                del buffer[:take]
-            else:
-                group = buffer[:CELL_WAVE]
-                cells = CellBoundCover(cover)
-                if cells.occupied_cells(group) <= MAX_SUMMARY_CELLS:
-                    batch = cells.run(group, k)
-                else:
-                    batch = [cover.trial(r, k) for r in group]
-                del buffer[:len(group)]
-        for t in batch:
-            t.accepted = t.uncovered_weight <= z
-            trials.append(t)
-            if t.accepted and stop_on_accept:
-                return trials
+def _zero_trial(locs: DataFrame, total: int, k: int) -> Trial:
+    """At r = 0 a ball is one location, so the trial takes the k heaviest locations."""
+    trial = Trial(radius=0.0, uncovered_weight=total)
+    for row in locs.where(F.col("w") > 0).orderBy(F.col("w").desc(), F.col("key").asc()).limit(k).collect():
+        trial.centers.append((int(row["key"]), float(row["x"]), float(row["y"])))
+        trial.ball_weights.append(int(row["w"]))
+        trial.uncovered_weight -= int(row["w"])
+        trial.uncovered_after.append(trial.uncovered_weight)
+    return trial
+
+
+def _run_trials(locs: DataFrame, search: HeaviestBalls | None, radii: list[float], total: int, k: int, alpha: float) -> list[Trial]:
+    """A greedy cover for each radius; each round finds the next center of all of them."""
+    trials = [Trial(radius=r) if r else _zero_trial(locs, total, k) for r in radii]
+    running = [(t, Search(selection_radius(t.radius, alpha), cover_radius(t.radius, alpha)), {}) for t in trials if t.radius]
+    while running:
+        found = search.next_centers([s for _, s, _ in running], [known for *_, known in running], k)
+        going = []
+        for (trial, state, known), (left, best) in zip(running, found):
+            if trial.centers:
+                trial.uncovered_after.append(left)
+            trial.uncovered_weight = left
+            if best is not None:
+                ball, *center = best
+                trial.ball_weights.append(ball)
+                trial.centers.append(tuple(center))
+                state.centers.append(tuple(center))
+                going.append((trial, state, known))
+        running = going
+    return trials
 
 
 # ---------------------------------------------------------------------------
