@@ -52,11 +52,12 @@ def reduce_summary(summary: DataFrame, m: int) -> DataFrame:
 
 
 def streaming_kcenter(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, k: int, z: int, cap: int | None = None
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, k: int, z: int, cap: int | None = None,
+    files_per_batch: int = 1,
 ) -> None:
     m = k + z + 1
     cap = cap or 8 * m
-    pts = valid_points(landing_stream(spark, landing, PICKUP_SCHEMA).select("point_id", "features"))
+    pts = valid_points(landing_stream(spark, landing, PICKUP_SCHEMA, files_per_batch).select("point_id", "features"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
