@@ -1,23 +1,27 @@
 """The heaviest ball around any point of a large table, for many radii at once.
 
 Points that lie close together are packed into blocks of up to ``BLOCK``
-points, stored as arrays. A block is halved again and again into smaller
-cells, down to single points. No ball around a point of a cell weighs more
-than the ball around the cell's middle that is wider by half the cell's
-diagonal. So the search weighs those wider balls, splits only the cells that
-may still hold the heaviest ball, and ends at single points, whose balls are
-weighed exactly.
+points. A block is halved again and again into smaller cells, down to single
+points. No ball around a point of a cell weighs more than the ball around the
+cell's middle that is wider by half the cell's diagonal. So the search weighs
+those wider balls, splits only the cells that may still hold the heaviest ball,
+and ends at single points, whose balls are weighed exactly.
+
+A new center only takes weight away. So bounds found for earlier centers still
+hold, and a search goes on from the cells it has: it weighs again only those
+that the new center reaches and that may still hold the heaviest ball.
 
 Each worker weighs all balls of a step against its own blocks: a block or a
 leaf (``LEAF`` points) wholly inside or outside a ball counts as a whole, and
 distances are measured only to points of leaves that the ball's edge crosses.
-The Spark driver keeps one row per block and the cells still in question.
+The Spark driver keeps one row per block and a bounded number of cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -34,11 +38,23 @@ SPLIT = 16
 LEAF = 32
 # Relative margin that keeps rounding from ever making a bound too tight.
 MARGIN = 1e-9
-# Cells of the next step whose earliest points' balls are weighed, to have a good ball early.
+# Cells of a step whose earliest points' balls are weighed, to have a good ball early.
 TRIED = 512
-
-BLOCK_SCHEMA = "block bigint, key array<bigint>, x array<double>, y array<double>, w array<bigint>"
-CELL_SCHEMA = "block bigint, size int, part int, x double, y double, reach double, key bigint, kx double, ky double"
+# Most cells that a search keeps from one center to the next; more are put together to their blocks again.
+KEPT = 200_000
+# How many of the likely next centers a step already looks for, and the most cells it splits for each of them.
+AHEAD = 4
+AHEAD_CELLS = 500
+
+# The arrays of a block are stored as bytes, which reach the workers without a conversion of every number.
+BLOCK_SCHEMA = "block bigint, key binary, x binary, y binary, w binary"
+BLOCK_TYPES = {"key": np.int64, "x": np.float64, "y": np.float64, "w": np.int64}
+# A cell's ``node`` is 1 for a whole block, and the parts of node i are SPLIT * i, SPLIT * i + 1, ...
+# ``bound`` is the most that a ball around one of its points weighs, and ``centers`` how many centers that takes into account.
+CELL = np.dtype([
+    ("block", np.int64), ("node", np.int64), ("x", float), ("y", float), ("reach", float),
+    ("key", np.int64), ("kx", float), ("ky", float), ("bound", np.int64), ("centers", np.int64),
+])
 
 
 @dataclass
@@ -83,12 +99,20 @@ def blocks_of(points: DataFrame, box: tuple[float, float, float, float], partiti
 
     def packed(frame: pd.DataFrame) -> pd.DataFrame:
         cuts = range(0, len(frame), BLOCK)
-        arrays = {c: [frame[c].to_numpy()[i:i + BLOCK] for i in cuts] for c in ("key", "x", "y", "w")}
+        arrays = {c: [frame[c].to_numpy(kind)[i:i + BLOCK] for i in cuts] for c, kind in BLOCK_TYPES.items()}
         # The earliest key names the block: keys are unique, so no two blocks share it.
-        return pd.DataFrame({"block": [int(k.min()) for k in arrays["key"]], **arrays})
+        return pd.DataFrame({"block": [int(k.min()) for k in arrays["key"]]} | {c: [v.tobytes() for v in own] for c, own in arrays.items()})
 
     ordered = points.withColumn("_at", along_curve("x", "y")).repartitionByRange(partitions, "_at").sortWithinPartitions("_at")
-    return ordered.select("key", "x", "y", "w").mapInPandas(pack, BLOCK_SCHEMA)
+    # Crowded places cost most, so neighbouring blocks go to different tasks.
+    return ordered.select("key", "x", "y", "w").mapInPandas(pack, BLOCK_SCHEMA).repartition(partitions, "block")
+
+
+def _arrays(frame: pd.DataFrame) -> Iterator[tuple]:
+    """The columns of each block in a batch, bytes as arrays."""
+    kinds = [BLOCK_TYPES.get(c) for c in frame.columns]
+    for row in zip(*(frame[c] for c in frame.columns)):
+        yield tuple(np.frombuffer(v, kind) if kind else v for v, kind in zip(row, kinds))
 
 
 def _box_distances(qx, qy, x0, x1, y0, y1) -> tuple[np.ndarray, np.ndarray]:
@@ -101,24 +125,28 @@ def _box_distances(qx, qy, x0, x1, y0, y1) -> tuple[np.ndarray, np.ndarray]:
 
 def uncovered(x: np.ndarray, y: np.ndarray, search: Search) -> np.ndarray | None:
     """Which points no center covers yet; None if the block is covered as a whole."""
-    free = None
-    for _, cx, cy in search.centers:
-        near, far = _box_distances(cx, cy, x.min(), x.max(), y.min(), y.max())
-        if far <= search.cover * (1 - MARGIN):
-            return None
-        if near <= search.cover * (1 + MARGIN):
-            out = distances((x, y), (cx, cy)) > search.cover
-            free = out if free is None else free & out
-    return np.ones(len(x), bool) if free is None else free
+    free = np.ones(len(x), bool)
+    if not search.centers:
+        return free
+    cx, cy = np.array([c[1:] for c in search.centers]).T
+    near, far = _box_distances(cx, cy, x.min(), x.max(), y.min(), y.max())
+    if (far <= search.cover * (1 - MARGIN)).any():
+        return None
+    for i in np.flatnonzero(near <= search.cover * (1 + MARGIN)):
+        free &= distances((x, y), (cx[i], cy[i])) > search.cover
+    return free
 
 
 def weigh(x, y, w, qx, qy, qr, boxes_at_once: int, pairs_at_once: int) -> np.ndarray:
     """The weight of the points within ``qr`` of each place, exactly."""
     found = np.zeros(len(qx), np.int64)
-    near, far = _box_distances(qx, qy, x.min(), x.max(), y.min(), y.max())
-    inside = far <= qr * (1 - MARGIN)
-    found[inside] = w.sum()
-    crossed = np.flatnonzero(~inside & (near <= qr * (1 + MARGIN)))
+    x0, x1, y0, y1 = x.min(), x.max(), y.min(), y.max()
+    wide = qr * (1 + MARGIN)
+    close = np.flatnonzero((qx - wide <= x1) & (qx + wide >= x0))
+    near, far = _box_distances(qx[close], qy[close], x0, x1, y0, y1)
+    inside = far <= qr[close] * (1 - MARGIN)
+    found[close[inside]] = w.sum()
+    crossed = close[~inside & (near <= wide[close])]
     if not len(crossed):
         return found
     # The last leaf is filled up with weightless copies of the last point.
@@ -143,18 +171,30 @@ def weigh(x, y, w, qx, qy, qr, boxes_at_once: int, pairs_at_once: int) -> np.nda
     return found
 
 
-def _cells(key, x, y, size: int, parts: np.ndarray) -> dict[str, np.ndarray]:
-    """Middle, reach and earliest point of the given parts of a block, each ``size`` points long."""
+def _cells(block: int, key: np.ndarray, x: np.ndarray, y: np.ndarray, size: int, parts: np.ndarray) -> np.ndarray:
+    """The given parts of a block, each ``size`` points long, with their middle, reach and earliest point."""
+    cells = np.zeros(len(parts), CELL)
     starts = np.arange(0, len(x), size)
-    low_x, high_x = np.minimum.reduceat(x, starts)[parts], np.maximum.reduceat(x, starts)[parts]
-    low_y, high_y = np.minimum.reduceat(y, starts)[parts], np.maximum.reduceat(y, starts)[parts]
-    first = np.array([p * size + int(key[p * size:(p + 1) * size].argmin()) for p in parts], np.int64)
+    (low_x, low_y), (high_x, high_y) = ([f.reduceat(v, starts)[parts] for v in (x, y)] for f in (np.minimum, np.maximum))
+    keys = np.concatenate([key, np.full(-len(key) % size, np.iinfo(np.int64).max)]).reshape(-1, size)
+    first = parts * size + keys[parts].argmin(axis=1)
+    cells["block"], cells["node"] = block, BLOCK // size + parts
+    cells["key"], cells["kx"], cells["ky"] = key[first], x[first], y[first]
     if size == 1:
-        mx, my, reach = x[parts], y[parts], np.zeros(len(parts))
+        cells["x"], cells["y"] = x[parts], y[parts]
     else:
-        mx, my = low_x / 2 + high_x / 2, low_y / 2 + high_y / 2
-        reach = _box_distances(mx, my, low_x, high_x, low_y, high_y)[1] * (1 + MARGIN)
-    return {"size": np.full(len(parts), size, np.int32), "part": parts.astype(np.int32), "x": mx, "y": my, "reach": reach, "key": key[first], "kx": x[first], "ky": y[first]}
+        cells["x"], cells["y"] = low_x / 2 + high_x / 2, low_y / 2 + high_y / 2
+        cells["reach"] = _box_distances(cells["x"], cells["y"], low_x, high_x, low_y, high_y)[1] * (1 + MARGIN)
+    return cells
+
+
+def _collected(cells: DataFrame) -> np.ndarray:
+    return np.concatenate([np.zeros(0, CELL), *(np.frombuffer(row[0], CELL) for row in cells.collect())])
+
+
+# A search gives cells to split and gets their parts; then it gives itself and balls to weigh, and gets
+# the weight left uncovered and that in each ball; and so on by turns.
+Steps = Generator[Any, Any, Any]
 
 
 class HeaviestBalls:
@@ -167,131 +207,203 @@ class HeaviestBalls:
 
         def tops(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
-                for b, key, x, y in zip(f["block"], f["key"], f["x"], f["y"]):
-                    yield pd.DataFrame({"block": b, **_cells(key, x, y, BLOCK, np.zeros(1, np.int64))})
+                yield pd.DataFrame({"cells": [_cells(*own, BLOCK, np.zeros(1, np.int64)).tobytes() for own in _arrays(f)]})
 
-        self.top = self.blocks.select("block", "key", "x", "y").mapInPandas(tops, CELL_SCHEMA).toPandas()
+        self.top = np.sort(_collected(self.blocks.select("block", "key", "x", "y").mapInPandas(tops, "cells binary")), order="block")
+        self.top["bound"], self.top["centers"] = np.iinfo(np.int64).max, -1
 
     def release(self) -> None:
         self.blocks.unpersist()
 
-    def _weigh(self, searches: list[Search], asked: list[np.ndarray]) -> list[np.ndarray]:
-        """For each search, the uncovered weight in each ball asked for (rows of x, y and radius)."""
+    def _weigh(self, searches: list[Search], asked: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
+        """For each search, the uncovered weight, and that in each ball asked for (rows of x, y and radius)."""
         chunks = self.chunks
 
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            left = np.zeros(len(searches), np.int64)
             total = [np.zeros(len(q), np.int64) for q in asked]
             for f in frames:
-                for x, y, w in zip(f["x"], f["y"], f["w"]):
-                    for search, q, sums in zip(searches, asked, total):
-                        free = uncovered(x, y, search) if len(q) else None
+                for x, y, w in _arrays(f):
+                    for i, (search, q) in enumerate(zip(searches, asked)):
+                        free = uncovered(x, y, search)
                         if free is None:
                             continue
                         free = free & (w > 0)
                         if free.any():
-                            sums += weigh(x[free], y[free], w[free], q[:, 0], q[:, 1], q[:, 2], *chunks)
-            sums = np.concatenate(total)
+                            left[i] += w[free].sum()
+                            total[i] += weigh(x[free], y[free], w[free], q[:, 0], q[:, 1], q[:, 2], *chunks)
+            sums = np.concatenate([left, *total])
             hit = np.flatnonzero(sums)
             yield pd.DataFrame({"ball": hit, "w": sums[hit]})
 
-        rows = self.blocks.select("x", "y", "w").mapInPandas(run, "ball bigint, w bigint").groupBy("ball").agg(F.sum("w").alias("w")).toPandas()
-        sums = np.zeros(sum(len(q) for q in asked), np.int64)
-        sums[rows["ball"].to_numpy(np.int64)] = rows["w"].to_numpy(np.int64)
-        return np.split(sums, np.cumsum([len(q) for q in asked])[:-1])
-
-    def _split(self, cells: pd.DataFrame) -> pd.DataFrame:
-        """The parts of the given cells."""
-        wanted = {b: (c["size"].to_numpy(), c["part"].to_numpy()) for b, c in cells.groupby("block")}
+        rows = self.blocks.select("x", "y", "w").mapInPandas(run, "ball bigint, w bigint").groupBy("ball").agg(F.sum("w").alias("w")).toArrow()
+        sums = np.zeros(len(searches) + sum(len(q) for q in asked), np.int64)
+        sums[rows["ball"].to_numpy()] = rows["w"].to_numpy()
+        left, *found = np.split(sums, np.cumsum([len(searches), *(len(q) for q in asked)])[:-1])
+        return list(zip(left.tolist(), found))
+
+    def _named(self, cells: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """A number for each node of the cells' blocks."""
+        return np.searchsorted(self.top["block"], cells["block"]) * 2 * BLOCK + nodes
+
+    def _split(self, asked: list[np.ndarray]) -> list[np.ndarray]:
+        """The parts of the cells that each search asked for, with the bounds of those cells."""
+        names = [self._named(cells, cells["node"]) for cells in asked]
+        once = np.concatenate(asked)[np.unique(np.concatenate(names), return_index=True)[1]]
+        if not len(once):
+            return asked
+        cuts = np.flatnonzero(np.diff(once["block"])) + 1
+        wanted = {int(own["block"][0]): own["node"] for own in np.split(once[["block", "node"]], cuts)}
 
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
-                for b, key, x, y in zip(f["block"], f["key"], f["x"], f["y"]):
-                    if b not in wanted:
-                        continue
-                    sizes, parts = wanted[b]
-                    for size in np.unique(sizes):
-                        small = int(size) // SPLIT
-                        inner = (parts[sizes == size][:, None].astype(np.int64) * SPLIT + np.arange(SPLIT)).ravel()
-                        yield pd.DataFrame({"block": b, **_cells(key, x, y, small, inner[inner * small < len(x)])})
-
-        near = self.blocks.where(F.col("block").isin([int(b) for b in wanted])).select("block", "key", "x", "y")
-        return near.mapInPandas(run, CELL_SCHEMA).toPandas()
+                found = []
+                for block, key, x, y in _arrays(f):
+                    inner = (wanted[block][:, None] * SPLIT + np.arange(SPLIT)).ravel()
+                    size = BLOCK
+                    while size > 1:
+                        size //= SPLIT
+                        parts = inner[(inner >= BLOCK // size) & (inner < 2 * BLOCK // size)] - BLOCK // size
+                        found.append(_cells(block, key, x, y, size, parts[parts * size < len(x)]).tobytes())
+                yield pd.DataFrame({"cells": [b"".join(found)]})
+
+        near = self.blocks.where(f"block IN ({', '.join(map(str, wanted))})").select("block", "key", "x", "y")
+        parts = _collected(near.mapInPandas(run, "cells binary"))
+        above, found = self._named(parts, parts["node"] // SPLIT), []
+        for cells, own in zip(asked, names):
+            order = np.argsort(own)
+            at = order[np.minimum(np.searchsorted(own, above, sorter=order), len(own) - 1)] if len(own) else np.zeros(0, int)
+            mine = own[at] == above if len(own) else np.zeros(len(parts), bool)
+            found.append(parts[mine])
+            found[-1]["bound"] = cells["bound"][at[mine]] if len(own) else 0
+        return found
+
+    def run(self, searches: list[Steps]) -> list:
+        """Take all searches to their end, each step of all of them in the same jobs; gives what they return."""
+        results = [None] * len(searches)
+        going = {}
+        for i, steps in enumerate(searches):
+            going[i] = next(steps)
+        while going:
+            asked = {i: searches[i].send(parts) for i, parts in zip(going, self._split(list(going.values())))}
+            going = {}
+            for i, found in zip(asked, self._weigh(*map(list, zip(*asked.values())))):
+                try:
+                    going[i] = searches[i].send(found)
+                except StopIteration as end:
+                    results[i] = end.value
+        return results
 
     def next_centers(self, searches: list[Search], known: list[dict], k: int) -> list[tuple[int, tuple[int, int, float, float] | None]]:
-        """For each search, the weight left uncovered, and the heaviest ball as (weight, key, x, y), ties to the earliest key.
+        """``next_center`` of each search."""
+        return self.run([self.next_center(s, own, k) for s, own in zip(searches, known)])
+
+    def next_center(self, s: Search, known: dict, k: int) -> Steps:
+        """The weight left uncovered, and the heaviest ball as (weight, key, x, y), ties to the earliest key.
 
         A search with ``k`` centers or nothing left uncovered gets None.
-        ``known`` keeps the bounds of whole blocks between calls: a new center
-        changes only balls that reach what it covers.
+        ``known`` keeps cells and balls between the calls for one search.
         """
-        top = self.top
-        asked, changed = [], []
-        for s, bounds in zip(searches, known):
-            if len(s.centers) == k:
-                new = np.arange(0)
-            elif not bounds:
-                bounds["bound"], bounds["tried"] = np.zeros((2, len(top)), np.int64)
-                new = np.arange(len(top))
-            else:
-                near = distances((top["x"].to_numpy(), top["y"].to_numpy()), s.centers[-1][1:])
-                new = np.flatnonzero(near <= (s.ball + s.cover + top["reach"].to_numpy()) * (1 + MARGIN))
-            changed.append(new)
-            asked.append(np.concatenate([[[0.0, 0.0, np.inf]], _wide(top.iloc[new], s), _own(top.iloc[new], s)]))
-        left, best, open_cells = [], [], []
-        for s, bounds, new, sums in zip(searches, known, changed, self._weigh(searches, asked)):
-            left.append(int(sums[0]))
-            if not left[-1] or len(s.centers) == k:
-                best.append(None)
-                open_cells.append(top.iloc[:0].assign(bound=0))
-                continue
-            bounds["bound"][new], bounds["tried"][new] = sums[1:1 + len(new)], sums[1 + len(new):]
-            best.append(_better(None, top, bounds["tried"]))
-            open_cells.append(_promising(top.assign(bound=bounds["bound"]), best[-1]))
-        while any(len(c) for c in open_cells):
-            taken = [c.iloc[:self.cells_at_once] for c in open_cells]
-            parts = self._split(pd.concat([t[["block", "size", "part"]] for t in taken]).drop_duplicates())
-            parts["from_size"], parts["from_part"] = parts["size"] * SPLIT, parts["part"] // SPLIT
-            inner, asked = [], []
-            for s, t in zip(searches, taken):
-                above = t[["block", "size", "part", "bound"]].rename(columns={"size": "from_size", "part": "from_part"})
-                mine = parts.merge(above, on=["block", "from_size", "from_part"]).sort_values(["bound", "key"], ascending=[False, True], ignore_index=True)
-                inner.append(mine)
-                asked.append(np.concatenate([_wide(mine, s), _own(mine.iloc[:TRIED], s)]))
-            for i, (mine, sums) in enumerate(zip(inner, self._weigh(searches, asked))):
-                if not len(mine):
-                    continue
-                bound, tried = sums[:len(mine)], sums[len(mine):]
-                single = (mine["size"] == 1).to_numpy()
-                best[i] = _better(_better(best[i], mine.iloc[:TRIED], tried), mine[single], bound[single])
-                rest = mine.assign(bound=bound)[~single]
-                open_cells[i] = _promising(pd.concat([open_cells[i].iloc[self.cells_at_once:], rest[top.columns.tolist() + ["bound"]]]), best[i])
-        return list(zip(left, best))
-
-
-def _wide(cells: pd.DataFrame, s: Search) -> np.ndarray:
+        now, left, best = len(s.centers), None, None
+        if now == k:
+            yield self.top[:0]
+            return (yield s, np.zeros((0, 3)))[0], None
+        cells, tried = known.get("cells", self.top.copy()), known.get("tried", self.top[:0])
+        for kept in (cells, tried):
+            for i in range(known.get("centers", 0), now):
+                kept["centers"][_unreached(kept, s, s.centers[i][1:]) & (kept["centers"] == i)] = i + 1
+                # All balls around the points of these cells lie within what the center covers.
+                within = distances((kept["x"], kept["y"]), s.centers[i][1:]) + s.ball + kept["reach"] <= s.cover * (1 - MARGIN)
+                kept["bound"][within] = 0
+        cells, tried = cells[cells["bound"] > 0], tried[tried["bound"] > 0]
+        best = _better(best, tried[tried["centers"] == now])
+        while True:
+            sure = cells["centers"] == now
+            exact = sure & (cells["reach"] == 0) & (cells["node"] >= BLOCK)
+            best = _better(best, cells[exact])
+            rest = np.flatnonzero(~exact & _promising(cells, best))
+            if left is not None and not (left and len(rest)):
+                break
+            taken = _likeliest(cells, rest, self.cells_at_once)
+            if now + 1 < k:
+                taken = np.union1d(taken, self._ahead(s, cells, tried[tried["centers"] == now], exact, best, k - now - 1))
+            parts = yield cells[taken[sure[taken]]]
+            again = cells[taken[~sure[taken]]]
+            new = np.concatenate([again, parts])
+            new = new[np.lexsort((new["key"], -new["bound"]))]
+            own = new[:TRIED].copy()
+            left, sums = yield s, np.concatenate([_wide(new, s), _own(own, s)])
+            new["bound"], own["bound"] = np.split(sums, [len(new)])
+            new["centers"] = own["centers"] = now
+            own["x"], own["y"], own["reach"] = own["kx"], own["ky"], 0
+            best = _better(best, own)
+            tried = np.concatenate([tried, own])
+            cells = np.concatenate([np.delete(cells, taken), new[new["bound"] > 0]])
+        known["cells"], known["tried"], known["centers"] = self._fewer(cells), tried[np.argsort(-tried["bound"])[:8 * TRIED]], now
+        return left, best if left else None
+
+    def _ahead(self, s: Search, cells: np.ndarray, tried: np.ndarray, exact: np.ndarray, best: tuple | None, more: int) -> np.ndarray:
+        """Cells that may hold the centers after the next one, if the best ball so far gives that one."""
+        found = [np.zeros(0, int)]
+        free = np.ones(len(cells), bool)
+        for _ in range(min(AHEAD, more)):
+            if best is None:
+                break
+            free &= _unreached(cells, s, best[2:])
+            tried = tried[_unreached(tried, s, best[2:])]
+            best = _better(_better(None, tried), cells[free & exact])
+            found.append(_likeliest(cells, np.flatnonzero(free & ~exact & _promising(cells, best)), min(AHEAD_CELLS, self.cells_at_once)))
+        return np.concatenate(found)
+
+    def _fewer(self, cells: np.ndarray) -> np.ndarray:
+        """At most ``KEPT`` cells besides whole blocks: blocks whose balls weigh least are put together again."""
+        if len(cells) <= KEPT:
+            return cells
+        block = np.searchsorted(self.top["block"], cells["block"])
+        most = np.zeros(len(self.top), np.int64)
+        np.maximum.at(most, block, cells["bound"])
+        order = np.argsort(-most)
+        whole = order[np.cumsum(np.bincount(block, minlength=len(most))[order]) > KEPT]
+        again = self.top[whole]
+        again["bound"] = most[whole]
+        return np.concatenate([cells[~np.isin(block, whole)], again[again["bound"] > 0]])
+
+
+def _unreached(cells: np.ndarray, s: Search, center: tuple[float, float]) -> np.ndarray:
+    """Which cells keep their bound when the center covers its surroundings."""
+    return distances((cells["x"], cells["y"]), center) > (s.ball + s.cover + cells["reach"]) * (1 + MARGIN)
+
+
+def _likeliest(cells: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Of some rows, the ``count`` cells with the heaviest bounds, ties to the earliest point."""
+    return rows[np.lexsort((cells["key"][rows], -cells["bound"][rows]))[:count]]
+
+
+def _wide(cells: np.ndarray, s: Search) -> np.ndarray:
     """Balls that hold every ball around a point of a cell."""
-    reach = cells["reach"].to_numpy()
-    return np.stack([cells["x"], cells["y"], np.where(reach > 0, (s.ball + reach) * (1 + MARGIN), s.ball)], axis=1).astype(float)
+    reach = cells["reach"]
+    return np.stack([cells["x"], cells["y"], np.where(reach > 0, (s.ball + reach) * (1 + MARGIN), s.ball)], axis=1)
 
 
-def _own(cells: pd.DataFrame, s: Search) -> np.ndarray:
+def _own(cells: np.ndarray, s: Search) -> np.ndarray:
     """The balls around the cells' earliest points."""
-    return np.stack([cells["kx"], cells["ky"], np.full(len(cells), s.ball)], axis=1).astype(float)
+    return np.stack([cells["kx"], cells["ky"], np.full(len(cells), s.ball)], axis=1)
 
 
-def _better(best: tuple | None, cells: pd.DataFrame, balls: np.ndarray) -> tuple | None:
-    if not len(cells):
+def _better(best: tuple | None, points: np.ndarray) -> tuple | None:
+    """The heaviest of the balls around single points, whose bounds are exact, and the best so far."""
+    if not len(points):
         return best
-    at = np.lexsort((cells["key"].to_numpy(), -balls))[0]
-    row = cells.iloc[at]
-    found = int(balls[at]), int(cells["key"].iloc[at]), float(row["kx"]), float(row["ky"])
+    row = points[np.lexsort((points["key"], -points["bound"]))[0]]
+    found = int(row["bound"]), int(row["key"]), float(row["kx"]), float(row["ky"])
     return found if best is None or (-found[0], found[1]) < (-best[0], best[1]) else best
 
 
-def _promising(cells: pd.DataFrame, best: tuple) -> pd.DataFrame:
-    """Cells that may hold a heavier ball than the best, or one as heavy around an earlier point; the likeliest first."""
-    kept = cells[(cells["bound"] > best[0]) | ((cells["bound"] == best[0]) & (cells["key"] < best[1]))]
-    return kept.sort_values(["bound", "key"], ascending=[False, True])
+def _promising(cells: np.ndarray, best: tuple | None) -> np.ndarray:
+    """Which cells may hold a heavier ball than the best, or one as heavy around an earlier point."""
+    if best is None:
+        return np.ones(len(cells), bool)
+    return (cells["bound"] > best[0]) | ((cells["bound"] == best[0]) & (cells["key"] < best[1]))
 
 
 ship_by_value(__name__)

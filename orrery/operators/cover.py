@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions import ship_by_value
 from orrery.functions.vectors import distances
-from orrery.operators.balls import HeaviestBalls, Search
+from orrery.operators.balls import HeaviestBalls, Search, Steps
 from orrery.operators.traversal import place_of
 
 # Largest input the NumPy solver accepts (its distance matrix is n x n).
@@ -266,23 +266,25 @@ def _zero_trial(locs: DataFrame, total: int, k: int) -> Trial:
 
 
 def _run_trials(locs: DataFrame, search: HeaviestBalls | None, radii: list[float], total: int, k: int, alpha: float) -> list[Trial]:
-    """A greedy cover for each radius; each round finds the next center of all of them."""
+    """A greedy cover for each radius. All covers share the jobs, but none waits for the next center of another."""
     trials = [Trial(radius=r) if r else _zero_trial(locs, total, k) for r in radii]
-    running = [(t, Search(selection_radius(t.radius, alpha), cover_radius(t.radius, alpha)), {}) for t in trials if t.radius]
-    while running:
-        found = search.next_centers([s for _, s, _ in running], [known for *_, known in running], k)
-        going = []
-        for (trial, state, known), (left, best) in zip(running, found):
+
+    def cover(trial: Trial) -> Steps:
+        state, known = Search(selection_radius(trial.radius, alpha), cover_radius(trial.radius, alpha)), {}
+        while True:
+            left, best = yield from search.next_center(state, known, k)
             if trial.centers:
                 trial.uncovered_after.append(left)
             trial.uncovered_weight = left
-            if best is not None:
-                ball, *center = best
-                trial.ball_weights.append(ball)
-                trial.centers.append(tuple(center))
-                state.centers.append(tuple(center))
-                going.append((trial, state, known))
-        running = going
+            if best is None:
+                return
+            ball, *center = best
+            trial.ball_weights.append(ball)
+            trial.centers.append(tuple(center))
+            state.centers.append(tuple(center))
+
+    if search:
+        search.run([cover(t) for t in trials if t.radius])
     return trials
 
 

@@ -33,3 +33,24 @@ def test_heaviest_balls_in_many_blocks_equal_measuring_all_pairs(spark, radius):
             free &= distances(at.T, at[heaviest]) > 3 * radius
     finally:
         found.release()
+
+
+def test_a_search_for_the_next_center_goes_on_from_the_cells_it_has(spark):
+    # Made-up crowds of different sizes, far from each other.
+    rng = np.random.default_rng(8)
+    sizes = [6000, 5000, 4000, 3000]
+    at = np.concatenate([rng.normal(100 * i, 1, (n, 2)) for i, n in enumerate(sizes)])
+    points = spark.createDataFrame([(i, float(x), float(y), 1) for i, (x, y) in enumerate(at)], "key bigint, x double, y double, w bigint")
+    found = balls.HeaviestBalls(points, (*map(float, (at[:, 0].min(), at[:, 0].max(), at[:, 1].min(), at[:, 1].max())),), 2, 1000, 10_000, 10_000)
+    steps, weigh = [], found._weigh
+    found._weigh = lambda *asked: steps.append(1) or weigh(*asked)
+    search, known = balls.Search(10.0, 30.0), {}
+    try:
+        for i, n in enumerate(sizes):
+            steps.clear()
+            [(left, best)] = found.next_centers([search], [known], 4)
+            assert (left, best[0]) == (sum(sizes[i:]), n)
+            assert len(steps) <= (4 if i == 0 else 1)
+            search.centers.append(best[1:])
+    finally:
+        found.release()
