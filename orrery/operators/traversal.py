@@ -208,9 +208,31 @@ def traverse_groups(
     group = list(group)
     picks, measured, kept = _traverse(points, group, count, key, F.lit(1) if weight is None else F.col(weight), pool)
     try:
-        sums = measured.groupBy(*group, "_rank").agg(F.sum("_w").alias("w"), F.sum("_n").alias("n"), F.max("_d").alias("d")).collect()
+        return _weighed(points, group, picks, measured)
     finally:
         kept.unpersist()
+
+
+def traverse_to(
+    points: DataFrame, group: Sequence[str], counts: Sequence[int], key: str = "point_id", weight: str | None = None, pool: int = POOL
+) -> list[DataFrame]:
+    """``traverse_groups`` for several counts, with one traversal: a shorter one has the first picks of the longest."""
+    group = list(group)
+    picks, _, kept = _traverse(points, group, max(counts), key, F.lit(1) if weight is None else F.col(weight), pool)
+    unmeasured = kept.withColumns({"_d": F.lit(float("inf")), "_rank": F.lit(-1)})
+    try:
+        found = []
+        for count in counts:
+            first = {name: own[:count] for name, own in picks.items()}
+            found.append(_weighed(points, group, first, _measured(unmeasured, group, first)))
+        return found
+    finally:
+        kept.unpersist()
+
+
+def _weighed(points: DataFrame, group: list[str], picks: dict[tuple, list[Pick]], measured: DataFrame) -> DataFrame:
+    """The rows of ``traverse_groups``, from the picks and all places measured against them."""
+    sums = measured.groupBy(*group, "_rank").agg(F.sum("_w").alias("w"), F.sum("_n").alias("n"), F.max("_d").alias("d")).collect()
     weights = {tuple(r[: len(group) + 1]): r["w"] for r in sums}
     sizes: dict[tuple, tuple[int, float]] = {}
     for r in sums:

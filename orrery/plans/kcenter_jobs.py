@@ -240,8 +240,10 @@ def kcenter_sweep(spark: SparkSession, tables_dir: str, settings=SWEEP_SETTINGS,
     pts = valid_pickups(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
-        for k, z in settings:
-            sol = coreset_kcenter(pts, k, z, shards)
+        # Farthest-first picks don't depend on how many follow, so one traversal serves all settings.
+        rounds = traversal.traverse_to(sharded(pts, shards), ["shard"], [k + z + 1 for k, z in settings])
+        for (k, z), coreset in zip(settings, rounds):
+            sol = cover.solve_coreset(coreset, k, z, alpha=2.0)
             _, obj = proximity.outlier_objective(assign_to_solution(pts, sol), z)
             rows.append((k, z, shards, sol.initial_guess, sol.final_guess, sol.guesses, obj))
     finally:

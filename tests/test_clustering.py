@@ -209,3 +209,13 @@ def test_a_pass_takes_few_points_from_many_partitions(spark):
     assert pool.orderBy(F.desc("_d"), "_k").first()["_k"] == 499
     whole = traversal._pool(points, ["name"], 1000)
     assert whole.count() == 20_000 and whole.agg(F.max("_beyond")).collect()[0][0] == float("-inf")
+
+
+def test_one_traversal_gives_the_coresets_of_several_sizes(spark, monkeypatch):
+    points = _points(spark, _made_up_cloud()).withColumn("half", F.col("point_id") % 2)
+    want = [sorted(traversal.traverse_groups(points, ["half"], n, weight="weight").collect()) for n in (3, 9)]
+    traversals, traverse = [], traversal._traverse
+    monkeypatch.setattr(traversal, "_traverse", lambda *given: traversals.append(1) or traverse(*given))
+    found = traversal.traverse_to(points, ["half"], [3, 9], weight="weight")
+    assert [sorted(c.collect()) for c in found] == want
+    assert len(traversals) == 1
