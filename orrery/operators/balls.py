@@ -108,14 +108,14 @@ def blocks_of(points: DataFrame, box: tuple[float, float, float, float], partiti
     return ordered.select("key", "x", "y", "w").mapInPandas(pack, BLOCK_SCHEMA).repartition(partitions, "block")
 
 
-def _arrays(frame: pd.DataFrame) -> Iterator[tuple]:
+def unpacked(frame: pd.DataFrame) -> Iterator[tuple]:
     """The columns of each block in a batch, bytes as arrays."""
     kinds = [BLOCK_TYPES.get(c) for c in frame.columns]
     for row in zip(*(frame[c] for c in frame.columns)):
         yield tuple(np.frombuffer(v, kind) if kind else v for v, kind in zip(row, kinds))
 
 
-def _box_distances(qx, qy, x0, x1, y0, y1) -> tuple[np.ndarray, np.ndarray]:
+def box_distances(qx, qy, x0, x1, y0, y1) -> tuple[np.ndarray, np.ndarray]:
     """From places to the nearest and to the farthest spot of boxes."""
     left, right, low, high = x0 - qx, qx - x1, y0 - qy, qy - y1
     dx, dy = np.maximum(np.maximum(left, right), 0), np.maximum(np.maximum(low, high), 0)
@@ -129,7 +129,7 @@ def uncovered(x: np.ndarray, y: np.ndarray, search: Search) -> np.ndarray | None
     if not search.centers:
         return free
     cx, cy = np.array([c[1:] for c in search.centers]).T
-    near, far = _box_distances(cx, cy, x.min(), x.max(), y.min(), y.max())
+    near, far = box_distances(cx, cy, x.min(), x.max(), y.min(), y.max())
     if (far <= search.cover * (1 - MARGIN)).any():
         return None
     for i in np.flatnonzero(near <= search.cover * (1 + MARGIN)):
@@ -143,7 +143,7 @@ def weigh(x, y, w, qx, qy, qr, boxes_at_once: int, pairs_at_once: int) -> np.nda
     x0, x1, y0, y1 = x.min(), x.max(), y.min(), y.max()
     wide = qr * (1 + MARGIN)
     close = np.flatnonzero((qx - wide <= x1) & (qx + wide >= x0))
-    near, far = _box_distances(qx[close], qy[close], x0, x1, y0, y1)
+    near, far = box_distances(qx[close], qy[close], x0, x1, y0, y1)
     inside = far <= qr[close] * (1 - MARGIN)
     found[close[inside]] = w.sum()
     crossed = close[~inside & (near <= wide[close])]
@@ -159,7 +159,7 @@ def weigh(x, y, w, qx, qy, qr, boxes_at_once: int, pairs_at_once: int) -> np.nda
     for i in range(0, len(crossed), step):
         q = crossed[i:i + step]
         r = qr[q, None]
-        near, far = _box_distances(qx[q, None], qy[q, None], *box)
+        near, far = box_distances(qx[q, None], qy[q, None], *box)
         inside = far <= r * (1 - MARGIN)
         found[q] += np.where(inside, whole, 0).sum(axis=1)
         at, leaf = np.nonzero(~inside & (near <= r * (1 + MARGIN)))
@@ -184,7 +184,7 @@ def _cells(block: int, key: np.ndarray, x: np.ndarray, y: np.ndarray, size: int,
         cells["x"], cells["y"] = x[parts], y[parts]
     else:
         cells["x"], cells["y"] = low_x / 2 + high_x / 2, low_y / 2 + high_y / 2
-        cells["reach"] = _box_distances(cells["x"], cells["y"], low_x, high_x, low_y, high_y)[1] * (1 + MARGIN)
+        cells["reach"] = box_distances(cells["x"], cells["y"], low_x, high_x, low_y, high_y)[1] * (1 + MARGIN)
     return cells
 
 
@@ -207,7 +207,7 @@ class HeaviestBalls:
 
         def tops(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
-                yield pd.DataFrame({"cells": [_cells(*own, BLOCK, np.zeros(1, np.int64)).tobytes() for own in _arrays(f)]})
+                yield pd.DataFrame({"cells": [_cells(*own, BLOCK, np.zeros(1, np.int64)).tobytes() for own in unpacked(f)]})
 
         self.top = np.sort(_collected(self.blocks.select("block", "key", "x", "y").mapInPandas(tops, "cells binary")), order="block")
         self.top["bound"], self.top["centers"] = np.iinfo(np.int64).max, -1
@@ -223,7 +223,7 @@ class HeaviestBalls:
             left = np.zeros(len(searches), np.int64)
             total = [np.zeros(len(q), np.int64) for q in asked]
             for f in frames:
-                for x, y, w in _arrays(f):
+                for x, y, w in unpacked(f):
                     for i, (search, q) in enumerate(zip(searches, asked)):
                         free = uncovered(x, y, search)
                         if free is None:
@@ -258,7 +258,7 @@ class HeaviestBalls:
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
                 found = []
-                for block, key, x, y in _arrays(f):
+                for block, key, x, y in unpacked(f):
                     inner = (wanted[block][:, None] * SPLIT + np.arange(SPLIT)).ravel()
                     size = BLOCK
                     while size > 1:

@@ -17,7 +17,9 @@ with integer weights >= 0. Let m = k + z + 1 (all points if fewer).
 are first collapsed into one weighted row (they always have equal ball
 weights, and the earliest of them wins ties). Several guesses then run side by
 side, and every round finds the heaviest ball of each of them exactly, without
-measuring all pairs (see ``balls``). The chosen centers stay on the Spark
+measuring all pairs (see ``balls``). Unless every trial is asked for, radii at
+which any k centers would leave too much uncovered are rejected without
+choosing centers (see ``packing``). The chosen centers stay on the Spark
 driver (at most k per guess), and what they leave uncovered is worked out from
 them, so no table is rewritten between rounds. ``solve_local`` runs the same
 rules with NumPy on a small, size-checked input such as the union of the
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 from orrery.functions import ship_by_value
 from orrery.functions.vectors import distances
 from orrery.operators.balls import HeaviestBalls, Search, Steps
+from orrery.operators.packing import least_uncovered, regions_of
 from orrery.operators.traversal import place_of
 
 # Largest input the NumPy solver accepts (its distance matrix is n x n).
@@ -209,10 +212,13 @@ def solve_distributed(
     key: str = "point_id",
     weight: str | None = None,
     trials_only: list[float] | None = None,
+    trace: bool = True,
 ) -> Solution:
     """Radius search on a table of any size (columns ``key``, x, y and optional weight).
 
     ``trials_only`` runs exactly the given radii instead of the search.
+    Without ``trace``, trials that are bound to be rejected get no centers, and
+    their uncovered weight is the least it could be. The solution is the same.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -241,6 +247,11 @@ def solve_distributed(
                 break
             if any(group) and search is None:
                 search = HeaviestBalls(locs, tuple(found)[3:], _partitions(found["n"]), MAX_SUMMARY_CELLS, SINGLE_PAIR_LIMIT, WAVE_PAIR_TARGET)
+                regions = None if trace or trials_only is not None else regions_of(search.blocks, len(search.top))
+            if search and regions is not None:
+                while group and (least := least_uncovered(regions, cover_radius(group[0], alpha), k, z)):
+                    trials.append(Trial(group[0], uncovered_weight=least))
+                    group = [*group[1:], next(radii)]
             for t in _run_trials(locs, search, group, int(found["total"]), k, alpha):
                 t.accepted = t.uncovered_weight <= z
                 trials.append(t)
@@ -364,7 +375,7 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, alpha: float = 2.0) -> Sol
         raise ValueError(f"{size} coreset points in other than two dimensions; at most {MAX_LOCAL_POINTS} can be solved, so use fewer shards")
     width = int(coreset.agg(F.max("pick_rank")).collect()[0][0]) + 1
     keyed = coreset.withColumn("_order", F.col("shard").cast("bigint") * F.lit(width) + F.col("pick_rank"))
-    sol = solve_distributed(keyed, k, z, alpha, key="_order", weight="weight")
+    sol = solve_distributed(keyed, k, z, alpha, key="_order", weight="weight", trace=False)
     lookup = {
         int(r["_order"]): int(r["point_id"])
         for r in keyed.where(F.col("_order").isin([c[0] for t in sol.trials for c in t.centers]))

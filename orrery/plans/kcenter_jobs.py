@@ -255,7 +255,7 @@ def kcenter_sweep(spark: SparkSession, tables_dir: str, settings=SWEEP_SETTINGS,
 
 def kcenter_outliers_centers(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, alpha: float = 0.0) -> DataFrame:
     """Direct solver on all valid pickups with unit weights."""
-    sol = cover.solve_distributed(valid_pickups(spark, tables_dir), k, z, alpha)
+    sol = cover.solve_distributed(valid_pickups(spark, tables_dir), k, z, alpha, trace=False)
     return centers_frame(spark, sol)
 
 
@@ -265,7 +265,7 @@ def _sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_kcenter_sites(spark: SparkSession, tables_dir: str, k: int = 8, z: int = 500, alpha: float = 0.0) -> DataFrame:
     """Direct outlier k-center on weighted demand sites (weights sum in balls and stops)."""
-    sol = cover.solve_distributed(_sites(spark, tables_dir), k, z, alpha, key="site_id", weight="weight")
+    sol = cover.solve_distributed(_sites(spark, tables_dir), k, z, alpha, key="site_id", weight="weight", trace=False)
     rows = [(i, c[0], [c[1], c[2]], sol.final_guess, sol.guesses) for i, c in enumerate(sol.centers)]
     return spark.createDataFrame(
         rows, "center_rank int, site_id bigint, features array<double>, final_guess double, guesses int"
