@@ -95,7 +95,7 @@ def _report_points(spark: SparkSession, tables_dir: str, job: str):
 def kcenter_direct_report(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, alpha: float = 0.0) -> DataFrame:
     """Raw GPS lines to the direct solver's run figures and exact objective."""
     pts, out_dir = _report_points(spark, tables_dir, "kcenter_direct_report")
-    sol = cover.solve_distributed(pts, k, z, alpha)
+    sol = cover.solve_distributed(pts, k, z, alpha, trace=False)
     storage.write_table(kcenter_jobs.centers_frame(spark, sol), f"{out_dir}/centers")
     n, obj = proximity.outlier_objective(kcenter_jobs.assign_to_solution(pts, sol), z)
     return spark.createDataFrame(
