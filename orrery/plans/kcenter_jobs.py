@@ -455,7 +455,7 @@ def coreset_vs_direct_gap(spark: SparkSession, tables_dir: str, k: int = 8, z: i
         return proximity.weighted_outlier_radius(assign_to_solution(sites, sol), z)[1] if sol.centers else 0.0
 
     try:
-        direct = objective(cover.solve_distributed(sites, k, z, key="site_id", weight="weight"))
+        direct = objective(cover.solve_distributed(sites, k, z, key="site_id", weight="weight", trace=False))
         rows = []
         for n in shards:
             rounds = coresets(sites, k, z, n, "site_id", "weight")
